@@ -74,8 +74,15 @@ def build_envelope() -> Column:
 
 
 def fingerprint() -> Column:
-    """The SHA-256 of a whole envelope, so that finding copies shuffles 32 bytes per event."""
-    return F.unhex(F.sha2(F.to_json(envelope()), 256))
+    """The SHA-256 of a whole envelope, so that finding copies shuffles 32 bytes per event.
+
+    The digest covers each leaf's length (-1 for null) before the leaves themselves, so no two
+    different envelopes give it the same input.
+    """
+    nested = [f"Transaction.{name}" for name in ENVELOPE["Transaction"].dataType.names]
+    leaves = [f"CAST({leaf} AS STRING)" for leaf in (*TEXT_FIELDS, *nested, "Transaction IS NULL")]
+    lengths = [f"CAST(coalesce(octet_length({leaf}), -1) AS STRING)" for leaf in leaves]
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(lengths + leaves)}), 256))")
 
 
 def has_id() -> Column:

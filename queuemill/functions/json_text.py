@@ -47,8 +47,11 @@ _LOSSLESS = {
 _END_MARK = "queuemill_end_of_text"
 _REJECTED = "queuemill_rejected_text"
 
-_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_NAME_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_CONTENT = rf'{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+'
+# Matches a member's name with any string value behind it, or else a string on its own. Its five
+# groups hold all of the match but the contents of the values.
+_STRINGS = rf'("{_CONTENT}"\s*+:\s*+)(?:("){_CONTENT}("))?+|("){_CONTENT}(")'
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,8 +71,10 @@ def parse_body(body: Column, schema: StructType) -> Column:
     take any value, as its JSON text. A value of the wrong type costs only its own field; a body
     that isn't a JSON object has a null record.
     """
-    trimmed = F.rtrim(body, F.lit(WHITE_SPACE))
-    marked = F.concat(F.left(trimmed, F.length(trimmed) - 1), F.lit(f',"{_END_MARK}":true}}'))
+    # Trimming, and cutting by characters, would each walk through the whole of a usual body.
+    trimmed = F.when(body.endswith("}"), body).otherwise(F.rtrim(body, F.lit(WHITE_SPACE)))
+    unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
+    marked = F.concat(unclosed, F.lit(f',"{_END_MARK}":true}}'))
     extras = [StructField(_END_MARK, BooleanType()), StructField(_REJECTED, StringType())]
     options = {
         **_STRICT,
@@ -83,8 +88,15 @@ def parse_body(body: Column, schema: StructType) -> Column:
 
     def verdict(typed: Column) -> Column:
         accepted = typed[_END_MARK] & typed[_REJECTED].isNull()
-        good = _verdict(typed.dropFields(_END_MARK, _REJECTED), F.lit(None))
-        return F.when(accepted, good).otherwise(_closer_look(body, typed, schema))
+        record = typed.dropFields(_END_MARK, _REJECTED)
+        cut_off = _opens_with(body, "{") & ~trimmed.endswith("}")
+        return (
+            F.when(accepted, _verdict(record))
+            .when(body.isNull() | (trimmed == ""), _rejection(EMPTY))
+            .when(cut_off | ~is_json(body), _rejection(MALFORMED))
+            .when(~_opens_with(body, "{"), _rejection(NOT_OBJECT))
+            .otherwise(_check_types(_without_strings(body), record, schema))
+        )
 
     return let(parsed, verdict)
 
@@ -109,7 +121,7 @@ def outline(text: Column) -> Column:
     Names, kinds of values and validity stay as they were, so the many bodies that one sender
     writes collapse into a few outlines.
     """
-    return F.regexp_replace(text, rf"{_NAME_OR_STRING}|([1-9])\d*+", "$1$2$3$4")
+    return F.regexp_replace(text, rf"{_STRINGS}|([1-9])\d*+", "$1$2$3$4$5$6")
 
 
 def outline_members(outlined_object: Column) -> Column:
@@ -147,18 +159,6 @@ def was_string(body: Column, name: str, decoded: Column) -> Column:
     return ~ambiguous | (_member_texts(_without_strings(body), [name])[name] == "")
 
 
-def _closer_look(body: Column, typed: Column, schema: StructType) -> Column:
-    """The verdict on a body that the parser objected to. ``typed`` is what it could read."""
-    blank = body.isNull() | (F.ltrim(body, F.lit(WHITE_SPACE)) == "")
-    record = typed.dropFields(_END_MARK, _REJECTED)
-    return (
-        F.when(blank, _verdict(F.lit(None), F.lit(EMPTY)))
-        .when(~is_json(body), _verdict(F.lit(None), F.lit(MALFORMED)))
-        .when(~_opens_with(body, "{"), _verdict(F.lit(None), F.lit(NOT_OBJECT)))
-        .otherwise(_check_types(_without_strings(body), record, schema))
-    )
-
-
 def _check_types(object_text: Column, record: Column, schema: StructType) -> Column:
     """Hold the last repeat of each member against its field, and null those that don't fit.
 
@@ -167,7 +167,7 @@ def _check_types(object_text: Column, record: Column, schema: StructType) -> Col
     """
     fields = [field for field in schema if not isinstance(field.dataType, StringType)]
     if not fields:
-        return _verdict(record, F.lit(None))
+        return _verdict(record)
 
     def check(members: Column) -> Column:
         checked, mistyped = record, F.lit(False)
@@ -187,8 +187,12 @@ def _check_types(object_text: Column, record: Column, schema: StructType) -> Col
     return let(_member_texts(object_text, [field.name for field in fields]), check)
 
 
-def _verdict(record: Column, fault: Column) -> Column:
-    return F.struct(record.alias("record"), fault.alias("fault"))
+def _verdict(record: Column, fault: Column | None = None) -> Column:
+    return F.struct(record.alias("record"), F.lit(fault).cast("string").alias("fault"))
+
+
+def _rejection(fault: str) -> Column:
+    return _verdict(F.lit(None), F.lit(fault))
 
 
 def _as_elements(text: Column) -> Column:
@@ -202,7 +206,7 @@ def _member_texts(object_text: Column, names: list[str]) -> Column:
 
 
 def _without_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    return F.regexp_replace(text, _STRINGS, "$1$2$3$4$5")
 
 
 def _opens_with(text: Column, character: str) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuemill.functions.envelope import ENVELOPE
 from queuemill.functions.json_text import parse_body, to_body
@@ -28,10 +30,7 @@ def decode(messages: DataFrame, schema: Schema = ENVELOPE, on_error: OnError = "
     """
     if on_error not in ("keep", "drop", "fail"):
         raise ValueError(f"on_error must be keep, drop or fail, not {on_error!r}")
-    # A filter is pushed through a projection by copying its expressions, which would parse each
-    # body again. Nothing is pushed through a generator.
-    parsed = F.inline(F.array(parse_body(F.col("body"), as_struct(schema))))
-    decoded = messages.select("*", parsed)
+    decoded = messages.select("*", _decoder(as_struct(schema)))
     good = F.col("fault").isNull()
     if on_error == "drop":
         return decoded.where(good)
@@ -46,3 +45,13 @@ def decode_records(
 ) -> DataFrame:
     """Decode messages into rows that have just the columns of ``schema``."""
     return decode(messages.select("body"), schema, on_error).select("record.*")
+
+
+@lru_cache(maxsize=32)
+def _decoder(schema: StructType) -> Column:
+    """The decoding expression, which is large enough to be worth keeping between batches.
+
+    A filter is pushed through a projection by copying its expressions, which would parse each
+    body again. Nothing is pushed through a generator.
+    """
+    return F.inline(F.array(parse_body(F.col("body"), schema)))

@@ -47,12 +47,8 @@ def values_at_ranks(
     """
     slices = slice_table(rows, keys, [value])
     cell = [*keys, "_slice"]
-    sliced = rows.select(
-        *keys,
-        value,
-        slices.number().alias("_slice"),
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-    )
+    weights = F.col(weight) if weight else F.lit(1)
+    sliced = slices.assign(rows.select(*keys, value, weights.alias("_weight")))
     weigh = F.sum("_weight")
     positions = {name: rank(F.col("_size")) for name, rank in ranks.items()}
 

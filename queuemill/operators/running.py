@@ -59,7 +59,7 @@ def _running(
     frame_end: int,
 ) -> DataFrame:
     slices = slice_table(rows, keys, order)
-    sliced = rows.withColumns({"_slice": slices.number(), "_value": value})
+    sliced = slices.assign(rows.withColumn("_value", value))
 
     # For each cut: the key that it passes through, and that key's aggregate in the slice before.
     cuts = rows.sparkSession.range(1, numPartitions=1).select(

@@ -21,7 +21,8 @@ from queuemill.functions.json_text import to_body
 
 _ROWS_PER_SLICE = 2_000_000
 _MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 256
+_MAX_SAMPLES = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,35 +37,38 @@ class Slices:
     place: Column
     cuts: Column
 
-    def number(self) -> Column:
-        """The slice that a row is in, from 0, found by binary search."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of the slice that each row is in, from 0.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= self.place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        levels = max(1, (self.count - 1).bit_length())
-        strides = F.lit([2**level for level in reversed(range(levels))])
-        return F.aggregate(strides, F.lit(0), advance)
+        The binary search is unrolled into a projection per step, so that Spark compiles it. It
+        ends in a generator, which keeps later filters from being pushed into it.
+        """
+        passed = F.col("_passed")
+        search = rows.withColumns({"_place": self.place, "_passed": F.lit(0)})
+        for level in reversed(range((self.count - 1).bit_length())):
+            reached = F.get(self.cuts, passed + (2**level - 1)) <= F.col("_place")
+            search = search.withColumn("_passed", passed + F.when(reached, 2**level).otherwise(0))
+        return search.withColumn("_slice", F.explode(F.array(passed))).drop("_place", "_passed")
 
 
 def slice_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
     """Choose slices for ``rows``: one per core, or more if that makes them too large.
 
-    This counts the rows and samples the named columns. The sample's size follows the number of
-    slices, which is bounded, and not the number of rows.
+    This counts the rows and sorts a sample of the named columns, whose size has a fixed bound.
     """
     place = F.struct((F.struct(*keys) if keys else F.lit(0)).alias("group"), *order)
     places = rows.select(place.alias("place"))
     size = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     wanted = min(max(cores, math.ceil(size / _ROWS_PER_SLICE)), _MAX_SLICES)
+    samples = min(wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLES, size)
+    stride = max(1, math.ceil(samples / wanted))
 
-    fraction = min(1.0, wanted * _SAMPLES_PER_SLICE / max(size, 1))
     in_order = F.sort_array(F.collect_list("place"))
-    sample = places.sample(fraction, seed=0).agg(F.transform(in_order, to_body)).first()[0]
-    stride = max(1, math.ceil(len(sample) / wanted))
-    cuts = list(dict.fromkeys(sample[stride::stride]))
+    evenly_spaced = F.filter(in_order, lambda _, position: position % stride == 0)
+    sample = places.sample(samples / max(size, 1), seed=0)
+    starts = sample.agg(F.transform(evenly_spaced, to_body)).first()[0]
+    cuts = list(dict.fromkeys(starts[1:]))
 
     # JSON carries values of any type into the plan, where they are folded into one constant.
     constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema[0].dataType))

@@ -6,7 +6,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuemill.functions.envelope import ENVELOPE
@@ -44,24 +44,21 @@ def consume_capped_batches(
 ) -> DataFrame:
     """Work off a queue in capped slices, and return the batch and slice of each message."""
     work = work_folder(spark, work_dir)
-    seen = BatchTable(work / "seen", "delivery_id BIGINT, body_bytes BIGINT, slice_no BIGINT")
+    schema = "delivery_id BIGINT, body_bytes BIGINT, slice_no BIGINT, slice_rows BIGINT"
+    seen = BatchTable(work / "seen", schema)
 
     def locate(batch: DataFrame) -> DataFrame:
-        return batch.select(
+        located = batch.select(
             "delivery_id",
             F.octet_length("body").cast("long").alias("body_bytes"),
             F.spark_partition_id().cast("long").alias("slice_no"),
         )
+        return located.withColumn("slice_rows", F.count("*").over(Window.partitionBy("slice_no")))
 
     messages = stream_queue(spark, data_dir, queue, virtual_host).select("delivery_id", "body")
     consumer = CappedConsumer(messages, work, BatchCap(max_messages, slices_per_batch))
     consumer.run(mapped(locate, seen.write), schedule)
-
-    rows = seen.read()
-    sizes = rows.groupBy("batch_id", "slice_no").agg(F.count("*").alias("slice_rows"))
-    return rows.join(sizes, ["batch_id", "slice_no"]).select(
-        "delivery_id", "body_bytes", "batch_id", "slice_no", "slice_rows"
-    )
+    return seen.read().select("delivery_id", "body_bytes", "batch_id", "slice_no", "slice_rows")
 
 
 def consume_time_limited(
@@ -106,7 +103,13 @@ def log_batch_counts(
     bodies = stream_queue(spark, data_dir, queue, virtual_host).select("body")
     consumer = CappedConsumer(bodies, work, BatchCap(max_messages, slices_per_batch))
     envelopes = BatchTable(work / "envelopes", ENVELOPE)
-    log = BatchLog(work / "log", mapped(decode_records, envelopes.write), consumer.arrived)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        # Without this, every slice would leave a small file of its own.
+        cores = spark.sparkContext.defaultParallelism
+        envelopes.write(decode_records(batch).coalesce(cores), batch_id)
+
+    log = BatchLog(work / "log", save, consumer.arrived)
     consumer.run(log, schedule)
     return log.read().select("batch_id", "messages", "duration_ms", "consumed", "backlog")
 

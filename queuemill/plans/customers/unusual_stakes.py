@@ -62,15 +62,18 @@ class StakeScorer:
         self._profiles = profiles
 
     def __call__(self, stakes: DataFrame, batch_id: int) -> None:
-        learned = self._history.read_near(stakes).select("fingerprint")
+        copy = fingerprint().alias("fingerprint")
+        first_copies = materialize(
+            stakes.groupBy("event_date", copy, "id", "customerid", F.col("amount").alias("stake"))
+            .agg(F.min("received_at").alias("received_at"))
+        )
+        learned = self._history.read_near(first_copies).select("fingerprint")
         score = _NORMAL_QUARTILE * (F.col("stake") - F.col("usual_stake")) / F.col("spread")
-        details = ("received_at", "id", "customerid", "stake", "usual_stake")
+        details = ("received_at", "id", "customerid", "stake", "usual_stake", score.alias("score"))
         scored = (
-            stakes.select("event_date", fingerprint().alias("fingerprint"), *details[:3], "amount")
-            .withColumnRenamed("amount", "stake")
-            .join(learned, "fingerprint", "left_anti")
+            first_copies.join(learned, "fingerprint", "left_anti")
             .join(self._profiles, "customerid", "left")
-            .withColumn("scored", F.struct(*details, score.alias("score")))
+            .withColumn("scored", F.struct(*details))
         )
         self._scores.merge(scored, batch_id, {"scored": F.min})
 

@@ -15,6 +15,22 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own. Unless sessions share a class loader and a large
+    # enough cache, each stream compiles all of its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A hot join key is split even where that costs a later aggregation one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Without its native library, Hadoop starts a process for each local file that it makes or renames
+# through a FileContext. A local session therefore does without marker files and FileContext.
+_LOCAL_SETTINGS = {
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Keeps a stream's keyed state in RocksDB, off the heap, and checkpoints only what changed.
@@ -31,10 +47,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the application's session. Without ``master``, ``spark-submit`` decides on it."""
-    builder = SparkSession.builder.appName("queuemill")
+    builder = SparkSession.builder.appName("queuemill").config(map=_DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -53,8 +53,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# RFC 4180 quoting. Null is written as an empty field, and empty text as a quoted one.
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+# RFC 4180 quoting, in which only the quote itself escapes anything (by default NUL does too).
+# Null is written as an empty field, and empty text as a quoted one.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 CSV = FileFormat(
     "csv",
     write_options={

@@ -1,46 +1,46 @@
 """Consuming in batches of a bounded number of messages.
 
 Spark's file source can limit the files of a batch but not its rows. Arriving messages are
-therefore first copied, without a shuffle, into a spool of files that hold one slice each. A
-second stream takes a fixed number of those files per batch and gives each to a task of its own.
+therefore first copied into a spool of files that each hold a known number of slices at most. A
+second stream takes a fixed number of those files per batch, and cuts each into its slices by
+the rows' positions in the file. No step sorts or numbers the stream as a whole.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from queuemill.session import tuned_session
 from queuemill.sources.folders import Folder
-from queuemill.sources.formats import FileFormat, file_stream
+from queuemill.sources.formats import FileFormat, file_stream, no_rows
 from queuemill.sources.outputs import BatchTable
+from queuemill.streaming.handlers import mapped
 from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume, consuming
 
 DEFAULT_MAX_MESSAGES = 1000
 
-_SLICES_PER_CORE = 4
+_SLICES_PER_CORE = 16
 _SPOOL_POLL_MS = 200
-# Spark packs files into a task until their sizes and opening costs fill it.
-_ONE_FILE_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
 
 
 @dataclass(frozen=True)
 class BatchCap:
-    """How many messages make a slice, and how many slices a batch (by default 4 per core).
+    """How many messages make a slice, and how many slices a batch (by default 16 per core).
 
-    Every slice is a file and a task, so raise ``max_messages`` along with the traffic.
+    Every slice is a task, so raise ``max_messages`` along with the traffic.
     """
 
     max_messages: int = DEFAULT_MAX_MESSAGES
     slices_per_batch: int | None = None
 
     def __post_init__(self):
-        if self.max_messages < 1 or self.slices_per_batch is not None and self.slices_per_batch < 1:
+        limits = self.max_messages, self.slices_per_batch
+        if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError(f"limits must be positive: {self}")
 
 
@@ -53,9 +53,13 @@ class CappedConsumer:
     def __init__(self, messages: DataFrame, folder: Folder, cap: BatchCap = DEFAULT_CAP):
         self._messages = messages
         self._folder = folder
-        self._cap = cap
-        slice_files = FileFormat("parquet", {"maxRecordsPerFile": str(cap.max_messages)})
-        self._spool = BatchTable((folder / "spool").create(), messages.schema, slice_files)
+        self._max_messages = cap.max_messages
+        cores = folder.spark.sparkContext.defaultParallelism
+        slices_per_batch = cap.slices_per_batch or _SLICES_PER_CORE * cores
+        self._files_per_batch = math.ceil(slices_per_batch / _SLICES_PER_CORE)
+        rows_per_file = slices_per_batch // self._files_per_batch * cap.max_messages
+        spool_files = FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)})
+        self._spool = BatchTable((folder / "spool").create(), messages.schema, spool_files)
         self._intakes_counted = 0
         self._arrived = 0
 
@@ -66,7 +70,8 @@ class CappedConsumer:
         for a later batch, which starts as soon as the one before it is done.
         """
         intake = self._messages, self._spool.write, self._folder / "intake_progress", schedule
-        delivery = self._slices(), handler, self._folder / "progress"
+        sliced_handler = mapped(self._in_slices, handler)
+        delivery = self._spooled_files(), sliced_handler, self._folder / "progress"
         if schedule.time_limit_ms is None:
             consume(*intake)
             consume(*delivery, BACKLOG)
@@ -87,8 +92,27 @@ class CappedConsumer:
             self._intakes_counted += 1
         return self._arrived
 
-    def _slices(self) -> DataFrame:
-        spark = tuned_session(self._messages.sparkSession, _ONE_FILE_PER_TASK)
-        default = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = file_stream(spark, self._messages.schema, self._cap.slices_per_batch or default)
-        return reader.option("recursiveFileLookup", True).parquet(self._spool.folder.path)
+    def _spooled_files(self) -> DataFrame:
+        """A stream with just the file of each spooled message, which Parquet's footers give."""
+        reader = file_stream(self._folder.spark, self._messages.schema, self._files_per_batch)
+        spooled = reader.option("recursiveFileLookup", True).parquet(self._spool.folder.path)
+        return spooled.select("_metadata.file_path", "_metadata.file_name")
+
+    def _in_slices(self, batch: DataFrame) -> DataFrame:
+        """Read a batch's files into one partition per slice."""
+        # One row per file of the batch, and the cap bounds their number.
+        files = sorted(batch.groupBy("file_path", "file_name").count().collect())
+        if not files:
+            return no_rows(self._folder.spark, self._messages.schema)
+        paths, names, sizes = zip(*files, strict=True)
+        slices = [math.ceil(size / self._max_messages) for size in sizes]
+        firsts = list(itertools.accumulate(slices[:-1], initial=0))
+        first_slice_of = F.map_from_arrays(F.lit(list(names)), F.lit(firsts))
+        within_file = F.floor(F.col("_metadata.row_index") / self._max_messages)
+        number = first_slice_of[F.col("_metadata.file_name")] + within_file
+        rows = self._folder.spark.read.schema(self._messages.schema).parquet(*map(unquote, paths))
+        return (
+            rows.withColumn("_slice", number.cast("int"))
+            .repartitionById(sum(slices), "_slice")
+            .drop("_slice")
+        )
