@@ -1,24 +1,37 @@
 """Connected groups and chains of parents, in a number of passes logarithmic in their size.
 
-Each pass ends in a table in the shared folder, so plans stay short and a lost executor costs one
-pass at most. Neighbours are only ever reduced by partial aggregation or looked up by key, never
-listed or paired, so a node with very many of them is split over tasks like any other hot key.
+Each task first settles, in numpy, whatever its own share of the links decides. Joins then take
+care of what crosses tasks, so a result never depends on how the links were shared out, and a
+node or tree with very many of them may be split like any other hot key. Each pass ends in a table
+in the shared folder: plans stay short, and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import itertools
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuemill.sources.folders import materialize
 
+# Tasks get this module's code along with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROOTED = "rooted"
 BROKEN = "broken"
 LOOP = "loop"
 
+# Bounds a task's memory: at Spark's default batch size, a share is two million rows at most.
+_BATCHES_PER_SHARE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph whose edges are the columns ``a`` and ``b``.
@@ -27,13 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     opaque; two are equal exactly if a path joins the nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each node joins the neighbour with the least hash, or stays itself, and
-    edges inside the merged nodes vanish. The graph shrinks by a constant share per pass.
+    analysis", 2020). Nodes draw lots, each merges into the node with the least lot that it can
+    reach within a task, and edges inside the merged nodes vanish. The graph shrinks by a
+    constant share per pass.
     """
     edges = materialize(_simple(edges))
     merges = []
     while not merges or not edges.isEmpty():
-        merge = materialize(_choose_leaders(edges, salt=len(merges)))
+        merge = materialize(_choose_leaders(edges, draw=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             leaders = merge.withColumnRenamed("node", end)
@@ -59,22 +73,12 @@ def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     parent, ``broken`` if a parent is missing and ``loop`` if it never ends. A rooted node also has
     its ``root``, that root's ``label`` as ``root_label``, and its ``depth`` below it.
 
-    Every open node points at an ancestor and takes over that ancestor's pointer in each pass,
-    which doubles its reach. Once a pass settles nothing, all that is left leads into loops.
+    A node whose chain leaves its task stays open and points at the first ancestor elsewhere. In
+    each pass it takes over that ancestor's pointer, which doubles its reach. Once a pass settles
+    nothing, all that is left leads into loops.
     """
-    is_root = F.col("parent").isNull()
     is_open = F.col("status").isNull()
-    state = materialize(
-        nodes.select(
-            *scope,
-            "node",
-            F.coalesce("parent", "node").alias("ancestor"),
-            F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
-            F.when(is_root, ROOTED).alias("status"),
-            F.when(is_root, F.col("label")).alias("root_label"),
-            F.lit(True).alias("is_new"),
-        )
-    )
+    state = materialize(_climb_within_tasks(nodes, scope))
     settled = [state.where(~is_open)]
     previous_count, open_count = None, state.where(is_open).count()
     while open_count and open_count != previous_count:
@@ -88,30 +92,101 @@ def find_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
         "node",
         F.coalesce("status", F.lit(LOOP)).alias("status"),
         F.when(rooted, F.col("ancestor")).alias("root"),
-        "root_label",
+        F.when(rooted, F.col("label")).alias("root_label"),
         F.when(rooted, F.col("depth")).alias("depth"),
     )
 
 
+def _map_shares(
+    rows: DataFrame, near: Sequence[str], solve: Callable[[pa.Table], pa.Table], result: StructType
+) -> DataFrame:
+    """Apply ``solve`` to bounded shares of the rows. Rows with equal ``near`` mostly share one."""
+
+    def solve_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in itertools.batched(batches, _BATCHES_PER_SHARE):
+            yield from solve(pa.Table.from_batches(share)).to_batches()
+
+    # Unlike a repartitioning, a rebalancing lets Spark split the partition of a hot key.
+    gathered = rows.hint("rebalance", *near).sortWithinPartitions(*near)
+    return gathered.mapInArrow(solve_shares, result.toNullable())
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(salt), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+def _choose_leaders(edges: DataFrame, draw: int) -> DataFrame:
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(draw), node).alias(f"lot_{node}")
+
+    drawn = edges.select("a", "b", lot("a"), lot("b"))
+    offers = _map_shares(drawn, ["a"], _leaders_in_share, edges.toDF("node", "leader").schema)
+    best = F.min(F.struct(lot("leader"), "leader"))
+    return offers.groupBy("node").agg(best["leader"].alias("leader"))
+
+
+def _leaders_in_share(edges: pa.Table) -> pa.Table:
+    """Each node, with the node of the least lot that these edges connect it to."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks])
+    by_lot = np.argsort(np.concatenate([edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()]))
+    numbering = ends.take(by_lot).dictionary_encode()
+    numbers = np.empty(len(ends), np.int64)
+    numbers[by_lot] = numbering.indices
+    a, b = np.split(numbers, 2)
+
+    nodes = numbering.dictionary
+    leader = np.arange(len(nodes))
+    while not np.array_equal(leader[a], leader[b]):
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+    return pa.table({"node": nodes, "leader": nodes.take(leader)})
+
+
+def _climb_within_tasks(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    links = nodes.select(*scope, "node", "parent", "label")
+    result = links.selectExpr("*", "node AS top", "0L AS depth", "false AS in_loop").schema
+    climbed = _map_shares(links, scope, partial(_tops_in_share, scope=scope), result)
+    at_root = F.col("parent").isNull()
+    return climbed.select(
+        *scope,
+        "node",
+        F.coalesce("parent", "top").alias("ancestor"),
+        (F.col("depth") + F.when(at_root, 0).otherwise(1)).alias("depth"),
+        F.when(at_root, ROOTED).when(F.col("in_loop"), LOOP).alias("status"),
+        "label",
+        F.lit(True).alias("is_new"),
+    )
+
+
+def _tops_in_share(links: pa.Table, scope: Sequence[str]) -> pa.Table:
+    """Each node with its ``top``, its last ancestor among these, and the top's parent and label."""
+    up = np.arange(len(links))
+    key = [*scope, "parent"]
+    children = links.select(key).append_column("child_row", pa.array(up))
+    parents = links.select([*scope, "node"]).rename_columns(key).append_column("row", pa.array(up))
+    found = children.join(parents, key, join_type="inner", use_threads=False)
+    linked = found["child_row"].to_numpy()
+    up[linked] = found["row"].to_numpy()
+    climbs = np.zeros(len(links), np.int64)
+    climbs[linked] = 1
+
+    depth = climbs
+    for _ in range(len(links).bit_length()):
+        depth, up = depth + depth[up], up[up]
+    top = links.take(up)
+    own = {name: links[name] for name in (*scope, "node")}
+    reached = {"parent": top["parent"], "label": top["label"], "top": top["node"]}
+    return pa.table({**own, **reached, "depth": depth, "in_loop": climbs[up] == 1})
 
 
 def _double_reach(state: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Advance the open nodes, and keep of the settled ones only those still pointed at."""
     is_open = F.col("status").isNull()
-    pointer = F.struct("ancestor", "depth", "status", "root_label")
+    pointer = F.struct("ancestor", "depth", "status", "label")
     ahead = state.select(*scope, F.col("node").alias("via"), pointer.alias("ahead"))
+    status = F.when(F.col("ahead").isNull(), BROKEN).otherwise(F.col("ahead.status"))
     advanced = (
         state.where(is_open)
         .withColumnRenamed("ancestor", "via")
@@ -121,10 +196,8 @@ def _double_reach(state: DataFrame, scope: Sequence[str]) -> DataFrame:
             "node",
             "ahead.ancestor",
             (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-            F.when(F.col("ahead").isNull(), BROKEN)
-            .otherwise(F.col("ahead.status"))
-            .alias("status"),
-            "ahead.root_label",
+            status.alias("status"),
+            "ahead.label",
             F.lit(True).alias("is_new"),
         )
     )

@@ -98,7 +98,7 @@ class DailyRevenue:
         self.events = KeyedTable(
             folder / "events",
             f"source STRING, id STRING, booking STRUCT<{booking}>, replaced STRUCT<{booking}>",
-            ["source", "id"],
+            ["id", "source"],
         )
         self._days = KeyedTable(
             folder / "days",

@@ -25,7 +25,9 @@ class SettlementMatcher:
     def __init__(self, folder: Folder):
         columns = "bet STRING, id STRING, type STRING, event_at TIMESTAMP_LTZ, amount INT"
         self._events = EventLedger(folder / "events", columns)
-        pair = "placement BINARY, outcome STRING, closed_at TIMESTAMP_LTZ, paid INT"
+        pair = """
+            placement BINARY, bet STRING, placed_id STRING, placed_at TIMESTAMP_LTZ, stake INT,
+            outcome STRING, closed_at TIMESTAMP_LTZ, paid INT"""
         self._pairs = BatchTable(folder / "pairs", pair)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
@@ -38,8 +40,11 @@ class SettlementMatcher:
 
     def read(self) -> DataFrame:
         """A row per pair, and one without an outcome for each placed bet that has none so far."""
-        matched = _placements(self._events.read()).join(self._pairs.read(), "placement", "left")
-        return matched.select(
+        pairs = self._pairs.read()
+        # Spark can't split a hot key on the optional side of an outer join, so none is used.
+        paired = pairs.select("placement").distinct()
+        unpaired = _placements(self._events.read()).join(paired, "placement", "left_anti")
+        return pairs.unionByName(unpaired, allowMissingColumns=True).select(
             "bet", "placed_id", "placed_at", "stake", "outcome", "closed_at", "paid"
         )
 
@@ -78,5 +83,5 @@ def _pairs(placements: DataFrame, outcomes: DataFrame) -> DataFrame:
         placements.withColumn("event_date", either_day)
         .join(outcomes, ["bet", "event_date"])
         .where(micros_between("placed_at", "closed_at").between(0, DAY))
-        .select("placement", "outcome", "closed_at", "paid")
+        .drop("event_date")
     )

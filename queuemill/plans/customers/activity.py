@@ -41,7 +41,7 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
-    """Daily and trailing-week estimates. Each sketch is lent to the seven days that it counts in."""
+    """Daily and trailing-week estimates. Each sketch is lent to the seven days it counts in."""
     own_day = F.col("days_later") == 0
     return (
         sketches.withColumn("days_later", F.explode(F.lit(list(range(_DAYS_PER_WEEK)))))
@@ -93,8 +93,9 @@ class Leaderboards:
 
     def __init__(self, folder: Folder, places: int):
         self._places = places
-        self._seen = EventLedger(folder / "seen", "producttype STRING, customerid STRING, amount INT")
-        entry = "event_date DATE, producttype STRING, customerid STRING, bets BIGINT, staked BIGINT"
+        who = "producttype STRING, customerid STRING"
+        self._seen = EventLedger(folder / "seen", f"{who}, amount INT")
+        entry = f"event_date DATE, {who}, bets BIGINT, staked BIGINT"
         self._totals = KeyedTable(folder / "totals", entry, [*self._BOARD, "customerid"])
         self._boards = KeyedTable(
             folder / "boards", f"{entry}, position INT", [*self._BOARD, "position"]

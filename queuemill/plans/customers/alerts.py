@@ -10,9 +10,8 @@ from queuemill.functions.totals import total
 from queuemill.operators.running import running_sum
 from queuemill.plans.customers.accounts import with_account
 from queuemill.plans.events import EventLedger, is_stake, timed
-from queuemill.sources.folders import Folder, work_folder
+from queuemill.sources.folders import Folder, materialized, work_folder
 from queuemill.sources.tables import read_table, stream_table
-from queuemill.streaming.handlers import held
 from queuemill.streaming.runner import BACKLOG, Schedule, consume
 from queuemill.streaming.state import KeyedTable
 
@@ -76,36 +75,40 @@ class LimitAlerts:
 
     def update(self, events: DataFrame, versions: DataFrame, batch_id: int) -> None:
         new = self._stakes.admit(timed(events.where(is_stake())), batch_id)
-        touched = new.select(*_CUSTOMER_DAY).distinct()
-        old = self._stakes.read_near(new, before=batch_id).join(touched, _CUSTOMER_DAY, "left_semi")
-        days = touched.withColumn("day_start", utc_midnight("event_date"))
-        with held(days):
-            limits = with_account(days, versions, "day_start", "daily_limit")
-            with held(self._timeline(new.unionByName(old), limits)) as timeline:
-                former = self._alerts.lookup(touched, batch_id)
-                self._alerts.upsert(self._crossings(timeline), batch_id, replacing=former)
+        stakes = new.unionByName(self._stakes.read_near(new, before=batch_id))
+        touched = new.select(*_CUSTOMER_DAY, utc_midnight("event_date").alias("day_start"))
+        limits = with_account(touched, versions, "day_start", "daily_limit").dropna().distinct()
+        with (
+            materialized(limits) as limited_days,
+            materialized(self._timeline(stakes, limited_days)) as timeline,
+        ):
+            former = self._alerts.lookup(new.select(*_CUSTOMER_DAY), batch_id)
+            self._alerts.upsert(self._crossings(timeline), batch_id, replacing=former)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     @staticmethod
-    def _timeline(stakes: DataFrame, limits: DataFrame) -> DataFrame:
-        """The sum staked at each event time of the days that have a limit."""
+    def _timeline(stakes: DataFrame, limited_days: DataFrame) -> DataFrame:
+        """The sum staked at each event time of the given customers' days."""
+        # The date is derived anew. As a grouping key it would let Spark keep the join's
+        # partitioning, in which one customer's day can't be split.
         return (
-            stakes.join(limits.where(F.col("daily_limit").isNotNull()), _CUSTOMER_DAY)
-            .groupBy(*_CUSTOMER_DAY, "daily_limit", F.unix_micros("event_at").alias("time"))
+            stakes.join(limited_days, _CUSTOMER_DAY)
+            .groupBy("customerid", "event_at", "daily_limit")
             .agg(total("amount").alias("amount"))
+            .withColumn("event_date", utc_date("event_at"))
         )
 
     @staticmethod
     def _crossings(timeline: DataFrame) -> DataFrame:
-        totals = running_sum(timeline, _CUSTOMER_DAY, ["time"], F.col("amount"), "staked")
+        totals = running_sum(timeline, _CUSTOMER_DAY, ["event_at"], F.col("amount"), "staked")
         return (
             totals.where(F.col("staked") > F.col("daily_limit"))
             .groupBy(*_CUSTOMER_DAY, "daily_limit")
             .agg(
-                F.timestamp_micros(F.min("time")).alias("crossed_at"),
-                F.min_by("staked", "time").alias("staked"),
+                F.min("event_at").alias("crossed_at"),
+                F.min_by("staked", "event_at").alias("staked"),
             )
         )
 

@@ -15,9 +15,9 @@ from queuemill.sources.tables import read_table
 def running_balances(events: DataFrame) -> DataFrame:
     """Each customer's net movement at each event time, and the balance after it."""
     payments = timed(events.where(F.col("type").isin(*CHARGES, *OUTCOMES)))
-    gain = -house_revenue(F.col("type"), F.col("amount"))
+    gain = (-house_revenue(F.col("type"), F.col("amount"))).alias("gain")
     distinct = without_copies(
-        payments.dropna(subset=["customerid", "amount"]), "customerid", "event_at", gain.alias("gain")
+        payments.dropna(subset=["customerid", "amount"]), "customerid", "event_at", gain
     )
     movements = distinct.groupBy("customerid", "event_at").agg(F.sum("gain").alias("movement"))
     return running_sum(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from queuemill.functions.envelope import fingerprint
 from queuemill.operators.ranking import medians
 from queuemill.plans.events import HISTORY_END, EventLedger, described, is_stake
-from queuemill.sources.folders import Folder, materialize, work_folder
+from queuemill.sources.folders import Folder, materialize, materialized, work_folder
 from queuemill.sources.outputs import store
 from queuemill.sources.tables import read_table, stream_table
 from queuemill.streaming.runner import BACKLOG, Schedule, consume
@@ -62,20 +62,10 @@ class StakeScorer:
         self._profiles = profiles
 
     def __call__(self, stakes: DataFrame, batch_id: int) -> None:
-        copy = fingerprint().alias("fingerprint")
-        first_copies = materialize(
-            stakes.groupBy("event_date", copy, "id", "customerid", F.col("amount").alias("stake"))
-            .agg(F.min("received_at").alias("received_at"))
-        )
-        learned = self._history.read_near(first_copies).select("fingerprint")
-        score = _NORMAL_QUARTILE * (F.col("stake") - F.col("usual_stake")) / F.col("spread")
-        details = ("received_at", "id", "customerid", "stake", "usual_stake", score.alias("score"))
-        scored = (
-            first_copies.join(learned, "fingerprint", "left_anti")
-            .join(self._profiles, "customerid", "left")
-            .withColumn("scored", F.struct(*details))
-        )
-        self._scores.merge(scored, batch_id, {"scored": F.min})
+        copy, stake = fingerprint().alias("fingerprint"), F.col("amount").alias("stake")
+        copies = stakes.groupBy("event_date", copy, "id", "customerid", stake)
+        with materialized(copies.agg(F.min("received_at").alias("received_at"))) as first_copies:
+            self._scores.merge(self._score(first_copies), batch_id, {"scored": F.min})
 
     def read(self) -> DataFrame:
         unusual = F.coalesce(F.col("score") > UNUSUAL_SCORE, F.lit(False))
@@ -86,6 +76,16 @@ class StakeScorer:
             .withColumn("unusual", unusual)
         )
 
+    def _score(self, stakes: DataFrame) -> DataFrame:
+        learned = self._history.read_near(stakes).select("fingerprint")
+        score = _NORMAL_QUARTILE * (F.col("stake") - F.col("usual_stake")) / F.col("spread")
+        details = ("received_at", "id", "customerid", "stake", "usual_stake", score.alias("score"))
+        return (
+            stakes.join(learned, "fingerprint", "left_anti")
+            .join(self._profiles, "customerid", "left")
+            .withColumn("scored", F.struct(*details))
+        )
+
 
 def score_unusual_stakes(
     spark: SparkSession,

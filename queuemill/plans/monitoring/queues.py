@@ -12,6 +12,7 @@ from queuemill.operators.running import running_sum
 from queuemill.sources.folders import Folder, materialize, work_folder
 from queuemill.sources.tables import QUEUE_KEY, read_table, stream_table
 from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES
+from queuemill.streaming.handlers import held
 from queuemill.streaming.runner import BACKLOG, DEFAULT_TIME_LIMIT_MS, Schedule, consume
 from queuemill.streaming.state import KeyedTable
 
@@ -93,23 +94,23 @@ class Throughput:
         )
 
     def __call__(self, deliveries: DataFrame, batch_id: int) -> None:
-        traffic = deliveries.select(
+        per_second = deliveries.groupBy(
             utc_date("delivered_at").alias("date"),
             *QUEUE_KEY,
             period_start("delivered_at", HOUR).alias("hour_start"),
             period_start("delivered_at", SECOND).alias("second"),
-            F.lit(1).alias("messages"),
-            F.col("redelivered").cast("int").alias("redeliveries"),
-            "body_bytes",
+        ).agg(
+            F.count("*").alias("messages"),
+            F.count_if("redelivered").alias("redeliveries"),
+            F.sum("body_bytes").alias("body_bytes"),
         )
-        self._seconds.merge(traffic, batch_id, {"messages": F.sum})
-        peaks = self._seconds.written_by(batch_id).withColumnRenamed("messages", "peak_per_second")
         sums = dict.fromkeys(["messages", "redeliveries", "body_bytes"], total)
-        self._hours.merge(
-            traffic.unionByName(peaks, allowMissingColumns=True),
-            batch_id,
-            {**sums, "peak_per_second": F.max},
-        )
+        with held(per_second):
+            self._seconds.merge(per_second, batch_id, {"messages": F.sum})
+            updated = self._seconds.written_by(batch_id)
+            peaks = updated.withColumnRenamed("messages", "peak_per_second")
+            changes = per_second.unionByName(peaks, allowMissingColumns=True)
+            self._hours.merge(changes, batch_id, {**sums, "peak_per_second": F.max})
 
     def read(self) -> DataFrame:
         return self._hours.read().drop("date")

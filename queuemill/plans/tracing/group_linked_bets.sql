@@ -9,7 +9,9 @@ labels (bet, label) USING KEY (bet) AS (
     SELECT DISTINCT bet, bet FROM mentions
     UNION ALL
     SELECT links.bet, min(offers.label)
-    FROM (SELECT traceid, min(label) AS label FROM labels JOIN links USING (bet) GROUP BY ALL) AS offers
+    FROM (
+        SELECT traceid, min(label) AS label FROM labels JOIN links USING (bet) GROUP BY ALL
+    ) AS offers
     JOIN links USING (traceid)
     JOIN recurring.labels AS held ON held.bet = links.bet
     WHERE offers.label < held.label

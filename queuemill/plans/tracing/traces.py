@@ -41,11 +41,13 @@ def event_origins(events: DataFrame, spans: DataFrame) -> DataFrame:
     calls = spans.selectExpr(
         "traceid", "spanid AS node", "parent_spanid AS parent", "service AS label"
     ).distinct()
+    context = parse_traceparent(F.col("traceparent"))
+    recorded = materialize(spans.select("traceid").distinct())
     contexts = (
-        events.select("traceparent", parse_traceparent(F.col("traceparent")).alias("context"))
-        .selectExpr("traceparent", "context.traceid", "context.spanid AS node")
-        .join(materialize(spans.select("traceid").distinct()), "traceid", "left_semi")
+        events.select("traceparent")
+        .join(recorded, context["traceid"] == F.col("traceid"), "left_semi")
         .distinct()
+        .withColumns({"traceid": context["traceid"], "node": context["spanid"]})
     )
     return contexts.join(find_roots(calls, ["traceid"]), ["traceid", "node"], "left").select(
         "traceparent",
@@ -84,5 +86,5 @@ def bet_groups(events: DataFrame) -> DataFrame:
 
 
 def group_linked_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the bets that slips and settlement runs tie together, to see how far a fault reaches."""
+    """Group the bets that slips and settlement runs tie together, to see a faulty run's reach."""
     return bet_groups(read_table(spark, data_dir, "bet_events"))

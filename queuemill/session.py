@@ -1,12 +1,13 @@
 """Spark sessions.
 
-The jobs run on any session and give the same results in any session time zone. These helpers
-only save typing, and keep the settings that one stream needs away from the caller's session.
+The jobs run on any session and give the same results in any session time zone. The settings
+here only make them faster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,15 +34,6 @@ _LOCAL_SETTINGS = {
     ),
 }
 
-# Keeps a stream's keyed state in RocksDB, off the heap, and checkpoints only what changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,11 +47,17 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """Return a sibling of ``spark`` that has its SQL settings, overlaid with ``settings``."""
-    sibling = spark.newSession()
-    inherited = spark.conf.getAll.items() - sibling.conf.getAll.items()
-    for name, value in [*inherited, *settings.items()]:
-        if sibling.conf.isModifiable(name) or name.startswith("spark.queuemill."):
-            sibling.conf.set(name, value)
-    return sibling
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -122,6 +122,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so a join broadcasts the table only if it is under the session's threshold, and
     otherwise shuffles both sides in the shape in which adaptive execution splits hot keys.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a ``with`` block, so that a long stream piles up none."""
+    with shared_folder(rows.sparkSession).staging() as staged:
+        yield _write_and_read(rows, staged)
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

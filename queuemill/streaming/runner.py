@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from queuemill.session import overriding
 from queuemill.sources.folders import Folder
 from queuemill.sources.formats import FileFormat
 
@@ -19,6 +21,17 @@ Handler = Callable[[DataFrame, int], None]
 
 DEFAULT_TIME_LIMIT_MS = 2000
 
+# A stream that emits updates has state per key. That is kept in RocksDB, off the heap, and only
+# its changes are checkpointed. A stream copies its session's settings at the moment it starts.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -79,7 +92,9 @@ def consuming(
             raise
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    query = schedule.start(writer, progress)
+    settings = _STATE_ON_DISK if output_mode == "update" else {}
+    with _STARTING, overriding(stream.sparkSession, settings):
+        query = schedule.start(writer, progress)
     try:
         yield query
     except StreamingQueryException as failure:

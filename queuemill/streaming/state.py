@@ -5,7 +5,8 @@ adds a segment, ``batches-<first>-<last>``, with only the rows that it inserts o
 repeated batch finds its segment and writes nothing. Every eight segments of similar span are
 combined into one, so their number grows with the logarithm of the number of batches.
 
-Files are sorted by key. Where the first key is a date, a batch reads only the dates it touches.
+Files are sorted by key, so Parquet can skip by the first key column: a batch reads only the dates
+that it touches or, if that column is text, only the range of its own keys.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from queuemill.operators.joins import join_null_safe
 from queuemill.sources.folders import Folder
@@ -53,6 +54,16 @@ def near_dates(
     return keep
 
 
+def within_range(rows: DataFrame, key: str) -> Column:
+    """A filter for stored rows whose text ``key`` lies within the extremes of that of ``rows``."""
+    text = F.col(key)
+    least, greatest, any_null = rows.agg(
+        F.min(text).cast("binary"), F.max(text).cast("binary"), F.bool_or(text.isNull())
+    ).first()
+    keep = text.between(F.lit(least).cast("string"), F.lit(greatest).cast("string"))
+    return keep | text.isNull() if any_null else keep
+
+
 class _Segment(NamedTuple):
     first: int
     last: int
@@ -110,11 +121,15 @@ class _SegmentedTable:
         return self.folder.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _scan_near(self, rows: DataFrame, before: int | None, margin_days: int = 0) -> DataFrame:
-        """Scan earlier batches, skipping dates that ``rows`` lack if the table has a date key."""
+        """Scan earlier batches, skipping what the first key of ``rows`` rules out."""
         segments = self._segments(before)
-        stored, date = self._scan(segments), self.keys[0]
-        if segments and date in rows.columns and self._schema[date].dataType == DateType():
-            return stored.where(near_dates(rows, date, date, margin_days=margin_days))
+        stored, key = self._scan(segments), self.keys[0]
+        if not segments or key not in rows.columns:
+            return stored
+        if self._schema[key].dataType == DateType():
+            return stored.where(near_dates(rows, key, key, margin_days=margin_days))
+        if self._schema[key].dataType == StringType():
+            return stored.where(within_range(rows, key))
         return stored
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:

@@ -19,6 +19,7 @@ from queuemill.operators.graphs import connected_components, find_roots
 from queuemill.operators.ranking import medians, percentile_rank, top_rows, values_at_ranks
 from queuemill.operators.running import row_numbers, running_max, running_sum
 from queuemill.operators.slicing import slice_table
+from queuemill.session import overriding
 from queuemill.sources.outputs import store
 from tests.support import bag, files_in, frame, physical_plan, tuples
 
@@ -152,20 +153,31 @@ def test_batches_are_those_of_one_walk_along_each_key(spark, gaps):
     assert bag(cut_batches(timed, ["key"], max_rows, limit, block_rows=20)) == bag(expected)
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(spark):
-    path = random.Random(4).sample(range(300), 300)
+@pytest.fixture
+def small_shares(spark):
+    """A session whose tasks see 200 links at a time, so that most chains cross several shares."""
+    with overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        yield spark
+
+
+def test_components_of_a_long_path_a_star_and_a_ring(small_shares):
+    path = random.Random(4).sample(range(1000), 1000)
     edges = [*itertools.pairwise(path), *[(1000, leaf) for leaf in range(1001, 1500)]]
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000), (3001, None)]
-    labelled = connected_components(frame(spark, edges, "a INT, b INT"))
+    labelled = connected_components(frame(small_shares, edges, "a INT, b INT"))
+    assert labelled.agg(F.max("component.level")).first()[0] > 1
     groups = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert bag(groups.drop("component")) == bag([(0, 299, 300), (1000, 1499, 500), (2000, 2002, 3)])
+    expected = [(0, 999, 1000), (1000, 1499, 500), (2000, 2002, 3)]
+    assert bag(groups.drop("component")) == bag(expected)
 
 
-def test_chains_end_in_roots_gaps_and_loops(spark):
-    deep = [("deep", n, n - 1 if n else None, f"service {n}") for n in range(100)]
-    broken = [("broken", n, n - 1, None) for n in range(1, 20)]
-    looped = [("looped", n, n - 1 if n else 5, None) for n in range(20)] + [("self", 0, 0, None)]
-    nodes = frame(spark, deep + broken + looped, "tree STRING, node INT, parent INT, label STRING")
+def test_chains_end_in_roots_gaps_and_loops(small_shares):
+    deep = [("deep", n, n - 1 if n else None, f"service {n}") for n in range(1500)]
+    broken = [("broken", n, n - 1, None) for n in range(1, 500)]
+    looped = [("wide", n, n - 1 if n else 450, None) for n in range(700)]
+    looped += [("tight", n, max(n - 1, 0), None) for n in range(300)]
+    schema = "tree STRING, node INT, parent INT, label STRING"
+    nodes = frame(small_shares, deep + broken + looped, schema)
     assert bag(find_roots(nodes, ["tree"])) == bag(
         [(tree, n, "rooted", 0, "service 0", n) for tree, n, *_ in deep]
         + [(tree, n, "broken", None, None, None) for tree, n, *_ in broken]
