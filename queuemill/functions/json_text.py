@@ -32,6 +32,7 @@ EMPTY = "empty"
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 WRONG_TYPE = "wrong_type"
+FAULTS = (EMPTY, MALFORMED, NOT_OBJECT, WRONG_TYPE)
 
 WHITE_SPACE = " \t\r\n"
 

@@ -22,6 +22,11 @@ def with_delivery_id(schema: StructType) -> StructType:
     return StructType([StructField("delivery_id", LongType()), *schema])
 
 
+def with_fault(messages: DataFrame) -> DataFrame:
+    """Add only each envelope's ``fault``. Text fields accept any value, so they aren't decoded."""
+    return decode(messages, StructType([ENVELOPE["Transaction"]])).drop("record")
+
+
 class Quarantine:
     """A handler that keeps the decoded messages that have a ``fault``, with their raw body."""
 
@@ -84,12 +89,9 @@ def load_queues_strictly(
     """
     work = work_folder(spark, work_dir)
     messages = read_table(spark, data_dir, "queue_messages")
-    # Text fields accept any value, so only the transaction has to be decoded for the verdict.
-    judged = decode(messages, StructType([ENVELOPE["Transaction"]]))
     first_bad = F.min(F.when(F.col("fault").isNotNull(), F.col("delivery_id")))
-    verdicts = store(
-        judged.groupBy(*QUEUE_KEY).agg(first_bad.alias("first_bad_delivery_id")), work / "verdicts"
-    )
+    judged = with_fault(messages).groupBy(*QUEUE_KEY).agg(first_bad.alias("first_bad_delivery_id"))
+    verdicts = store(judged, work / "verdicts")
 
     passed = F.col("first_bad_delivery_id").isNull()
     loadable = messages.join(verdicts.where(passed), [*QUEUE_KEY], "left_semi")

@@ -1,5 +1,7 @@
 WITH objects AS (
-    SELECT * FROM {{deliveries}} WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
+    SELECT *
+    FROM {{deliveries}}
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
 ),
 top_level AS (
     SELECT delivery_id, delivered_at, '' AS parent, m.key AS member, m.type, m.value

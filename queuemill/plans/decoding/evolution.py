@@ -104,7 +104,10 @@ def widen_and_backfill(messages: DataFrame, folder: Folder) -> DataFrame:
 def backfill_wider_schema(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store all messages under the old schema, then recover 64-bit amounts and new members."""
+    """Store all messages under the old schema, then recover 64-bit amounts and new members.
+
+    The first step is left out if the work folder already holds the table.
+    """
     folder = work_folder(spark, work_dir) / "envelopes"
     messages = read_table(spark, data_dir, "queue_messages")
     old_table = KeyedTable(folder, with_delivery_id(ENVELOPE), ["delivery_id"])

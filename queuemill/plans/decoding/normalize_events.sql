@@ -10,8 +10,8 @@ SELECT
 FROM (
     SELECT
         *,
-        CASE WHEN regexp_full_match(traceparent, '[0-9a-f]{2}-[0-9a-f]{32}-[0-9a-f]{16}-[0-9a-f]{2}')
-            THEN string_split(traceparent, '-')
-        END AS context
+        CASE WHEN regexp_full_match(
+            traceparent, '[0-9a-f]{2}-[0-9a-f]{32}-[0-9a-f]{16}-[0-9a-f]{2}'
+        ) THEN string_split(traceparent, '-') END AS context
     FROM {{events}}
 )

@@ -43,6 +43,7 @@ def unquote_amounts(body: Column) -> Column:
     """A member with an amount's name and a string of digits as its value gets that integer.
 
     The text is edited in place, so members that the schema doesn't know go on to the retry.
+    Digits that are spelled as escapes are written plainly first, and names match either way.
     """
     for character in "-0123456789":
         body = F.regexp_replace(body, _ESCAPE + _code_point(character), f"$1\\{character}")
@@ -50,7 +51,8 @@ def unquote_amounts(body: Column) -> Column:
         "".join(rf"(?:{letter}|\\{_code_point(letter)})" for letter in name)
         for name in AMOUNT_FIELDS
     )
-    return F.regexp_replace(body, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)"(-?)0*(\d{{1,19}})"', "$1$2$3")
+    quoted_amount = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)"(-?)0*(\d{{1,19}})"'
+    return F.regexp_replace(body, quoted_amount, "$1$2$3")
 
 
 def repair_bodies(messages: DataFrame) -> DataFrame:

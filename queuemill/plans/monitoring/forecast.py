@@ -63,18 +63,18 @@ def weekly_slots(messages: DataFrame, start: datetime.datetime) -> DataFrame:
 def with_forecast(slots: DataFrame) -> DataFrame:
     """Add ``forecast``, from ``history`` alone.
 
-    Counts are first clamped to a band about their slot's median, which takes out bursts and
+    A count far from its slot's median is replaced by that median, which takes out bursts and
     stops. A queue's smooth profile is its share by hour of the day times its volume by day of
     the week. Each slot then moves from that profile towards its own mean, as far as its number
     of messages warrants. Last, the week is scaled to the volume of the latest one.
     """
-    ordered, weeks = F.sort_array("history"), F.size("history")
-    median = (ordered[F.floor((weeks - 1) / 2)] + ordered[F.floor(weeks / 2)]) / 2
-    centre = F.col("median")
-    band = centre * _USUAL_SWING + F.sqrt(centre + 1) * _USUAL_DEVIATIONS
-    usual = F.transform("history", lambda n: F.greatest(centre - band, F.least(n, centre + band)))
+    # Of two middle counts the lower is taken, since a burst can be far larger than a stop.
+    low_median = F.sort_array("history")[F.floor((F.size("history") - 1) / 2)]
+    median = F.col("median")
+    band = median * _USUAL_SWING + F.sqrt(median + 1) * _USUAL_DEVIATIONS
+    usual = F.transform("history", lambda n: F.when(F.abs(n - median) > band, median).otherwise(n))
     cleaned = (
-        slots.withColumn("median", median)
+        slots.withColumn("median", low_median)
         .withColumn("usual", usual)
         .withColumn("seen", F.aggregate("usual", F.lit(0.0), lambda seen, n: seen + n))
     )

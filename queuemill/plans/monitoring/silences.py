@@ -1,30 +1,24 @@
-"""Producers that stop sending."""
+"""Producers that stop sending, and consumers that stop taking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuemill.functions.times import MINUTE, micros_between, period_number
-from queuemill.sources.tables import read_table
+from queuemill.sources.tables import QUEUE_KEY, read_table
 
 
 def silences(sends: DataFrame, longer_than: int) -> DataFrame:
-    """Each source's pauses of more than ``longer_than`` microseconds, a lasting one included.
-
-    No such pause fits inside a period of that length, so each period is reduced to its first
-    and last send. A source's window then has a row per period, however much it sends.
-    """
-    periods = (
-        sends.where(F.col("source").isNotNull())
-        .groupBy("source", period_number("sent_at", longer_than).alias("period"))
-        .agg(F.min("sent_at").alias("first_send"), F.max("sent_at").alias("silent_from"))
-    )
-    next_send = F.lead("first_send").over(Window.partitionBy("source").orderBy("period"))
-    end_of_log = sends.agg(F.max("sent_at")).scalar()
+    """Each source's pauses of more than ``longer_than`` microseconds, a lasting one included."""
+    periods = _periods(sends.dropna(subset="source"), ["source"], "sent_at", longer_than)
+    next_send = F.lead("first").over(Window.partitionBy("source").orderBy("first"))
+    end = F.coalesce("resumed_at", sends.agg(F.max("sent_at")).scalar())
     return (
-        periods.select("source", "silent_from", next_send.alias("resumed_at"))
-        .withColumn("silent_us", micros_between("silent_from", F.coalesce("resumed_at", end_of_log)))
+        periods.select("source", F.col("last").alias("silent_from"), next_send.alias("resumed_at"))
+        .withColumn("silent_us", micros_between("silent_from", end))
         .where(F.col("silent_us") > longer_than)
     )
 
@@ -32,3 +26,43 @@ def silences(sends: DataFrame, longer_than: int) -> DataFrame:
 def find_source_silences(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
     """Find the periods in which a producer published nothing for more than half an hour."""
     return silences(read_table(spark, data_dir, "publish_log"), minutes * MINUTE)
+
+
+def stalls(messages: DataFrame, longer_than: int) -> DataFrame:
+    """The spans of more than ``longer_than`` microseconds in which a queue held back messages.
+
+    A stall ends with a delivery. It begins with the delivery before that or, if the queue was
+    empty then, when the next message was enqueued.
+    """
+    oldest = F.min("enqueued_at").alias("oldest")
+    periods = _periods(messages, QUEUE_KEY, "delivered_at", longer_than, oldest)
+    latest_first = Window.partitionBy(*QUEUE_KEY).orderBy(F.desc("first"))
+    waiting_since = F.min("oldest").over(latest_first)
+    start = F.greatest(waiting_since, F.lead("last").over(latest_first))
+    return (
+        periods.select(
+            *QUEUE_KEY,
+            F.when(waiting_since.isNotNull(), start).alias("stalled_from"),
+            F.col("first").alias("resumed_at"),
+        )
+        .withColumn("stalled_us", micros_between("stalled_from", "resumed_at"))
+        .where(F.col("stalled_us") > longer_than)
+    )
+
+
+def find_consumer_stalls(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Find the periods of more than half an hour in which messages waited and none was taken."""
+    return stalls(read_table(spark, data_dir, "queue_messages"), minutes * MINUTE)
+
+
+def _periods(
+    rows: DataFrame, keys: Sequence[str], time: str, length: int, *aggregates: Column
+) -> DataFrame:
+    """Each key's ``first`` and ``last`` time in each period of the given length.
+
+    No longer pause fits inside a period, so these rows show them all. A key's window then has a
+    row per period, however busy the key is.
+    """
+    return rows.groupBy(*keys, period_number(time, length).alias("period")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), *aggregates
+    )

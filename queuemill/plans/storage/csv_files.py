@@ -12,7 +12,8 @@ from pyspark.sql.types import IntegralType, StructType
 
 from queuemill.functions.csv_text import csv_fields
 from queuemill.functions.envelope import ENVELOPE
-from queuemill.functions.totals import checksum, total_bytes
+from queuemill.functions.times import parse_instant
+from queuemill.functions.totals import checksum, total, total_bytes
 from queuemill.operators.nesting import flat_schema, flatten, nested_columns
 from queuemill.sources.folders import Folder, materialize, work_folder
 from queuemill.sources.formats import CSV
@@ -69,10 +70,7 @@ def compact(records: DataFrame, folder: Folder, file_bytes: int = _FILE_BYTES) -
     The files become the folder's next version only after they have been read back and found to
     hold as many records and bytes as went in. Returns their rows.
     """
-    last_attempts = materialize(records.groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
-    kept = records.where(~_is_header() & (F.col("record_text") != "")).join(
-        last_attempts, ["batch_id", "attempt"], "left_semi"
-    )
+    kept = _with_outcome(records).where(_has_content() & F.col("succeeded"))
     measures = F.count("*").alias("records"), total_bytes("record_text").alias("size")
     expected = kept.agg(*measures).first()
     files = max(1, math.ceil(expected.size / file_bytes))
@@ -101,5 +99,52 @@ def compact_csv_files(
     )
 
 
+def failed_attempts(records: DataFrame) -> DataFrame:
+    """What became of each failed attempt's records.
+
+    A record is ``rewritten`` if its batch's last attempt has it too, ``broken`` if it isn't whole,
+    and otherwise ``lost``. One that broke off inside its last field still has the right shape,
+    so that field must be empty or a readable time.
+    """
+    written = _with_outcome(records).where(_has_content())
+    written = written.withColumn("digest", F.unhex(F.sha2("record_text", 256)))
+    leaves, fields = len(flat_schema(ENVELOPE)), F.col("fields")
+    booked = fields[leaves - 1]
+    whole = fields.isNotNull() & (booked.isNull() | parse_instant(booked).isNotNull())
+    abandoned = (
+        written.where(~F.col("succeeded"))
+        .withColumn("fields", csv_fields(F.col("record_text"), leaves))
+        .groupBy("batch_id", "attempt", "digest", whole.alias("whole"))
+        .count()
+    )
+    saved = written.where("succeeded").select("batch_id", "digest", "succeeded").distinct()
+    fate = F.when(F.col("succeeded"), "rewritten").when(F.col("whole"), "lost").otherwise("broken")
+    tallies = [
+        total(F.when(fate == name, F.col("count"))).alias(name)
+        for name in ("rewritten", "broken", "lost")
+    ]
+    return (
+        abandoned.join(saved, ["batch_id", "digest"], "left")
+        .groupBy("batch_id", "attempt")
+        .agg(F.sum("count").alias("records"), *tallies)
+    )
+
+
+def audit_failed_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that retries wrote again what failed attempts had, before their files are cleared."""
+    return failed_attempts(read_table(spark, data_dir, "csv_records"))
+
+
+def _with_outcome(records: DataFrame) -> DataFrame:
+    """Add ``succeeded``: whether a record was written by the last attempt at its batch."""
+    last = materialize(records.groupBy("batch_id").agg(F.max("attempt").alias("last_attempt")))
+    succeeded = F.col("attempt") == F.col("last_attempt")
+    return records.join(last, "batch_id").withColumn("succeeded", succeeded)
+
+
+def _has_content() -> Column:
+    return ~_is_header() & (F.col("record_text") != "")
+
+
 def _is_header() -> Column:
     return F.col("record_text").startswith("customerid,datacontenttype,")

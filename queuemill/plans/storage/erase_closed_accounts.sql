@@ -9,8 +9,9 @@ WITH spellings AS (
 closed AS (
     SELECT folded
     FROM account_versions JOIN spellings USING (customerid)
-    QUALIFY status = 'closed'
-        AND row_number() OVER (PARTITION BY customerid ORDER BY valid_from DESC, version_id DESC) = 1
+    QUALIFY status = 'closed' AND 1 = row_number() OVER (
+        PARTITION BY customerid ORDER BY valid_from DESC, version_id DESC
+    )
 )
 SELECT
     received_date,

@@ -64,7 +64,9 @@ ARROW_SCHEMAS = {
         "daily_limit": _LONG,
     },
     "currency_rates": {"currency": _TEXT, "rate_date": pa.date32(), "rate": pa.decimal128(12, 6)},
-    "consumer_settings": _texts("consumer virtual_host exchange_name queue time_limit max_messages"),
+    "consumer_settings": _texts(
+        "consumer virtual_host exchange_name queue time_limit max_messages"
+    ),
     "events": {
         "event_id": _LONG,
         "ts": pa.timestamp("us"),
@@ -204,7 +206,8 @@ class _Maker(random.Random):
         amended = f"{good[:-1]}, {self.choice(last_members)}}}"
         broken = [None, "", " \r\n", "ping", "null", "12", "{}", "[]", "{'id': 'a'}", f" {good}\n"]
         broken += [good[: self.randrange(len(good))], f"{good} junk", good + good]
-        broken += [f"[{amended}]", f"[{good}, {good}]", json.dumps(amended), json.dumps(f"[{good}]")]
+        broken += [f"[{amended}]", f"[{good}, {good}]"]
+        broken += [json.dumps(amended), json.dumps(f"[{good}]")]
         return self.choice([amended, self.choice(broken)])
 
     def queue_messages(self) -> list[dict]:
@@ -254,7 +257,8 @@ class _Maker(random.Random):
 
         amounts = ["12"] * 9 + ["", '""', '"-5"', "0000000000007", "1.5", "+1", " 1", "2147483648"]
         fields = [field(self.choice(AWKWARD_TEXTS[:-1])) for _ in TEXT_FIELDS]
-        good = ",".join([*fields, self.choice(amounts), self.choice(amounts), "\\N"])
+        booked = self.choice(["2025-03-10T00:00:00.0000000Z", "\\N", ""])
+        good = ",".join([*fields, self.choice(amounts), self.choice(amounts), booked])
         header = "customerid,datacontenttype,id"
         return self.choice([good] * 6 + [good[: self.randrange(len(good))], good + ",", "", header])
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from queuemill.sources.formats import as_struct
@@ -27,10 +29,25 @@ def bodies(spark: SparkSession, *texts: str | None) -> DataFrame:
     return frame(spark, [(text,) for text in texts], "body STRING")
 
 
-def tuples(rows: DataFrame) -> list[tuple]:
+def tuples(rows: DataFrame) -> list[Row]:
     """The rows, with instants as UTC times without a zone."""
-    table = rows.toArrow()
-    return list(zip(*[map(_plain, column.to_pylist()) for column in table.columns], strict=True))
+    columns = [map(_plain, column.to_pylist()) for column in rows.toArrow().columns]
+    return list(map(Row(*rows.columns), *columns))
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict]:
+    """The body of a fixture that starts ``run(test)`` for all of a module's tests that use it.
+
+    A job on small tables mostly waits, so running several at once saves much of the suite's time.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {test: pool.submit(run, test) for test in tests}
+    pool.shutdown(cancel_futures=True)
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

@@ -5,34 +5,28 @@ The odd tables come in three shuffled files, so streaming jobs see them in three
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from queuemill.plans.catalog import expected_sql, jobs
-from tests.support import bag, query
+from tests.support import bag, query, side_by_side
 
 JOBS = {name: job for name, job in jobs().items() if expected_sql(job)}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
-    """The selected cases, started side by side, since a job on small tables mostly waits."""
-
-    def run(data: str, name: str):
-        rows = JOBS[name](spark, data_dirs[data])
+    def run(test):
+        case = test.callspec.params
+        rows = JOBS[case["name"]](spark, data_dirs[case["data"]])
         return rows.columns, bag(rows)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["small", "odd", "empty"])
-def test_job_gives_the_rows_of_its_sql(results, data_dirs, data, name):
-    columns, rows = results[data, name].result()
+def test_job_gives_the_rows_of_its_sql(request, results, data_dirs, data, name):
+    columns, rows = results[request.node].result()
     expected_columns, expected_rows = query(data_dirs[data], expected_sql(JOBS[name]))
     assert columns == expected_columns
     assert rows == bag(expected_rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,19 +20,42 @@ from queuemill.plans.consuming.limits import (
     consume_time_limited,
     log_batch_counts,
 )
-from queuemill.plans.customers.activity import approx_active_customers, approx_heavy_customers
+from queuemill.plans.customers.activity import (
+    approx_active_customers,
+    approx_heavy_customers,
+    heavy_customers,
+)
 from queuemill.plans.customers.segments import fit_segments, segment_customers, with_segment
 from queuemill.plans.events import HISTORY_END
 from queuemill.plans.monitoring.delays import approx_wait_quantiles
 from queuemill.plans.monitoring.forecast import forecast_queue_traffic, weekly_slots, with_forecast
 from queuemill.plans.quality.repeats import approx_seen_before
 from queuemill.sources.tables import read_table
-from tests.support import bag, frame, query, tuples
+from tests.support import bag, frame, query, side_by_side, tuples
 
 any_tables = pytest.mark.parametrize("data", ["odd", "empty"])
 all_sizes = pytest.mark.parametrize("data", ["large", "odd", "empty"])
 
 
+def runs(job, **settings):
+    """Mark a test with the job whose result on its ``data`` it gets as ``rows``."""
+    return pytest.mark.parametrize("job", [partial(job, **settings)], ids=[job.__name__])
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    def run(test):
+        case = test.callspec.params
+        return tuples(case["job"](spark, data_dirs[case["data"]]))
+
+    yield from side_by_side(request, run)
+
+
+@pytest.fixture
+def rows(request, results, job, data):
+    return results[request.node].result()
+
+
 def main_queue(data_dir: str) -> list[tuple]:
     sql = """SELECT delivery_id, strlen(body) FROM queue_messages
              WHERE virtual_host = '/' AND queue = 'message_queue'"""
@@ -49,9 +73,8 @@ def test_the_printing_consumer_counts_every_message(spark, data_dirs, data, caps
 
 
 @any_tables
-def test_capped_batches_hold_every_message_within_the_cap(spark, data_dirs, data):
-    job = consume_capped_batches(spark, data_dirs[data], max_messages=30, slices_per_batch=2)
-    rows = job.collect()
+@runs(consume_capped_batches, max_messages=30, slices_per_batch=2)
+def test_capped_batches_hold_every_message_within_the_cap(rows, data_dirs, data):
     assert bag(row[:2] for row in rows) == bag(main_queue(data_dirs[data]))
     sizes = Counter((row.batch_id, row.slice_no) for row in rows)
     assert all(row.slice_rows == sizes[row.batch_id, row.slice_no] <= 30 for row in rows)
@@ -59,38 +82,38 @@ def test_capped_batches_hold_every_message_within_the_cap(spark, data_dirs, data
 
 
 @any_tables
-def test_timed_batches_hold_every_message_once(spark, data_dirs, data):
-    rows = consume_time_limited(spark, data_dirs[data]).collect()
+@runs(consume_time_limited)
+def test_timed_batches_hold_every_message_once(rows, data_dirs, data):
     assert bag(row[:1] for row in rows) == bag(row[:1] for row in main_queue(data_dirs[data]))
     ticks = {(row.batch_id, row.handed_over_at.timestamp() // 2) for row in rows}
     assert len(ticks) == len(dict(ticks)) == len({tick for _, tick in ticks})
 
 
 @any_tables
-def test_the_batch_log_counts_the_backlog_down(spark, data_dirs, data):
-    job = log_batch_counts(spark, data_dirs[data], max_messages=100, slices_per_batch=1)
+@runs(log_batch_counts, max_messages=100, slices_per_batch=1)
+def test_the_batch_log_counts_the_backlog_down(rows, data_dirs, data):
     waiting = len(main_queue(data_dirs[data]))
-    for batch_id, line in enumerate(sorted(job.collect())):
+    for batch_id, line in enumerate(sorted(rows)):
         waiting -= line.messages
         assert (line.batch_id, line.backlog) == (batch_id, waiting)
     assert waiting == 0
 
 
 @any_tables
-def test_only_the_failed_batch_is_handled_twice(spark, data_dirs, data):
-    rows = recover_failed_batch(spark, data_dirs[data]).collect()
+@runs(recover_failed_batch)
+def test_only_the_failed_batch_is_handled_twice(rows, data_dirs, data):
     assert bag(row[:1] for row in rows) == bag(row[:1] for row in main_queue(data_dirs[data]))
     assert all(row.attempt == (2 if row.batch_id == 0 else 1) for row in rows)
 
 
 @all_sizes
-def test_active_customers_are_within_five_percent(spark, data_dirs, data):
+@runs(approx_active_customers)
+def test_active_customers_are_within_five_percent(rows, data_dirs, data):
     sql = """SELECT received_at::DATE, producttype, customerid FROM bet_events
              WHERE customerid IS NOT NULL"""
     visits = defaultdict(list)
     for day, product, customer in query(data_dirs[data], sql)[1]:
         visits[day, product].append(customer)
-    rows = tuples(approx_active_customers(spark, data_dirs[data]))
     assert bag(row[:3] for row in rows) == bag((*key, len(seen)) for key, seen in visits.items())
     for day, product, _, *estimates in rows:
         for days, estimate in zip((1, 7), estimates, strict=True):
@@ -100,11 +123,11 @@ def test_active_customers_are_within_five_percent(spark, data_dirs, data):
 
 
 @all_sizes
-def test_heavy_customers_are_found_within_their_bounds(spark, data_dirs, data):
+@runs(approx_heavy_customers)
+def test_heavy_customers_are_found_within_their_bounds(rows, data_dirs, data):
     sql = "SELECT customerid, count(*) FROM bet_events WHERE customerid IS NOT NULL GROUP BY ALL"
     counts = Counter(dict(query(data_dirs[data], sql)[1]))
     total = counts.total()
-    rows = tuples(approx_heavy_customers(spark, data_dirs[data]))
     assert {row[0] for row in rows} >= {name for name, n in counts.items() if n > 0.005 * total}
     for customer, estimate, reported_total in rows:
         assert counts[customer] >= 0.004 * total
@@ -112,12 +135,20 @@ def test_heavy_customers_are_found_within_their_bounds(spark, data_dirs, data):
         assert reported_total == total
 
 
+def test_heavy_customers_stand_out_among_more_than_the_sketch_can_track(spark):
+    name = "CASE WHEN id % 199 = 0 THEN 'above' WHEN id % 251 = 1 THEN 'below' ELSE string(id) END"
+    events = spark.range(400_000, numPartitions=8).selectExpr(f"{name} AS customerid")
+    [(customer, estimate, total)] = tuples(heavy_customers(events))
+    assert (customer, total) == ("above", 400_000)
+    assert abs(estimate - total / 199) <= 0.001 * total
+
+
 @all_sizes
-def test_wait_quantiles_are_within_half_a_percent_of_rank(spark, data_dirs, data):
+@runs(approx_wait_quantiles)
+def test_wait_quantiles_are_within_half_a_percent_of_rank(rows, data_dirs, data):
     sql = """SELECT virtual_host, queue, list(epoch_us(delivered_at) - epoch_us(enqueued_at))
              FROM queue_messages WHERE enqueued_at IS NOT NULL GROUP BY ALL"""
     truth = {row[:2]: sorted(row[2]) for row in query(data_dirs[data], sql)[1]}
-    rows = tuples(approx_wait_quantiles(spark, data_dirs[data]))
     assert bag(row[:2] for row in rows) == bag(truth)
     for host, queue, count, *estimates, longest in rows:
         waits = truth[host, queue]
@@ -130,12 +161,12 @@ def test_wait_quantiles_are_within_half_a_percent_of_rank(spark, data_dirs, data
 
 
 @all_sizes
-def test_screening_misses_no_redelivery(spark, data_dirs, data):
+@runs(approx_seen_before)
+def test_screening_misses_no_redelivery(rows, data_dirs, data):
     sql = """SELECT source, id, count(*) FILTER (received_at >= '2025-03-24') AS later,
                     bool_or(received_at < '2025-03-24')
              FROM bet_events WHERE id <> '' GROUP BY ALL HAVING later > 0"""
     truth = {row[:3]: row[3] for row in query(data_dirs[data], sql)[1]}
-    rows = tuples(approx_seen_before(spark, data_dirs[data]))
     assert bag(row[:3] for row in rows) == bag(truth)
     outcomes = Counter((truth[row[:3]], row[3]) for row in rows)
     assert outcomes[True, False] == 0
@@ -147,7 +178,9 @@ def auc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_the_reversal_model_beats_the_rate_per_source_on_later_bets(spark, data_dirs):
+@pytest.mark.parametrize("data", ["large"])
+@runs(predict_reversals)
+def test_the_reversal_model_beats_the_rate_per_source_on_later_bets(rows, data_dirs, data):
     sql = """
         WITH steps AS (SELECT *, regexp_extract(id, '^([^-]+)-', 1) AS bet FROM bet_events)
         SELECT DISTINCT ON (bet)
@@ -155,12 +188,12 @@ def test_the_reversal_model_beats_the_rate_per_source_on_later_bets(spark, data_
             bet IN (SELECT bet FROM steps WHERE type = 'bet.reversed' AND bet <> '') AS label
         FROM steps WHERE type = 'bet.settled' AND bet <> ''
         ORDER BY received_at, steps.source NULLS FIRST"""
-    columns, rows = query(data_dirs["large"], sql)
-    bets = pd.DataFrame(rows, columns=columns).set_index("bet").sort_index()
+    columns, truth = query(data_dirs[data], sql)
+    bets = pd.DataFrame(truth, columns=columns).set_index("bet").sort_index()
     training, later = bets[bets.training], bets[~bets.training]
     rates = later.source.map(training.groupby("source").label.mean()).fillna(training.label.mean())
 
-    scored = predict_reversals(spark, data_dirs["large"]).toPandas().set_index("bet").sort_index()
+    scored = pd.DataFrame(row.asDict() for row in rows).set_index("bet").sort_index()
     assert scored.was_reversed.equals(later.label)
     assert scored.score.between(0, 1).all()
     assert auc(later.label, scored.score) > auc(later.label, rates) + 0.02
@@ -173,10 +206,10 @@ def test_a_bets_features_do_not_give_its_label_away(spark, data_dirs):
     assert bag(features[0]) == bag(features[1])
 
 
-def test_bets_are_scored_even_without_history(spark, data_dirs):
-    long_ago = dt.datetime(2000, 1, 1, tzinfo=dt.UTC)
-    scored = predict_reversals(spark, data_dirs["odd"], history_end=long_ago)
-    assert {row.score for row in scored.collect()} == {0.5}
+@pytest.mark.parametrize("data", ["odd"])
+@runs(predict_reversals, history_end=dt.datetime(2000, 1, 1, tzinfo=dt.UTC))
+def test_bets_are_scored_even_without_history(rows):
+    assert {row.score for row in rows} == {0.5}
 
 
 def check_segments(customers: pd.DataFrame) -> None:
@@ -195,8 +228,10 @@ def check_segments(customers: pd.DataFrame) -> None:
     assert scatter(groups) <= scatter(np.array_split(points, 4)) + 1e-9
 
 
-def test_segments_are_settled_and_beat_the_stake_quartiles(spark, data_dirs):
-    check_segments(segment_customers(spark, data_dirs["medium"]).toPandas())
+@pytest.mark.parametrize("data", ["small", "medium"])
+@runs(segment_customers)
+def test_segments_are_settled_and_beat_the_stake_quartiles(rows):
+    check_segments(pd.DataFrame(row.asDict() for row in rows))
 
 
 def test_all_segments_are_used_when_most_customers_are_alike(spark, folder):
@@ -207,7 +242,8 @@ def test_all_segments_are_used_when_most_customers_are_alike(spark, folder):
 
 
 @any_tables
-def test_customers_habits_are_exact(spark, data_dirs, data):
+@runs(segment_customers)
+def test_customers_habits_are_exact(rows, data_dirs, data):
     sql = """
         SELECT customerid, count(*), sum("Transaction".BaseAmount) / count(*),
                count(*) FILTER (hour(first_at) < 6) / count(*)
@@ -215,13 +251,13 @@ def test_customers_habits_are_exact(spark, data_dirs, data):
               FROM bet_events GROUP BY ALL)
         WHERE type = 'bet.placed' AND customerid IS NOT NULL AND "Transaction".BaseAmount > 0
         GROUP BY ALL"""
-    rows = tuples(segment_customers(spark, data_dirs[data]))
     assert bag(row[:4] for row in rows) == bag(query(data_dirs[data], sql)[1])
     assert all(row[4] in range(4) for row in rows)
 
 
 @pytest.mark.parametrize("data", ["large", "medium", "odd", "empty"])
-def test_the_forecast_covers_the_week_and_beats_last_week(spark, data_dirs, data):
+@runs(forecast_queue_traffic)
+def test_the_forecast_covers_the_week_and_beats_last_week(rows, data_dirs, data):
     sql = """SELECT virtual_host, queue, date_trunc('hour', delivered_at::TIMESTAMP), count(*)
              FROM queue_messages GROUP BY ALL"""
     counts = Counter({row[:3]: row[3] for row in query(data_dirs[data], sql)[1]})
@@ -231,7 +267,6 @@ def test_the_forecast_covers_the_week_and_beats_last_week(spark, data_dirs, data
         for queue in {key[:2] for key in counts if key[2] < start}
         for hour in (start + dt.timedelta(hours=n) for n in range(168))
     ]
-    rows = tuples(forecast_queue_traffic(spark, data_dirs[data]))
     assert bag(row[:5] for row in rows) == bag(expected)
     assert all(0 <= row[5] < math.inf for row in rows)
     if data in ("large", "medium"):
@@ -239,6 +274,14 @@ def test_the_forecast_covers_the_week_and_beats_last_week(spark, data_dirs, data
         assert ((forecast - actual) ** 2).sum() < ((last_week - actual) ** 2).sum()
 
 
+@pytest.mark.parametrize("odd_history", [[5000, 10], [10, 5000, 10], [0, 10, 10, 5000, 10]])
+def test_a_burst_in_history_is_not_forecast_again(spark, odd_history):
+    usual = [10] * len(odd_history)
+    rows = [("/", "q", slot, odd_history if slot == 30 else usual) for slot in range(168)]
+    slots = frame(spark, rows, "virtual_host STRING, queue STRING, slot INT, history ARRAY<BIGINT>")
+    assert all(8 < row.forecast < 11 for row in with_forecast(slots).collect())
+
+
 def test_the_forecast_does_not_look_ahead(spark, data_dirs):
     messages = read_table(spark, data_dirs["odd"], "queue_messages")
     history = messages.where(F.col("delivered_at") < HISTORY_END)

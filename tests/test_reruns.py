@@ -15,7 +15,7 @@ from queuemill.plans.decoding.repair import RETRY_QUEUE
 from queuemill.plans.storage import csv_files
 from queuemill.sources.tables import read_table
 from tests.odd_tables import add_file, odd_tables, write_tables
-from tests.support import bag, files_in, query, tuples
+from tests.support import bag, files_in, query, side_by_side, tuples
 
 JOBS = jobs()
 
@@ -24,6 +24,28 @@ def expected(name: str, data_dir: str):
     return bag(query(data_dir, expected_sql(JOBS[name]))[1])
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, tmp_path_factory):
+    """Run a job on half of its table, undo the commit, let the rest arrive and run it again."""
+    root, tables = tmp_path_factory.mktemp("resumed"), odd_tables(seed=1)
+
+    def run(test):
+        name, table = test.callspec.params["name"], test.callspec.params["table"]
+        data, work = root / name / "data", root / name / "work"
+        add_file(data, "account_versions", tables["account_versions"])
+        add_file(data, table, tables[table][::2])
+        JOBS[name](spark, str(data), str(work))
+        # Without its commit record the batch counts as unfinished, although its output is stored.
+        (work / "progress" / "commits" / "0").unlink()
+        earlier = files_in(work)
+
+        add_file(data, table, tables[table][1::2])
+        rows = bag(JOBS[name](spark, str(data), str(work)))
+        return str(data), rows, earlier.items() - files_in(work).items()
+
+    yield from side_by_side(request, run)
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
@@ -37,20 +59,16 @@ def expected(name: str, data_dir: str):
         ("merge_running_totals", "bet_events"),
         ("stream_dedup_events", "bet_events"),
         ("stream_customer_sessions", "bet_events"),
+        ("stream_limit_alerts", "bet_events"),
+        ("stream_match_settlements", "bet_events"),
+        ("stream_top_customers", "bet_events"),
+        ("stream_upsert_bet_state", "bet_events"),
     ],
 )
-def test_a_stream_that_died_before_its_commit_resumes_exactly(spark, tmp_path, name, table):
-    rows = odd_tables(seed=1)[table]
-    data, work = tmp_path / "data", tmp_path / "work"
-    add_file(data, table, rows[::2])
-    JOBS[name](spark, str(data), str(work))
-    # Without its commit record the batch counts as unfinished, although its output is stored.
-    (work / "progress" / "commits" / "0").unlink()
-    earlier = files_in(work)
-
-    add_file(data, table, rows[1::2])
-    assert bag(JOBS[name](spark, str(data), str(work))) == expected(name, str(data))
-    assert earlier.items() <= files_in(work).items()
+def test_a_stream_that_died_before_its_commit_resumes_exactly(request, resumed, name, table):
+    data_dir, rows, lost_files = resumed[request.node].result()
+    assert rows == expected(name, data_dir)
+    assert not lost_files
 
 
 def test_sketches_in_sparks_state_count_a_repeated_batch_once(spark, tmp_path):
@@ -60,7 +78,8 @@ def test_sketches_in_sparks_state_count_a_repeated_batch_once(spark, tmp_path):
     JOBS["approx_heavy_customers"](spark, str(data), str(work))
     (work / "progress" / "commits" / "0").unlink()
     add_file(data, "bet_events", [event] * 2)
-    assert tuples(JOBS["approx_heavy_customers"](spark, str(data), str(work))) == [("K0000001", 5, 5)]
+    heavy = JOBS["approx_heavy_customers"](spark, str(data), str(work))
+    assert tuples(heavy) == [("K0000001", 5, 5)]
 
 
 def test_a_second_backfill_writes_no_row(spark, data_dirs, folder):
@@ -107,7 +126,8 @@ def test_erasure_rewrites_only_affected_days_and_only_once(spark, tmp_path, fold
     report = JOBS["erase_closed_accounts"](spark, data, folder.path)
     assert [row[1:3] for row in sorted(tuples(report))] == [(1, 0), (1, 1), (0, 1)]
     files = files_in(folder.path)
-    assert bag(spark.read.parquet(*map(str, files)).select("customerid")) == bag(zip([None, "K1\t"]))
+    on_disk = spark.read.parquet(*map(str, files))
+    assert bag(on_disk.select("customerid")) == bag(zip([None, "K1\t"]))
     rewritten, untouched = (files[file] for file in sorted(files))
     assert untouched < rewritten
 

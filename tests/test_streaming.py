@@ -28,7 +28,7 @@ from queuemill import (
 from queuemill.streaming.handlers import BatchLog
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
 from queuemill.streaming.state import near_dates
-from tests.support import bag, bodies, frame, physical_plan, tuples, wait_until
+from tests.support import bag, frame, physical_plan, tuples, wait_until
 
 
 @pytest.fixture
