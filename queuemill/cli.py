@@ -117,6 +117,8 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.follow is not None:
         if "schedule" not in inspect.signature(job).parameters or arguments.follow < 1:
             raise InvalidOptions("--follow needs a streaming job and a positive time limit")
+        if "work_dir" not in parameters:
+            raise InvalidOptions("--follow needs a work_dir, or the job's tables would not be kept")
         parameters["schedule"] = Schedule(arguments.follow)
     result = job(_session(arguments), arguments.data, **parameters)
     if arguments.output:

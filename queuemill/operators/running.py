@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from queuemill.operators.joins import join_null_safe
 from queuemill.operators.slicing import slice_table
+from queuemill.sources.formats import one_row
 
 
 def running_sum(
@@ -62,7 +63,7 @@ def _running(
     sliced = slices.assign(rows.withColumn("_value", value))
 
     # For each cut: the key that it passes through, and that key's aggregate in the slice before.
-    cuts = rows.sparkSession.range(1, numPartitions=1).select(
+    cuts = one_row(rows.sparkSession).select(
         F.posexplode(slices.cuts["group"]).alias("_slice", "_group")
     )
     tails = (

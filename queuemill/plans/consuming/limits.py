@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from queuemill.functions.names import folder_name
 from queuemill.functions.totals import total, total_bytes
 from queuemill.operators.codec import decode, decode_records
 from queuemill.sources.folders import Folder, work_folder
-from queuemill.sources.formats import no_rows
+from queuemill.sources.formats import no_rows, one_row
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST
 from queuemill.sources.tables import on_queue, read_table, stream_queue, stream_table
@@ -139,26 +138,30 @@ def run_configured_consumers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Validate each consumer's settings, and drain the queues of the valid ones side by side."""
+    # One row per stream that this application is to start: configuration, not data.
+    settings = read_table(spark, data_dir, "consumer_settings").collect()
+    consumers = {row.consumer: _valid_options(row) for row in settings}
     work = work_folder(spark, work_dir)
     deliveries = stream_table(spark, data_dir, "queue_messages")
 
-    def run(settings: Row) -> DataFrame:
-        name = F.lit(settings.consumer).alias("consumer")
-        try:
-            options = ConsumerOptions.parse(settings.asDict())
-        except InvalidOptions as reason:
-            _LOG.warning("consumer %s is rejected: %s", settings.consumer, reason)
-            return spark.range(1, numPartitions=1).select(name, F.lit("rejected").alias("status"))
-        folder = work / f"consumer-{folder_name(settings.consumer)}"
-        totals = drain_consumer(deliveries, options, folder)
-        return totals.select(name, F.lit("done").alias("status"), "*")
+    def run(consumer: str) -> DataFrame:
+        if options := consumers[consumer]:
+            folder = work / f"consumer-{folder_name(consumer)}"
+            status, totals = "done", drain_consumer(deliveries, options, folder)
+        else:
+            status, totals = "rejected", one_row(spark)
+        return totals.withColumns({"consumer": F.lit(consumer), "status": F.lit(status)})
 
-    # One row per stream that this application is to start: configuration, not data.
-    consumers = read_table(spark, data_dir, "consumer_settings").collect()
+    report = no_rows(spark, _CONSUMER_REPORT)
     with ThreadPoolExecutor(_CONCURRENT_CONSUMERS) as pool:
-        reports = list(pool.map(run, consumers))
-    return reduce(
-        lambda report, line: report.unionByName(line, allowMissingColumns=True),
-        reports,
-        no_rows(spark, _CONSUMER_REPORT),
-    )
+        for line in pool.map(run, consumers):
+            report = report.unionByName(line, allowMissingColumns=True)
+    return report
+
+
+def _valid_options(settings: Row) -> ConsumerOptions | None:
+    try:
+        return ConsumerOptions.parse(settings.asDict())
+    except InvalidOptions as reason:
+        _LOG.warning("consumer %s is rejected: %s", settings.consumer, reason)
+        return None

@@ -18,6 +18,7 @@ from queuemill.functions.times import utc_hour
 from queuemill.operators.running import row_numbers
 from queuemill.plans.events import is_stake
 from queuemill.sources.folders import Folder, materialize, work_folder
+from queuemill.sources.formats import one_row
 from queuemill.sources.outputs import store
 from queuemill.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def fit_segments(habits: DataFrame, folder: Folder) -> Row:
     points = materialize(
         ranked.select(_point(scaling).alias("point"), _quartile(scaling.customers).alias("start"))
     )
-    model = habits.sparkSession.range(1, numPartitions=1).select(
+    model = one_row(habits.sparkSession).select(
         F.lit(scaling.means).alias("means"),
         F.lit(scaling.scales).alias("scales"),
         F.lit(_lloyd(points)).cast("array<array<double>>").alias("centres"),

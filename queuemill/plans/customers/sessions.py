@@ -10,8 +10,9 @@ from queuemill.functions.totals import total
 from queuemill.plans.events import EventLedger, is_stake, timed
 from queuemill.sources.folders import Folder, work_folder
 from queuemill.sources.tables import stream_table
+from queuemill.streaming.pruning import near_dates
 from queuemill.streaming.runner import BACKLOG, Schedule, consume
-from queuemill.streaming.state import KeyedTable, near_dates
+from queuemill.streaming.state import KeyedTable
 
 SESSION_GAP = 30 * MINUTE
 

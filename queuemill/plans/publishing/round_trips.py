@@ -8,7 +8,7 @@ from queuemill.operators.codec import decode_records, encode
 from queuemill.plans.consuming.outputs import save_as_csv
 from queuemill.plans.publishing.producer import with_body
 from queuemill.sources.folders import Folder, work_folder
-from queuemill.sources.formats import PARQUET
+from queuemill.sources.formats import PARQUET, Schema
 from queuemill.sources.queues import DEFAULT_QUEUE, QueueStore
 from queuemill.sources.tables import read_table
 from queuemill.streaming.runner import save_stream
@@ -29,11 +29,13 @@ def publish_consume_to_csv(
     return save_as_csv(queues.stream(queue), work)
 
 
-def send_rows(rows: DataFrame, work: Folder, queue: str = DEFAULT_QUEUE) -> DataFrame:
-    """Carry rows of any schema through a queue into a table. A row that can't be read fails it."""
+def send_rows(
+    rows: DataFrame, schema: Schema, work: Folder, queue: str = DEFAULT_QUEUE
+) -> DataFrame:
+    """Carry rows through a queue into a table of ``schema``. A row that doesn't fit fails it."""
     queues = QueueStore(work / "queues")
     queues.publish(encode(rows), queue)
-    received = decode_records(queues.stream(queue), rows.schema, on_error="fail")
+    received = decode_records(queues.stream(queue), schema, on_error="fail")
     return save_stream(received, PARQUET, work / "received", work / "progress")
 
 
@@ -41,4 +43,5 @@ def send_any_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, table: str = "events"
 ) -> DataFrame:
     """Send a table through a queue under its own schema, and return the rows that arrive."""
-    return send_rows(read_table(spark, data_dir, table), work_folder(spark, work_dir))
+    rows = read_table(spark, data_dir, table)
+    return send_rows(rows, rows.schema, work_folder(spark, work_dir))

@@ -30,6 +30,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).select(row).select("row.*").limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark file source together with matching options for writing and reading."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuemill.sources.folders import Folder
+from queuemill.sources.formats import one_row
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import QueueStore
 from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume
@@ -120,7 +121,7 @@ class BatchLog:
             "backlog": self._arrived() - consumed,
         }
         columns = [F.lit(value).cast("long").alias(name) for name, value in line.items()]
-        self._table.write(batch.sparkSession.range(1, numPartitions=1).select(*columns), batch_id)
+        self._table.write(one_row(batch.sparkSession).select(*columns), batch_id)
         self._consumed_before = {batch_id + 1: consumed}
 
     def read(self) -> DataFrame:

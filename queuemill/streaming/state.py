@@ -1,9 +1,10 @@
 """State that streaming jobs keep in Parquet tables, for results that no late event may miss.
 
-A watermark bounds Spark's own state by dropping late rows. These tables drop nothing. Each batch
-adds a segment, ``batches-<first>-<last>``, with only the rows that it inserts or changes, and a
-repeated batch finds its segment and writes nothing. Every eight segments of similar span are
-combined into one, so their number grows with the logarithm of the number of batches.
+A watermark bounds Spark's own state by dropping late rows. These tables drop nothing, and stand
+in for the ``MERGE INTO`` that plain Parquet lacks. Each batch adds a segment, the folder
+``batches-<first>-<last>``, with only the rows that it inserts or changes, and a repeated batch
+finds its segment and writes nothing. Every eight segments of similar span are combined into one,
+so their number grows with the logarithm of the number of batches.
 
 Files are sorted by key, so Parquet can skip by the first key column: a batch reads only the dates
 that it touches or, if that column is text, only the range of its own keys.
@@ -22,48 +23,13 @@ from queuemill.operators.joins import join_null_safe
 from queuemill.sources.folders import Folder
 from queuemill.sources.formats import Schema, as_struct, no_rows
 from queuemill.streaming.handlers import held
+from queuemill.streaming.pruning import near_dates, within_range
 
 _FAN_IN_BITS = 3
 _FAN_IN = 2**_FAN_IN_BITS
-_MAX_LISTED_DATES = 200
 _BOOKKEEPING = (StructField("_batch_id", LongType()), StructField("_deleted", BooleanType()))
 
 
-def near_dates(
-    rows: DataFrame, date: str, first: str, last: str | None = None, margin_days: int = 0
-) -> Column:
-    """A filter for stored rows that are within a margin of the ``date`` of one of ``rows``.
-
-    A stored row spans the dates in its columns ``first`` to ``last``. The filter is there for
-    Parquet to skip data by; if the batch has too many dates to list, it keeps everything.
-    """
-    listed = rows.select(F.unix_date(date)).distinct().take(_MAX_LISTED_DATES + 1)
-    if len(listed) > _MAX_LISTED_DATES:
-        return F.lit(True)
-    days = [day for (day,) in listed]
-    spans: list[list[int]] = []
-    for day in sorted(day for day in days if day is not None):
-        if spans and day - margin_days <= spans[-1][1] + 1:
-            spans[-1][1] = day + margin_days
-        else:
-            spans.append([day - margin_days, day + margin_days])
-    keep = F.col(first).isNull() if None in days else F.lit(False)
-    for span in spans:
-        start, end = (F.date_from_unix_date(F.lit(day)) for day in span)
-        keep |= (F.col(last or first) >= start) & (F.col(first) <= end)
-    return keep
-
-
-def within_range(rows: DataFrame, key: str) -> Column:
-    """A filter for stored rows whose text ``key`` lies within the extremes of that of ``rows``."""
-    text = F.col(key)
-    least, greatest, any_null = rows.agg(
-        F.min(text).cast("binary"), F.max(text).cast("binary"), F.bool_or(text.isNull())
-    ).first()
-    keep = text.between(F.lit(least).cast("string"), F.lit(greatest).cast("string"))
-    return keep | text.isNull() if any_null else keep
-
-
 class _Segment(NamedTuple):
     first: int
     last: int
@@ -175,8 +141,7 @@ class Ledger(_SegmentedTable):
             distinct = rows.select(*self._schema.names).distinct()
             if self._segments():
                 with held(distinct):
-                    known = self._scan_near(distinct, batch_id).select(*self.keys)
-                    self._insert(join_null_safe(distinct, known, self.keys, "left_anti"), batch_id)
+                    self._insert(self._unknown(distinct), batch_id)
             else:
                 self._insert(distinct, batch_id)
         return self.written_by(batch_id)
@@ -190,6 +155,13 @@ class Ledger(_SegmentedTable):
         """What was admitted before a batch, at least on the dates within a margin of ``rows``."""
         return _visible(self._scan_near(rows, before, margin_days))
 
+    def _unknown(self, rows: DataFrame) -> DataFrame:
+        # An anti-join alone would shuffle the ledger for every batch. Narrowing the ledger first
+        # lets Spark broadcast the keys of a batch that is under its threshold, and only scan.
+        stored = self._scan_near(rows, before=None).select(*self.keys)
+        known = join_null_safe(stored, rows.select(*self.keys), self.keys, "left_semi")
+        return join_null_safe(rows, known, self.keys, "left_anti")
+
     def _insert(self, rows: DataFrame, batch_id: int) -> None:
         self._append(rows.withColumn("_deleted", F.lit(False)), batch_id)
 

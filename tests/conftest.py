@@ -17,6 +17,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with daylight saving and a half-hour offset exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         # Every file makes a batch of its own.

@@ -37,6 +37,7 @@ def test_every_job_is_listed(capsys):
         ("run preview_queues rows=many --data d", "rows"),
         ("run preview_queues size=2 --data d", "size=2"),
         ("run preview_queues --data d --follow 1000", "streaming job"),
+        ("run consume_to_csv --data d --follow 1000", "work_dir"),
         ("consume --queues q --work w --time-limit 2s", "time_limit"),
     ],
 )

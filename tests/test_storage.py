@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import itertools
+import json
 from pathlib import Path
 from unittest import mock
 
@@ -12,13 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuemill import CSV, BatchTable, QueueStore
+from queuemill.functions.envelope import TEXT_FIELDS
 from queuemill.functions.names import folder_name, folder_name_column
+from queuemill.plans.consuming.outputs import save_as_csv
 from queuemill.sources.folders import materialize, shared_folder
 from queuemill.sources.outputs import DailyTable, store
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import bag, bodies, files_in, frame, tuples
 
 QUEUE_NAMES = ["a", "A", "007", "7", "a/b=c 100%", "..", "_x", "café 😀", "é" * 127 + "x", "[*]"]
+SEVEN_DIGITS = "2025-03-04T05:06:07.1234567Z"
 MONDAY, TUESDAY = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
 
 
@@ -112,6 +116,17 @@ def test_other_programs_can_read_the_csv(spark, folder):
         assert list(csv.reader(lines)) == [["n", "text"], *[[str(n), t or ""] for n, t in rows]]
 
 
+def test_equal_messages_reach_the_csv_as_equal_rows(spark, folder):
+    # Made up for the test: an id with a backslash, and times with seven fraction digits.
+    texts = dict.fromkeys(TEXT_FIELDS, "1.0") | {"id": "17-1\\_0a", "time": SEVEN_DIGITS}
+    transaction = {"BaseAmount": 0, "CustomerAmount": 0, "Date": SEVEN_DIGITS}
+    message = json.dumps({**texts, "Transaction": transaction})
+    queues = QueueStore(folder / "queues")
+    queues.publish(bodies(spark, *[message] * 5), "q")
+    saved = save_as_csv(queues.stream("q"), folder)
+    assert tuples(saved) == [(*texts.values(), *transaction.values())] * 5
+
+
 def test_a_batch_is_stored_once(spark, folder):
     table = BatchTable(folder, "body STRING")
     assert table.read().isEmpty() and table.read_last_batch().isEmpty()

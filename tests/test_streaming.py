@@ -27,7 +27,7 @@ from queuemill import (
 )
 from queuemill.streaming.handlers import BatchLog
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
-from queuemill.streaming.state import near_dates
+from queuemill.streaming.pruning import near_dates
 from tests.support import bag, frame, physical_plan, tuples, wait_until
 
 
@@ -226,8 +226,23 @@ def test_a_ledger_admits_each_row_once_and_repeats_its_answer(spark, folder):
     assert "GreaterThanOrEqual(day,2025-03-03)" in physical_plan(ledger.read_near(second))
 
 
-def test_the_date_filter_keeps_the_margin_or_else_everything(spark):
-    days = spark.range(400).selectExpr("id", "date_from_unix_date(int(id)) AS day")
-    near = near_dates(days.where("id IN (10, 12, 300)"), "day", "day", margin_days=1)
-    assert bag(days.where(near).select("id")) == bag(zip([9, 10, 11, 12, 13, 299, 300, 301]))
-    assert days.where(near_dates(days.where("id < 399"), "day", "day")).count() == 400
+def test_the_date_filter_keeps_the_margin_and_survives_scattered_dates(spark):
+    days = spark.range(60_000).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+
+    def kept(condition: str, margin_days: int = 0) -> set[int]:
+        near = near_dates(days.where(condition), "day", "day", margin_days=margin_days)
+        return {day for (day,) in tuples(days.where(near).select("id"))}
+
+    assert kept("id IN (10, 12, 300)", margin_days=1) == {9, 10, 11, 12, 13, 299, 300, 301}
+    assert kept("false") == set()
+    scattered = {*range(0, 900, 3), 9000}
+    assert scattered <= kept("id < 900 AND id % 3 = 0 OR id = 9000") <= {*range(900), 9000}
+    assert len(kept("id > 0")) == 60_000
+
+
+def test_a_lookup_by_text_reads_only_the_range_of_its_keys(spark, folder):
+    table = KeyedTable(folder, "key STRING", ["key"])
+    table.upsert(frame(spark, zip("abcde"), "key STRING"), 0)
+    found = table.lookup(frame(spark, zip("bd"), "key STRING"), before=1)
+    assert "GreaterThanOrEqual(key,b)" in physical_plan(found)
+    assert bag(found) == bag(zip("bd"))
