@@ -129,10 +129,11 @@ def outline_members(outlined_object: Column) -> Column:
     """The members of an object's outline: an array of ``key`` and ``value``, last repeats only."""
 
     def last_repeats(members: Column) -> Column:
-        return F.transform(
-            F.array_distinct(members["key"]),
-            lambda name: members[F.array_position(members["key"], name).cast("int") - 1],
+        names = F.array_distinct(members["key"])
+        picked = F.transform(
+            names, lambda name: members[F.array_position(members["key"], name).cast("int") - 1]
         )
+        return F.when(F.size(names) == F.size(members), members).otherwise(picked)
 
     members = F.map_entries(F.from_json(outlined_object, "map<string, string>", _STRICT))
     return let(F.reverse(members), last_repeats)

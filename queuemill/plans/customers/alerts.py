@@ -12,6 +12,7 @@ from queuemill.plans.customers.accounts import with_account
 from queuemill.plans.events import EventLedger, is_stake, timed
 from queuemill.sources.folders import Folder, materialized, work_folder
 from queuemill.sources.tables import read_table, stream_table
+from queuemill.streaming.handlers import held
 from queuemill.streaming.runner import BACKLOG, Schedule, consume
 from queuemill.streaming.state import KeyedTable
 
@@ -76,18 +77,24 @@ class LimitAlerts:
     def update(self, events: DataFrame, versions: DataFrame, batch_id: int) -> None:
         new = self._stakes.admit(timed(events.where(is_stake())), batch_id)
         stakes = new.unionByName(self._stakes.read_near(new, before=batch_id))
-        touched = new.select(*_CUSTOMER_DAY, utc_midnight("event_date").alias("day_start"))
-        limits = with_account(touched, versions, "day_start", "daily_limit").dropna().distinct()
+        days = new.select(*_CUSTOMER_DAY).distinct()
         with (
-            materialized(limits) as limited_days,
+            held(days) as touched,
+            materialized(self._limits(touched, versions)) as limited_days,
             materialized(self._timeline(stakes, limited_days)) as timeline,
         ):
-            former = self._alerts.lookup(new.select(*_CUSTOMER_DAY), batch_id)
+            former = self._alerts.lookup(touched, batch_id)
             self._alerts.upsert(self._crossings(timeline), batch_id, replacing=former)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    @staticmethod
+    def _limits(days: DataFrame, versions: DataFrame) -> DataFrame:
+        """The customers' days that began with a limit in force, with that ``daily_limit``."""
+        mornings = days.withColumn("day_start", utc_midnight("event_date"))
+        return with_account(mornings, versions, "day_start", "daily_limit").dropna()
+
     @staticmethod
     def _timeline(stakes: DataFrame, limited_days: DataFrame) -> DataFrame:
         """The sum staked at each event time of the given customers' days."""

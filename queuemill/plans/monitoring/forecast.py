@@ -19,7 +19,7 @@ _WEEKS_OF_HISTORY = 8
 # median for real swings in demand, and standard deviations for the noise of counting.
 _USUAL_SWING = 0.25
 _USUAL_DEVIATIONS = 3
-# How many messages a slot must have seen to weigh as much as the queue's smooth profile.
+# How many clumps of messages a slot must have seen to weigh as much as the smooth profile.
 _PROFILE_WEIGHT = 20
 
 
@@ -63,33 +63,23 @@ def weekly_slots(messages: DataFrame, start: datetime.datetime) -> DataFrame:
 def with_forecast(slots: DataFrame) -> DataFrame:
     """Add ``forecast``, from ``history`` alone.
 
-    A count far from its slot's median is replaced by that median, which takes out bursts and
-    stops. A queue's smooth profile is its share by hour of the day times its volume by day of
-    the week. Each slot then moves from that profile towards its own mean, as far as its number
-    of messages warrants. Last, the week is scaled to the volume of the latest one.
+    A queue's smooth profile is its share by hour of the day times its volume by day of the week.
+    Each slot moves from that profile towards its own mean, as far as its number of arrivals
+    warrants. Last, the week is scaled to the volume of the latest one.
     """
-    # Of two middle counts the lower is taken, since a burst can be far larger than a stop.
-    low_median = F.sort_array("history")[F.floor((F.size("history") - 1) / 2)]
-    median = F.col("median")
-    band = median * _USUAL_SWING + F.sqrt(median + 1) * _USUAL_DEVIATIONS
-    usual = F.transform("history", lambda n: F.when(F.abs(n - median) > band, median).otherwise(n))
-    cleaned = (
-        slots.withColumn("median", low_median)
-        .withColumn("usual", usual)
-        .withColumn("seen", F.aggregate("usual", F.lit(0.0), lambda seen, n: seen + n))
-    )
+    # A queue has 168 rows here, and this one shuffle serves all of the windows.
+    cleaned = _without_outliers(slots.repartition(*QUEUE_KEY)).withColumn("seen", _sum("usual"))
 
     def volume(value: Column, *within: Column) -> Column:
         return F.sum(value).over(Window.partitionBy(*QUEUE_KEY, *within))
 
     seen, slot = F.col("seen"), F.col("slot")
     profile = F.try_divide(volume(seen, slot % 24) * volume(seen, F.floor(slot / 24)), volume(seen))
-    blended = profile * (seen + _PROFILE_WEIGHT) / (profile + _PROFILE_WEIGHT)
+    weight = F.col("clump") * _PROFILE_WEIGHT
+    blended = profile * (seen + weight) / (profile + weight)
     latest_share = F.try_divide(volume(F.col("usual")[0]), volume(seen))
-    # A queue has 168 rows here, so one shuffle serves all of the windows.
-    return cleaned.repartition(*QUEUE_KEY).select(
-        *slots.columns, F.coalesce(blended * latest_share, F.lit(0.0)).alias("forecast")
-    )
+    forecast = F.coalesce(blended * latest_share, F.lit(0.0))
+    return cleaned.select(*slots.columns, forecast.alias("forecast"))
 
 
 def forecast_queue_traffic(
@@ -105,3 +95,27 @@ def forecast_queue_traffic(
         F.col("history")[0].alias("last_week"),
         "forecast",
     )
+
+
+def _without_outliers(slots: DataFrame) -> DataFrame:
+    """Add ``usual``: the history with its bursts and stops replaced by the slot's median.
+
+    Messages that come in clumps make counts noisier. The size of a queue's ``clump`` is its
+    typical ratio of variance to mean, which is 1 for messages that come singly.
+    """
+    weeks, mean, median, clump = F.size("history"), F.col("mean"), F.col("median"), F.col("clump")
+    squares = _sum(F.transform("history", lambda n: (n - mean) ** 2))
+    dispersion = F.median(F.try_divide(squares, (weeks - 1) * mean))
+    # Of two middle counts the lower is taken, since a burst can be far larger than a stop.
+    low_median = F.sort_array("history")[F.floor((weeks - 1) / 2)]
+    band = median * _USUAL_SWING + F.sqrt(clump * (median + clump)) * _USUAL_DEVIATIONS
+    usual = F.transform("history", lambda n: F.when(F.abs(n - median) > band, median).otherwise(n))
+    return (
+        slots.withColumns({"mean": _sum("history") / weeks, "median": low_median})
+        .withColumn("clump", F.greatest(dispersion.over(Window.partitionBy(*QUEUE_KEY)), F.lit(1)))
+        .withColumn("usual", usual)
+    )
+
+
+def _sum(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)

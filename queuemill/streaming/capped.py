@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume, cons
 DEFAULT_MAX_MESSAGES = 1000
 
 _SLICES_PER_CORE = 16
+_MAX_SLICES_PER_FILE = 16
 _SPOOL_POLL_MS = 200
 
 
@@ -56,7 +58,7 @@ class CappedConsumer:
         self._max_messages = cap.max_messages
         cores = folder.spark.sparkContext.defaultParallelism
         slices_per_batch = cap.slices_per_batch or _SLICES_PER_CORE * cores
-        self._files_per_batch = math.ceil(slices_per_batch / _SLICES_PER_CORE)
+        self._files_per_batch = math.ceil(slices_per_batch / _MAX_SLICES_PER_FILE)
         rows_per_file = slices_per_batch // self._files_per_batch * cap.max_messages
         spool_files = FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)})
         self._spool = BatchTable((folder / "spool").create(), messages.schema, spool_files)
@@ -100,19 +102,23 @@ class CappedConsumer:
 
     def _in_slices(self, batch: DataFrame) -> DataFrame:
         """Read a batch's files into one partition per slice."""
-        # One row per file of the batch, and the cap bounds their number.
+        spark, schema = self._folder.spark, self._messages.schema
+        # One row per file of the batch. The cap bounds their number, here and in the broadcast.
         files = sorted(batch.groupBy("file_path", "file_name").count().collect())
         if not files:
-            return no_rows(self._folder.spark, self._messages.schema)
+            return no_rows(spark, schema)
         paths, names, sizes = zip(*files, strict=True)
         slices = [math.ceil(size / self._max_messages) for size in sizes]
-        firsts = list(itertools.accumulate(slices[:-1], initial=0))
-        first_slice_of = F.map_from_arrays(F.lit(list(names)), F.lit(firsts))
-        within_file = F.floor(F.col("_metadata.row_index") / self._max_messages)
-        number = first_slice_of[F.col("_metadata.file_name")] + within_file
-        rows = self._folder.spark.read.schema(self._messages.schema).parquet(*map(unquote, paths))
+        *firsts, slice_count = itertools.accumulate(slices, initial=0)
+        first_slices = spark.createDataFrame(pa.table({"_file": names, "_first": firsts}))
+
+        rows = spark.read.schema(schema).parquet(*map(unquote, paths))
+        number = F.col("_first") + F.floor(F.col("_row") / self._max_messages)
         return (
-            rows.withColumn("_slice", number.cast("int"))
-            .repartitionById(sum(slices), "_slice")
+            rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+            .join(F.broadcast(first_slices), "_file")
+            .withColumn("_slice", number.cast("int"))
+            .drop("_file", "_row", "_first")
+            .repartitionById(slice_count, "_slice")
             .drop("_slice")
         )

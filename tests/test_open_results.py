@@ -206,6 +206,19 @@ def test_a_bets_features_do_not_give_its_label_away(spark, data_dirs):
     assert bag(features[0]) == bag(features[1])
 
 
+@pytest.mark.parametrize("data", ["medium"])
+@runs(predict_reversals)
+def test_the_reversal_model_learns_from_little_history(rows):
+    scored = pd.DataFrame(row.asDict() for row in rows)
+    assert auc(scored.was_reversed, scored.score) > 0.6
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@runs(predict_reversals)
+def test_no_bets_give_no_scores(rows):
+    assert rows == []
+
+
 @pytest.mark.parametrize("data", ["odd"])
 @runs(predict_reversals, history_end=dt.datetime(2000, 1, 1, tzinfo=dt.UTC))
 def test_bets_are_scored_even_without_history(rows):

@@ -16,7 +16,7 @@ from queuemill import CSV, BatchTable, QueueStore
 from queuemill.functions.envelope import TEXT_FIELDS
 from queuemill.functions.names import folder_name, folder_name_column
 from queuemill.plans.consuming.outputs import save_as_csv
-from queuemill.sources.folders import materialize, shared_folder
+from queuemill.sources.folders import materialize, materialized, shared_folder
 from queuemill.sources.outputs import DailyTable, store
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import bag, bodies, files_in, frame, tuples
@@ -51,6 +51,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with materialized(spark.range(3)) as rows:
+        files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None
