@@ -116,6 +116,13 @@ def string_content(text: Column) -> Column:
     return F.when(_opens_with(text, '"') & is_json(text), _as_elements(text)[0])
 
 
+def ends_inside(beginning: Column, name: str) -> Column:
+    """Whether a member that follows the ``beginning`` of a body is in its top-level ``name``."""
+    completed = F.concat(beginning, F.lit(f'"{_END_MARK}":true}}}}'))
+    schema = f"{quoted(name)} STRUCT<{_END_MARK}: BOOLEAN>"
+    return F.from_json(completed, schema, _STRICT)[name][_END_MARK]
+
+
 def outline(text: Column) -> Column:
     """JSON text with its string values emptied and its numbers cut to their first digits.
 

@@ -56,7 +56,7 @@ def fan_out_batches(
     handler = fan_out(
         table.write,
         mapped(flatten, csv.write),
-        mapped(encode, publish_to(queues, FOLLOW_UP_QUEUE, "fan-out")),
+        mapped(encode, publish_to(queues, FOLLOW_UP_QUEUE)),
     )
     envelopes = stream_table(spark, data_dir, "bet_events").drop("received_at")
     consume(envelopes, handler, work / "progress", schedule)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuemill.functions.envelope import AMOUNT_FIELDS, ENVELOPE
-from queuemill.functions.json_text import WHITE_SPACE, is_json, is_json_object, string_content
+from queuemill.functions.json_text import (
+    WHITE_SPACE,
+    ends_inside,
+    is_json,
+    is_json_object,
+    string_content,
+)
 from queuemill.operators.codec import decode
 from queuemill.sources.folders import materialize, work_folder
 from queuemill.sources.outputs import store
@@ -40,7 +46,7 @@ def unwrap_array(body: Column) -> Column:
 
 
 def unquote_amounts(body: Column) -> Column:
-    """A member with an amount's name and a string of digits as its value gets that integer.
+    """An amount of the transaction that is a string of digits becomes that integer.
 
     The text is edited in place, so members that the schema doesn't know go on to the retry.
     Digits that are spelled as escapes are written plainly first, and names match either way.
@@ -51,8 +57,14 @@ def unquote_amounts(body: Column) -> Column:
         "".join(rf"(?:{letter}|\\{_code_point(letter)})" for letter in name)
         for name in AMOUNT_FIELDS
     )
-    quoted_amount = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)"(-?)0*(\d{{1,19}})"'
-    return F.regexp_replace(body, quoted_amount, "$1$2$3")
+    quoted_amount = rf'("(?:{names})"\s*+:\s*+)"(-?)0*(\d{{1,19}})"'
+
+    def append(before: Column, piece: Column) -> Column:
+        unquoted = F.regexp_replace(piece, rf"\A{quoted_amount}", "$1$2$3")
+        is_amount = ends_inside(before, "Transaction")
+        return F.concat(before, F.when(is_amount, unquoted).otherwise(piece))
+
+    return F.aggregate(F.split(body, f"(?={quoted_amount})"), F.lit(""), append)
 
 
 def repair_bodies(messages: DataFrame) -> DataFrame:

@@ -46,12 +46,8 @@ def relay_by_event_type(
     """Forward each message, unchanged, to a queue named by its type, and total those queues."""
     work = work_folder(spark, work_dir)
     queues = QueueStore(work / "queues", virtual_host)
-
-    def forward(batch: DataFrame, batch_id: int) -> None:
-        queues.route(keyed_by_event_type(batch), F.col("routing_key"), f"relay-{batch_id}")
-
-    bodies = stream_queue(spark, data_dir, queue, virtual_host).select("body")
-    consume(bodies, forward, work / "progress", schedule)
+    messages = keyed_by_event_type(stream_queue(spark, data_dir, queue, virtual_host))
+    consume(messages, publish_to(queues, F.col("routing_key")), work / "progress", schedule)
     return (
         queues.read_all()
         .groupBy("queue")
@@ -80,7 +76,7 @@ def sample_whole_traces(
         .where(traceid.endswith("0") & is_valid_traceid(traceid))
         .select(arrival.alias("headers"), to_body(envelope()).alias("body"))
     )
-    consume(sampled, publish_to(queues, SAMPLE_QUEUE, "sampler"), work / "progress", schedule)
+    consume(sampled, publish_to(queues, SAMPLE_QUEUE), work / "progress", schedule)
     return decode(queues.read(SAMPLE_QUEUE)).select(
         *[f"record.{name}" for name in ("traceid", "id", "source", "type", "time")],
         F.timestamp_micros(F.col("headers.received_us").cast("long")).alias("received_at"),

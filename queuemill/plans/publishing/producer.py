@@ -12,7 +12,7 @@ from queuemill.operators.codec import decode
 from queuemill.sources.folders import Folder, work_folder
 from queuemill.sources.queues import DEFAULT_QUEUE, QueueStore
 from queuemill.sources.tables import read_table, stream_table
-from queuemill.streaming.handlers import held
+from queuemill.streaming.handlers import held, publish_to
 from queuemill.streaming.runner import BACKLOG, Schedule, consume
 from queuemill.streaming.state import Ledger
 
@@ -73,20 +73,18 @@ def publish_by_routing_key(
 class OutboxPublisher:
     """A handler that publishes each ``record_id`` once, whenever its repeats turn up."""
 
-    def __init__(self, folder: Folder, queues: QueueStore, queue: str, producer: str = "outbox"):
+    def __init__(self, folder: Folder, queues: QueueStore, queue: str):
         # Repeats of a record are whole copies, so they share its date.
         schema = "created_date DATE, record_id BIGINT"
         self._sent = Ledger(folder, schema, ["created_date", "record_id"])
-        self._queues = queues
-        self._queue = queue
-        self._producer = producer
+        self._publish = publish_to(queues, queue)
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         with held(records):
             dated = records.withColumn("created_date", utc_date("created_at"))
             new_ids = self._sent.admit(dated, batch_id)
             unsent = records.dropDuplicates(["record_id"]).join(new_ids, "record_id", "left_semi")
-            self._queues.publish(with_body(unsent), self._queue, f"{self._producer}-{batch_id}")
+            self._publish(with_body(unsent), batch_id)
 
 
 def stream_publish_outbox(

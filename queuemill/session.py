@@ -47,6 +47,11 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def current_stream(spark: SparkSession) -> str | None:
+    """Inside a handler, its stream's id, which lasts as long as the stream's saved progress."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

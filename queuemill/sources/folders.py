@@ -14,6 +14,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuemill.session import current_stream
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -85,6 +87,18 @@ class Folder:
             write(staged.path)
             return staged.move_to(target)
 
+    def claim_for_stream(self) -> None:
+        """Note that the calling stream writes its batches here, and refuse any other stream.
+
+        A stream without saved progress numbers its batches from 0 again. They would pass for
+        repeats of the stored ones, and be skipped without a word.
+        """
+        if stream := current_stream(self.spark):
+            owners = self / "_written_by"
+            if any(owner.name != stream for owner in owners.children()):
+                raise FileExistsError(f"{self.path} was written by a stream with other progress")
+            (owners / stream).create()
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -27,6 +27,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. The method can serve as a stream's handler as it is."""
+        if batch_id == 0:
+            self.folder.claim_for_stream()
         self.folder.write_once(f"batch_id={batch_id}", self._format.writer(rows).save)
 
     def read(self) -> DataFrame:

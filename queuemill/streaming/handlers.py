@@ -6,9 +6,10 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuemill.session import current_stream
 from queuemill.sources.folders import Folder
 from queuemill.sources.formats import one_row
 from queuemill.sources.outputs import BatchTable
@@ -55,9 +56,20 @@ def print_rows(limit: int = PREVIEW_ROWS) -> Handler:
     return lambda batch, batch_id: batch.show(limit, truncate=False)
 
 
-def publish_to(queues: QueueStore, queue: str, producer: str) -> Handler:
-    """Publish each batch of messages once. No two streams may share a ``producer`` name."""
-    return lambda batch, batch_id: queues.publish(batch, queue, f"{producer}-{batch_id}")
+def publish_to(queues: QueueStore, destination: str | Column, label: str = "") -> Handler:
+    """Publish each batch of messages once, to a named queue or by a column of routing keys.
+
+    Handlers of one stream that publish to the same queue need different labels.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_id = f"{batch_id}-{current_stream(batch.sparkSession)}-{label}"
+        if isinstance(destination, Column):
+            queues.route(batch, destination, publish_id)
+        else:
+            queues.publish(batch, destination, publish_id)
+
+    return publish
 
 
 def keep_latest_result(

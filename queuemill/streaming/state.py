@@ -67,6 +67,11 @@ class _SegmentedTable:
         live = {segment.name for segment in self._segments()}
         return [child for child in self.folder.children() if child.name not in live]
 
+    def _is_repeat(self, batch_id: int) -> bool:
+        if batch_id == 0:
+            self.folder.claim_for_stream()
+        return batch_id < self.next_batch_id()
+
     def _current(self, stored: DataFrame) -> DataFrame:
         """Reduce stored rows to the newest of each key."""
         return stored
@@ -137,7 +142,7 @@ class Ledger(_SegmentedTable):
 
         Copies collapse by partial aggregation first, so a flood of them is never shuffled.
         """
-        if batch_id >= self.next_batch_id():
+        if not self._is_repeat(batch_id):
             distinct = rows.select(*self._schema.names).distinct()
             if self._segments():
                 with held(distinct):
@@ -187,7 +192,7 @@ class KeyedTable(_SegmentedTable):
 
     def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
         """Store one row per key. Keys that are in ``replacing`` but not in ``rows`` are deleted."""
-        if batch_id < self.next_batch_id():
+        if self._is_repeat(batch_id):
             return
         changes = rows.select(*self._schema.names, F.lit(False).alias("_deleted"))
         if replacing is None or not self._segments():
@@ -207,7 +212,7 @@ class KeyedTable(_SegmentedTable):
         ``folds`` gives every other column an aggregate that can be applied to its own results,
         such as ``F.sum``, ``F.min`` or ``F.max``.
         """
-        if batch_id < self.next_batch_id():
+        if self._is_repeat(batch_id):
             return
         aggregates = [fold(name).alias(name) for name, fold in folds.items()]
         changes = rows.groupBy(*self.keys).agg(*aggregates)

@@ -130,12 +130,14 @@ def test_other_types_survive_a_message(spark):
     assert decode_records(encode(original), schema, "fail").collect() == original.collect()
 
 
-def test_repairs_keep_members_that_the_schema_lacks(spark):
-    faulty = '[{"id": "1-1\\_a\\\\_b", "extra": [1.50], "Transaction": {"BaseAmount": "-007"}}]'
-    [(repaired,)] = tuples(repair_bodies(bodies(spark, json.dumps(faulty))))
-    assert repaired == (
-        '{"id": "1-1\\\\_a\\\\_b", "extra": [1.50], "Transaction": {"BaseAmount": -7}}'
-    )
+def test_repairs_leave_members_that_the_schema_lacks_as_they_are(spark):
+    def body(escape: str, amount: str) -> str:
+        namesakes = '"BaseAmount": "1", "leg": {"Transaction": {"BaseAmount": "2"}, "odds": 1.50}'
+        transaction = f'{{"fee": {{"BaseAmount": "3"}}, "BaseAmount": {amount}}}'
+        return f'{{"id": "1-1{escape}a\\\\_b", "Transaction": {transaction}, {namesakes}}}'
+
+    faulty = json.dumps("[" + body("\\_", '"-007"') + "]")
+    assert tuples(repair_bodies(bodies(spark, faulty))) == [(body("\\\\_", "-7"),)]
 
 
 def test_flattening_reaches_any_depth_and_can_be_undone(spark):

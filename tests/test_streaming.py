@@ -24,6 +24,7 @@ from queuemill import (
     consuming,
     fan_out,
     print_rows,
+    publish_to,
 )
 from queuemill.streaming.handlers import BatchLog
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
@@ -78,6 +79,23 @@ def test_a_handlers_error_reaches_the_caller_and_its_batch_comes_again(spark, fo
     assert table.read().count() == 3
 
 
+def test_a_stream_that_lost_its_progress_skips_nothing_in_silence(spark, folder, queues):
+    queues.publish(numbered(spark, 1), "q")
+    messages = queues.stream("q").select("body")
+    forward = publish_to(queues, "next")
+    writers = [
+        BatchTable(folder / "batches", "body STRING").write,
+        KeyedTable(folder / "keyed", "body STRING", ["body"]).upsert,
+    ]
+    consume(messages, fan_out(forward, *writers), folder / "progress")
+
+    for writer in writers:
+        with pytest.raises(FileExistsError, match="other progress"):
+            consume(messages, writer, folder / "new progress")
+    consume(messages, forward, folder / "new progress")
+    assert queues.read("next").count() == 2
+
+
 def test_printing_and_counting_share_one_read(spark, folder, queues, capsys):
     queues.publish(numbered(spark, 25).selectExpr("concat(repeat('x', 300), body) AS body"), "q")
     counts = BatchCounts(folder / "counts")
