@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -50,10 +50,18 @@ def cut_batches(
     block_key = [*keys, "block"]
     entered = join_null_safe(blocks, _entries(blocks, keys, rule), block_key, "left")
     entered = entered.select(*block_key, "time", "arrival_id", "entry")
-    with_size = StructType([*entered.schema, StructField("size", IntegerType())])
-    openers = materialize(entered.groupBy(*block_key).applyInArrow(rule.opener_finder(), with_size))
-    return row_numbers(openers, keys, ["time", "arrival_id"], "batch_no").select(
-        *keys, "batch_no", F.timestamp_micros("time").alias("arrived_at"), "arrival_id", "size"
+    result = entered.selectExpr("*", "0 AS size", "0L AS number").schema.toNullable()
+    openers = materialize(entered.groupBy(*block_key).applyInArrow(rule.opener_finder(), result))
+
+    # A key's window has one row per block here.
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
+    counts = openers.groupBy(*block_key).count().withColumn("earlier", so_far - F.col("count"))
+    return join_null_safe(openers, counts, block_key).select(
+        *keys,
+        (F.col("earlier") + F.col("number")).alias("batch_no"),
+        F.timestamp_micros("time").alias("arrived_at"),
+        "arrival_id",
+        "size",
     )
 
 
@@ -85,7 +93,7 @@ class _Rule:
         return find_exits
 
     def opener_finder(self):
-        """A function from a block to its rows that open a batch, each with the batch's size."""
+        """A function from a block to its rows that open a batch, with its size and number."""
 
         def find_openers(block: pa.Table) -> pa.Table:
             block = block.sort_by([("time", "ascending"), ("arrival_id", "ascending")])
@@ -94,8 +102,11 @@ class _Rule:
             walk = [block["entry"][0].as_py() or 0]
             while walk[-1] < own_rows:
                 walk.append(successors[walk[-1]])
-            sizes = pa.array(np.diff(walk), pa.int32())
-            return block.take(np.array(walk)[:-1]).append_column("size", sizes)
+            return (
+                block.take(np.array(walk)[:-1])
+                .append_column("size", pa.array(np.diff(walk), pa.int32()))
+                .append_column("number", pa.array(np.arange(1, len(walk))))
+            )
 
         return find_openers
 

@@ -1,5 +1,11 @@
-WITH bet_steps AS MATERIALIZED (
-    SELECT row_number() OVER () AS n, * FROM {{distinct_events}} WHERE bet IS NOT NULL
+WITH bet_steps AS (SELECT * FROM {{distinct_events}} WHERE bet IS NOT NULL),
+settlements AS (
+    SELECT *
+    FROM bet_steps
+    WHERE type = 'bet.settled'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY bet, event_at ORDER BY id DESC, amount DESC NULLS LAST
+    )
 )
 SELECT
     r.bet,
@@ -10,13 +16,9 @@ SELECT
     s.event_at AS settled_at,
     s.amount AS settled_amount,
     CASE
-        WHEN s.n IS NULL THEN 'orphan'
+        WHEN s.bet IS NULL THEN 'orphan'
         WHEN s.amount = r.amount THEN 'matched'
         ELSE 'amount_differs'
     END AS status
-FROM bet_steps AS r LEFT JOIN (SELECT * FROM bet_steps WHERE type = 'bet.settled') AS s
-    ON s.bet = r.bet AND s.event_at <= r.event_at
+FROM bet_steps AS r ASOF LEFT JOIN settlements AS s ON r.bet = s.bet AND r.event_at >= s.event_at
 WHERE r.type = 'bet.reversed'
-QUALIFY row_number() OVER (
-    PARTITION BY r.n ORDER BY s.event_at DESC, s.id DESC, s.amount DESC NULLS LAST
-) = 1

@@ -12,7 +12,7 @@ that it touches or, if that column is text, only the range of its own keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,13 +44,17 @@ class _Segment(NamedTuple):
 
 
 class _SegmentedTable:
-    """The folder layout that ledgers and keyed tables share. One stream writes to each."""
+    """The folder layout that ledgers and keyed tables share.
+
+    One object at a time may write to a folder; a second writer fails. Any number may ``read``.
+    """
 
     def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str]):
         self.folder = folder
         self.keys = list(keys)
         self._schema = as_struct(schema)
         self._stored_schema = StructType([*self._schema, *_BOOKKEEPING])
+        self._live: list[_Segment] | None = None
         self._made_here: dict[_Segment, Folder] = {}
 
     def next_batch_id(self) -> int:
@@ -64,7 +68,7 @@ class _SegmentedTable:
 
     def superseded(self) -> list[Folder]:
         """Segments that were combined into larger ones, and that their owner may remove."""
-        live = {segment.name for segment in self._segments()}
+        live = {segment.name for segment in self._list_segments()}
         return [child for child in self.folder.children() if child.name not in live]
 
     def _is_repeat(self, batch_id: int) -> bool:
@@ -76,14 +80,15 @@ class _SegmentedTable:
         """Reduce stored rows to the newest of each key."""
         return stored
 
+    def _list_segments(self) -> list[_Segment]:
+        names = [child.name for child in self.folder.children()]
+        return _uncovered(_Segment(*map(int, name.split("-")[1:])) for name in names)
+
     def _segments(self, before: int | None = None) -> list[_Segment]:
-        """The segments that no wider one covers, oldest first."""
-        found = [_Segment(*map(int, child.name.split("-")[1:])) for child in self.folder.children()]
-        live: list[_Segment] = []
-        for segment in sorted(found, key=lambda s: (s.first, -s.last)):
-            if not live or segment.last > live[-1].last:
-                live.append(segment)
-        return [segment for segment in live if before is None or segment.last < before]
+        """The live segments as the writer knows them. It lists them once and then keeps track."""
+        if self._live is None:
+            self._live = self._list_segments()
+        return [segment for segment in self._live if before is None or segment.last < before]
 
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         if not segments:
@@ -110,10 +115,10 @@ class _SegmentedTable:
         self._write(stored, _Segment(batch_id, batch_id))
 
     def _write(self, stored: DataFrame, segment: _Segment) -> None:
-        in_order = stored.sortWithinPartitions(*self.keys)
-        written = self.folder.write_once(segment.name, in_order.write.parquet)
-        if written.made_here:
-            self._made_here[segment] = written
+        with self.folder.staging() as staged:
+            stored.sortWithinPartitions(*self.keys).write.parquet(staged.path)
+            self._made_here[segment] = staged.move_to(self.folder / segment.name)
+        self._live = _uncovered([*self._segments(), segment])
 
     def _combine_segments(self) -> None:
         while len(newest := self._segments()[-_FAN_IN:]) == _FAN_IN:
@@ -152,7 +157,7 @@ class Ledger(_SegmentedTable):
         return self.written_by(batch_id)
 
     def read(self) -> DataFrame:
-        return _visible(self._scan(self._segments()))
+        return _visible(self._scan(self._list_segments()))
 
     def read_near(
         self, rows: DataFrame, before: int | None = None, margin_days: int = 0
@@ -175,7 +180,7 @@ class KeyedTable(_SegmentedTable):
     """A table with one row per key, in which batches insert, update and delete rows."""
 
     def read(self) -> DataFrame:
-        segments = self._segments()
+        segments = self._list_segments()
         stored = self._scan(segments)
         return _visible(self._current(stored) if len(segments) > 1 else stored)
 
@@ -229,5 +234,14 @@ class KeyedTable(_SegmentedTable):
         return stored.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _uncovered(segments: Iterable[_Segment]) -> list[_Segment]:
+    """The segments that no wider one covers, oldest first."""
+    live: list[_Segment] = []
+    for segment in sorted(segments, key=lambda s: (s.first, -s.last)):
+        if not live or segment.last > live[-1].last:
+            live.append(segment)
+    return live
+
+
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("NOT _deleted").drop("_batch_id", "_deleted")

@@ -218,6 +218,15 @@ def test_a_keyed_table_counts_each_batch_once_through_restarts_and_combining(spa
     assert len(folder.children()) - len(table.superseded()) == 3
 
 
+def test_a_reader_follows_the_writer_and_a_second_writer_fails(spark, folder):
+    writer, other = (KeyedTable(folder, "id BIGINT", ["id"]) for _ in range(2))
+    assert other.next_batch_id() == 0
+    writer.upsert(spark.range(2), 0)
+    assert other.read().count() == 2
+    with pytest.raises(OSError, match="cannot move"):
+        other.upsert(spark.range(3), 0)
+
+
 def test_deleted_keys_stay_deleted_when_later_segments_are_combined(spark, folder):
     table = KeyedTable(folder, "id BIGINT", ["id"])
 
