@@ -4,6 +4,9 @@
 first value, reports syntax and type errors alike, and holds a mistyped member against a body
 even when a later repeat of the name replaces it. The functions here close those gaps. A good
 body still costs one parse; only those that the parser objects to get a closer look.
+
+The parser's own limits remain: a body with a number of over 1000 digits, or with over 1000 levels
+of nesting, counts as malformed.
 """
 
 from __future__ import annotations
@@ -61,7 +64,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def to_body(record: Column) -> Column:
-    """A struct as JSON on one line, with its nulls spelled out and times in microseconds."""
+    """A nested value as JSON on one line, with nulls spelled out and times in microseconds."""
     return F.to_json(record, _LOSSLESS)
 
 
@@ -164,7 +167,8 @@ def was_string(body: Column, name: str, decoded: Column) -> Column:
 
     The body is read again only where the text could also be that of some other value.
     """
-    ambiguous = decoded.rlike(r"\A(?:[-\d{\[]|true\z|false\z)")
+    # A number beyond the range of a double is decoded as "Infinity", with the quotes.
+    ambiguous = decoded.rlike(r'\A(?:[-\d{\["]|true\z|false\z)')
     return ~ambiguous | (_member_texts(_without_strings(body), [name])[name] == "")
 
 

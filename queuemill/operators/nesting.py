@@ -7,14 +7,18 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from queuemill.functions.json_text import to_body
 from queuemill.functions.names import quoted
 
 
 def flat_schema(schema: StructType, separator: str = "_") -> StructType:
     """One field per leaf, in schema order, named like ``parent_child``."""
-    fields = [StructField(separator.join(path), leaf) for path, leaf in _leaves(schema)]
+    fields = [
+        StructField(separator.join(path), StringType() if _is_collection(leaf) else leaf)
+        for path, leaf in _leaves(schema)
+    ]
     uses = Counter(field.name.lower() for field in fields)
     if clashes := [name for name, count in uses.items() if count > 1]:
         raise ValueError(f"several leaves would be named {clashes}; choose another separator")
@@ -22,10 +26,15 @@ def flat_schema(schema: StructType, separator: str = "_") -> StructType:
 
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
-    """Lift the leaves of structs of any depth to columns. A null struct gives null leaves."""
-    names = flat_schema(rows.schema, separator).names
-    sources = [".".join(map(quoted, path)) for path, _ in _leaves(rows.schema)]
-    return rows.selectExpr(*sources).toDF(*names)
+    """Lift the leaves of structs of any depth to columns. A null struct gives null leaves.
+
+    Arrays and maps have no fixed leaves, so each becomes one column of JSON text.
+    """
+    columns = []
+    for path, leaf in _leaves(rows.schema):
+        column = F.col(".".join(map(quoted, path)))
+        columns.append(to_body(column) if _is_collection(leaf) else column)
+    return rows.select(*columns).toDF(*flat_schema(rows.schema, separator).names)
 
 
 def nested_columns(schema: StructType, separator: str = "_", prefix: str = "") -> list[Column]:
@@ -35,12 +44,18 @@ def nested_columns(schema: StructType, separator: str = "_", prefix: str = "") -
         flat_name = prefix + field.name
         if isinstance(field.dataType, StructType):
             column = F.struct(*nested_columns(field.dataType, separator, flat_name + separator))
+        elif _is_collection(field.dataType):
+            column = F.from_json(quoted(flat_name), field.dataType)
         else:
             column = F.col(quoted(flat_name))
         columns.append(column.alias(field.name))
     return columns
 
 
+def _is_collection(data_type: DataType) -> bool:
+    return isinstance(data_type, ArrayType | MapType)
+
+
 def _leaves(
     schema: StructType, parents: tuple[str, ...] = ()
 ) -> Iterator[tuple[tuple[str, ...], DataType]]:

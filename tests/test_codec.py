@@ -16,6 +16,7 @@ from queuemill import ENVELOPE, decode, decode_records, encode, flatten
 from queuemill.functions.json_text import is_json, outline
 from queuemill.operators.nesting import flat_schema, nested_columns
 from queuemill.plans.decoding.repair import repair_bodies
+from queuemill.plans.publishing.forwarding import keyed_by_event_type
 from tests.support import bag, bodies, frame, physical_plan, tuples
 
 SMALL_SCHEMA = "id STRING, Transaction STRUCT<BaseAmount: INT, Date: STRING>"
@@ -130,6 +131,14 @@ def test_other_types_survive_a_message(spark):
     assert decode_records(encode(original), schema, "fail").collect() == original.collect()
 
 
+def test_only_a_string_can_be_a_routing_key(spark):
+    values = ["7", "-1.5", "1e400", "true", "{}", "[]"]
+    texts = [*values, '"Infinity"', "null"]
+    messages = [f'{{"type": {value}}}' for value in [*values, *map(json.dumps, texts)]]
+    keys = keyed_by_event_type(bodies(spark, *messages)).select("routing_key")
+    assert tuples(keys) == list(zip(["unrouted"] * len(values) + texts))
+
+
 def test_repairs_leave_members_that_the_schema_lacks_as_they_are(spark):
     def body(escape: str, amount: str) -> str:
         namesakes = '"BaseAmount": "1", "leg": {"Transaction": {"BaseAmount": "2"}, "odds": 1.50}'
@@ -141,11 +150,11 @@ def test_repairs_leave_members_that_the_schema_lacks_as_they_are(spark):
 
 
 def test_flattening_reaches_any_depth_and_can_be_undone(spark):
-    schema = "a STRUCT<`b.c`: STRUCT<d: INT>, e: STRING>, f INT"
-    nested = frame(spark, [(((1,), "x"), 2), (None, 3)], schema)
+    schema = "a STRUCT<`b.c`: STRUCT<d: INT>, e: ARRAY<STRING>>, f MAP<STRING, INT>"
+    nested = frame(spark, [(((1,), ["x", None]), {"k": 2}), (None, {})], schema)
     flat = flatten(nested)
-    assert flat.columns == ["a_b.c_d", "a_e", "f"]
-    assert tuples(flat) == [(1, "x", 2), (None, None, 3)]
+    assert flat.dtypes == [("a_b.c_d", "int"), ("a_e", "string"), ("f", "string")]
+    assert tuples(flat) == [(1, '["x",null]', '{"k":2}'), (None, None, "{}")]
     assert flat.select(nested_columns(nested.schema)).first() == nested.first()
     assert len(flat_schema(ENVELOPE)) == 14
 
