@@ -30,11 +30,14 @@ def erase_customers(table: DailyTable, customers: DataFrame) -> DataFrame:
     """
     spellings = materialize(customers.select(_folded("customerid").alias("to_erase")).distinct())
     matches = _folded("customerid") == F.col("to_erase")
+    matched_rows = F.when(F.col("to_erase").isNotNull(), F.col("count"))
     rows = table.read()
     tally = materialize(
-        rows.join(spellings, matches, "left")
+        rows.groupBy(table.day, "customerid")
+        .count()
+        .join(spellings, matches, "left")
         .groupBy(table.day)
-        .agg(F.count("to_erase").alias("erased"), F.count("*").alias("stored"))
+        .agg(total(matched_rows).alias("erased"), F.sum("count").alias("stored"))
     )
 
     # At most one row per day of the calendar.
