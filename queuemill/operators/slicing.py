@@ -51,8 +51,13 @@ class Slices:
         return search.withColumn("_slice", F.explode(F.array(passed))).drop("_place", "_passed")
 
 
-def slice_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-    """Choose slices for ``rows``: one per core, or more if that makes them too large.
+def slice_table(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows_per_slice: int = _ROWS_PER_SLICE,
+) -> Slices:
+    """Choose slices for ``rows``: one per core, or more if they would exceed ``rows_per_slice``.
 
     This counts the rows and sorts a sample of the named columns, whose size has a fixed bound.
     """
@@ -60,7 +65,7 @@ def slice_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     places = rows.select(place.alias("place"))
     size = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(cores, math.ceil(size / _ROWS_PER_SLICE)), _MAX_SLICES)
+    wanted = min(max(cores, math.ceil(size / rows_per_slice)), _MAX_SLICES)
     samples = min(wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLES, size)
     stride = max(1, math.ceil(samples / wanted))
 
