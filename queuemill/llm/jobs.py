@@ -14,6 +14,7 @@ from queuemill.llm.near_dedup import near_duplicate_groups
 from queuemill.llm.packing import pack_documents
 from queuemill.llm.pieces import PieceModel, encode_pieces
 from queuemill.llm.secret_scan import BASE_RULES, find_secrets
+from queuemill.llm.toxicity import score_toxicity, train_toxicity
 from queuemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from queuemill.sources.tables import read_table
 
@@ -45,6 +46,24 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_blocks(docs).withColumn("n_chars", n_chars)
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is among the fifth whose labels are kept back to test a classifier."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that aren't held out, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted")
+
+
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of each page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
