@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)
 
 
+def spare_name() -> str:
+    """A name for a working column that no column of a caller's table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Have a stored table of short, fixed-size rows broadcast if it has a million at most.
 

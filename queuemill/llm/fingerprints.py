@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuemill.llm.arrays import let, running, split_after
-from queuemill.llm.corpus import whole_text
+from queuemill.llm.corpus import spare_name, whole_text
 
 # One in eight hexadecimal hashes sorts below this.
 _SECTION_END = "2"
@@ -30,7 +30,7 @@ def merkle_tree(text: Column) -> Column:
         return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
     def leaf(paragraph: Column) -> Column:
-        sentences = F.array_remove(F.split(F.concat(paragraph, F.lit(" ")), "[.!?] "), "")
+        sentences = F.array_remove(F.split(paragraph, r"[.!?](?: |\z)"), "")
         return F.struct(
             digest("paragraph", paragraph).alias("hash"),
             F.length(paragraph).alias("length"),
@@ -81,17 +81,14 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     Adds ``fingerprint``, the root of the text's tree, and for a column ``v`` its own root as
     ``v_fingerprint`` and the trees' likeness as ``near_v``. Columns of these names are replaced.
     """
-    trees = [merkle_tree(whole_text(name)) for name in ("text", *versions)]
-
-    def compared(trees: Column) -> Column:
-        row = F.col("row").withField("fingerprint", trees[0]["root"])
-        for number, name in enumerate(versions, 1):
-            row = row.withField(f"{name}_fingerprint", trees[number]["root"])
-            row = row.withField(f"near_{name}", likeness(trees[0], trees[number]))
-        return row
-
-    with_trees = docs.select(F.struct("*").alias("row"), F.array(*trees).alias("trees"))
-    return with_trees.select(F.inline(F.transform(F.array("trees"), compared)))
+    trees = {name: spare_name() for name in ("text", *versions)}
+    own = F.col(trees["text"])
+    results = {"fingerprint": own["root"]}
+    for name in versions:
+        results[f"{name}_fingerprint"] = F.col(trees[name])["root"]
+        results[f"near_{name}"] = likeness(own, F.col(trees[name]))
+    grown = docs.withColumns({tree: merkle_tree(whole_text(name)) for name, tree in trees.items()})
+    return grown.withColumns(results).drop(*trees.values())
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:

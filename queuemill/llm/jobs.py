@@ -26,6 +26,22 @@ CRAWL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+# What group_exact_copies returns, as DuckDB SQL.
+EXACT_COPIES_SQL = """
+    SELECT
+        doc_id,
+        max(doc_id) OVER copies AS keep_id,
+        count(*) OVER copies AS group_size,
+        doc_id = max(doc_id) OVER copies AS kept,
+        sha256(lowered) AS text_sha256
+    FROM (
+        SELECT doc_id, translate(
+            coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS lowered
+        FROM documents
+    )
+    WINDOW copies AS (PARTITION BY lowered)"""
+
 
 def plan_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and return the place of each piece."""

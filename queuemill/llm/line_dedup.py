@@ -22,16 +22,21 @@ from pyspark.sql import functions as F
 from queuemill.llm.alignment import Alignment, patience_diff
 from queuemill.llm.arrays import let
 from queuemill.llm.batches import Step, map_batches
-from queuemill.llm.corpus import whole_text
+from queuemill.llm.corpus import spare_name, whole_text
 from queuemill.sources.folders import materialize, materialized
 
+_ALIGNMENTS = 2
+
 
 def remove_repeated_blocks(
-    docs: DataFrame, least_block_chars: int = 20, rare_holders: int = 64
+    docs: DataFrame,
+    least_block_chars: int = 20,
+    rare_holders: int = 64,
+    report: str = "removed_lines",
 ) -> DataFrame:
-    """Return ``docs`` with repeated blocks deleted from ``text``, and their ``removed_lines``.
+    """Return ``docs`` with repeated blocks deleted from ``text``, and the column ``report``.
 
-    That column lists line numbers from 0, and replaces any of its name. Other columns stay.
+    That lists the deleted lines' numbers from 0, and replaces any column of its name. Others stay.
     Lines are compared without the blanks around them. One is rare if at most ``rare_holders``
     documents have it. A block of fewer than ``least_block_chars`` characters may be common by
     chance, and stays. The first holder of a line keeps it, however often, so no content is lost;
@@ -40,9 +45,9 @@ def remove_repeated_blocks(
     Earlier means a smaller ``doc_id``, with null first and ties settled by a hash of the text.
     Repeated rows are one document and get the same result. Null and empty texts stay as they are.
     """
-    document = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document")
-    lines = F.split(whole_text(), "\n")
-    outlines = docs.select(document, F.transform(lines, _describe).alias("lines")).distinct()
+    document = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    lines = F.transform(F.split(whole_text(), "\n"), _describe)
+    outlines = docs.select(document.alias("document"), lines.alias("lines")).distinct()
     with materialized(outlines) as stored:
         aligner = partial(_aligner, least_block_chars)
         schema = f"document {stored.schema['document'].dataType.simpleString()}, lines ARRAY<INT>"
@@ -50,18 +55,18 @@ def remove_repeated_blocks(
         numbers = blocks.select("document", F.explode("lines").alias("line")).groupBy("document")
         removals = materialize(numbers.agg(F.sort_array(F.collect_set("line")).alias("removed")))
 
+    key, removed = spare_name(), spare_name()
+
     def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    shortened = F.when(F.col("removed").isNotNull(), let(F.split("row.text", "\n"), remaining))
-    row = (
-        F.col("row")
-        .withField("text", F.coalesce(shortened, "row.text"))
-        .withField("removed_lines", F.coalesce("removed", F.array()))
+    text = F.when(F.isnull(removed), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    return (
+        docs.join(removals.toDF(key, removed), document == F.col(key), "left")
+        .withColumns({"text": text, report: F.coalesce(removed, F.array())})
+        .drop(key, removed)
     )
-    rows = docs.select(F.struct("*").alias("row"), document)
-    return rows.join(removals, "document", "left").select(F.inline(F.array(row)))
 
 
 def _describe(line: Column) -> Column:
@@ -92,12 +97,19 @@ def _comparisons(outlines: DataFrame, rare_holders: int) -> DataFrame:
 
 def _aligner(least_block_chars: int) -> Step:
     def common_lines(hashes: list[int], sizes: list[int], other: list[int], is_rare: bool):
-        if is_rare:
-            pairs = patience_diff(hashes, other)
-        else:
+        if not is_rare:
             stock = set(other)
             pairs = [(at, at) for at, line in enumerate(hashes) if line in stock or not sizes[at]]
-        return _in_long_blocks(pairs, sizes, least_block_chars)
+            return _in_long_blocks(pairs, sizes, least_block_chars)
+        # An alignment can't hold blocks that changed places, so the rest is aligned once more.
+        found = set()
+        for _ in range(_ALIGNMENTS):
+            rest = [None if at in found else line for at, line in enumerate(hashes)]
+            found.update(_in_long_blocks(patience_diff(rest, other), sizes, least_block_chars))
+        # However they were shuffled, shared lines that are long enough are blocks by themselves.
+        shared = set(other)
+        long_lines = (at for at, size in enumerate(sizes) if size >= max(least_block_chars, 1))
+        return list(found.union(at for at in long_lines if hashes[at] in shared))
 
     def align(rows: pa.RecordBatch) -> dict:
         columns = [rows[name].to_pylist() for name in ("hash", "size", "other", "is_rare")]

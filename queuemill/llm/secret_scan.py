@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuemill.llm.arrays import let, running
-from queuemill.llm.corpus import broadcast_if_few, whole_text
+from queuemill.llm.corpus import broadcast_if_few, spare_name, whole_text
 from queuemill.llm.trigrams import TrigramQuery, trigram_postings, trigram_query
 from queuemill.sources.folders import materialize
 
@@ -55,18 +55,21 @@ SECRET_RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]+-----)?",
     ),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("bearer", r"\bBearer ([\w.~+/=-]{20,})", group=1),
-    SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[a-z]-[A-Za-z0-9-]{10,}"),
-    SecretRule("google", r"\bAIza[\w-]{35}"),
+    SecretRule("bearer", r"(?<!\w)Bearer ([\w.~+/=-]{20,})", group=1),
+    SecretRule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[a-z]-[A-Za-z0-9-]{10,}"),
+    SecretRule("google", r"(?<!\w)AIza[\w-]{35}"),
     SecretRule("url_password", r"://[^\s/:@]++:([^\s/@\[\]]++)(?=@)", group=1),
 )
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, postings: DataFrame | None = None
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = SECRET_RULES,
+    postings: DataFrame | None = None,
+    name: str = "secrets",
 ) -> DataFrame:
-    """Return ``docs`` with the column ``secrets``, which replaces any of that name.
+    """Return ``docs`` with their secrets in the column ``name``, which replaces any of that name.
 
     It lists each rule's leftmost matches that don't overlap one another, by ``start`` and then in
     the order of the rules (``rank``). Each has its ``kind``, and the ``secret_start`` and ``end``
@@ -75,8 +78,17 @@ def find_secrets(
     ``postings`` may be a stored index from :func:`trigram_postings`. A null or empty text has no
     secrets. Repeated rows and rows without a ``doc_id`` are scanned like any other.
     """
-    found, secrets = _scan(docs, rules, postings)
-    return found.select(F.inline(F.array(F.col("row").withField("secrets", secrets))))
+    queries = [trigram_query(rule.pattern) for rule in rules]
+    key, may_match = spare_name(), spare_name()
+    candidates = materialize(_candidates(docs, queries, postings)).toDF(key, may_match)
+    joined = docs.join(broadcast_if_few(candidates), F.col("doc_id").eqNullSafe(F.col(key)), "left")
+
+    spans = []
+    for rank, (rule, query) in enumerate(zip(rules, queries)):
+        is_candidate = F.col(may_match)[rank] if query.trigrams else F.lit(True)
+        spans.append(F.when(is_candidate, _matches(whole_text(), rule, rank)))
+    found = F.flatten(F.array_compact(F.array(*spans).cast(f"array<{_SPANS}>")))
+    return joined.withColumn(name, F.sort_array(found)).drop(key, may_match)
 
 
 def mask_secrets(
@@ -86,26 +98,10 @@ def mask_secrets(
 
     Texts without secrets, null ones too, and all other columns stay as they are.
     """
-    found, secrets = _scan(docs, rules, None)
-    masked = let(secrets, lambda secrets: _masked(F.col("text"), secrets, mask))
-    row = F.col("row").withField("text", F.coalesce(masked, "row.text"))
-    return found.select(F.inline(F.array(row)))
-
-
-def _scan(
-    docs: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | None
-) -> tuple[DataFrame, Column]:
-    """The documents as ``row`` and ``text``, and the expression that gives their secrets."""
-    queries = [trigram_query(rule.pattern) for rule in rules]
-    candidates = broadcast_if_few(materialize(_candidates(docs, queries, postings)))
-    rows = docs.select(F.struct("*").alias("row"), whole_text())
-    found = rows.join(candidates, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
-
-    spans = []
-    for rank, (rule, query) in enumerate(zip(rules, queries)):
-        may_match = F.col("may_match")[rank] if query.trigrams else F.lit(True)
-        spans.append(F.when(may_match, _matches(F.col("text"), rule, rank)))
-    return found, F.sort_array(F.flatten(F.array_compact(F.array(*spans).cast(f"array<{_SPANS}>"))))
+    secrets = spare_name()
+    masked = let(F.col(secrets), lambda spans: _masked(whole_text(), spans, mask))
+    found = find_secrets(docs, rules, name=secrets)
+    return found.withColumn("text", F.coalesce(masked, "text")).drop(secrets)
 
 
 def _candidates(
