@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemill.llm.corpus import without_documents
+from queuemill.llm.corpus import spare_name, without_documents
 from queuemill.llm.jobs import training_labels
 from queuemill.llm.line_dedup import remove_repeated_blocks
 from queuemill.llm.near_dedup import near_duplicate_groups
@@ -30,10 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks that earlier documents have, and the documents that this leaves blank."""
-    carried = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    has_text = F.col("text").rlike(r"\S") | (F.size("removed_lines") == 0)
-    kept = remove_repeated_blocks(carried).where(has_text)
-    return _recounted(kept.select(F.inline(F.array(F.col("row").withField("text", kept["text"])))))
+    removed = spare_name()
+    has_text = F.col("text").rlike(r"\S") | (F.size(removed) == 0)
+    return _recounted(remove_repeated_blocks(docs, report=removed).where(has_text).drop(removed))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
