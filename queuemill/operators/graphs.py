@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuemill.sources.folders import materialize
+from queuemill.sources.folders import materialize, materialized
 
 # Tasks get this module's code along with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,9 +32,10 @@ LOOP = "loop"
 
 # Bounds a task's memory: at Spark's default batch size, a share is two million rows at most.
 _BATCHES_PER_SHARE = 200
+_EDGES_IN_LAST_PASS = 200_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_pass: int = _EDGES_IN_LAST_PASS) -> DataFrame:
     """Label the nodes of an undirected graph whose edges are the columns ``a`` and ``b``.
 
     Returns ``node`` and ``component`` for each node with an edge to another node. Labels are
@@ -42,17 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Nodes draw lots, each merges into the node with the least lot that it can
     reach within a task, and edges inside the merged nodes vanish. The graph shrinks by a
-    constant share per pass.
+    constant share per pass, until at most ``last_pass`` edges are left for a single task to settle.
     """
-    edges = materialize(_simple(edges))
-    merges = []
-    while not merges or not edges.isEmpty():
-        merge = materialize(_choose_leaders(edges, draw=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            leaders = merge.withColumnRenamed("node", end)
-            edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_simple(edges))
+    merges = _contract(edges, last_pass)
 
     # Labels flow back from the smallest graph to the largest. A leader that is missing from the
     # next graph had no edges left: it stands for a whole component.
@@ -116,12 +110,35 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, draw: int) -> DataFrame:
+def _contract(edges: DataFrame, last_pass: int) -> list[DataFrame]:
+    """Each pass's ``node`` and ``leader``. A table of edges goes once the next one is written."""
+    merges = []
+    with ExitStack() as current:
+        for draw in itertools.count():
+            with current.pop_all():
+                edges = current.enter_context(materialized(_simple(edges)))
+            is_last = edges.count() <= last_pass
+            merges.append(materialize(_choose_leaders(edges, draw, is_last)))
+            if is_last:
+                return merges
+            for end in ("a", "b"):
+                leaders = merges[-1].withColumnRenamed("node", end)
+                edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
+
+
+def _choose_leaders(edges: DataFrame, draw: int, in_one_share: bool) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(draw), node).alias(f"lot_{node}")
 
+    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            yield from _leaders_in_share(pa.Table.from_batches(share)).to_batches()
+
     drawn = edges.select("a", "b", lot("a"), lot("b"))
-    offers = _map_shares(drawn, ["a"], _leaders_in_share, edges.toDF("node", "leader").schema)
+    result = edges.toDF("node", "leader").schema
+    if in_one_share:
+        return drawn.coalesce(1).mapInArrow(solve_all, result.toNullable())
+    offers = _map_shares(drawn, ["a"], _leaders_in_share, result)
     best = F.min(F.struct(lot("leader"), "leader"))
     return offers.groupBy("node").agg(best["leader"].alias("leader"))
 

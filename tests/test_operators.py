@@ -160,12 +160,13 @@ def small_shares(spark):
         yield spark
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(small_shares):
+@pytest.mark.parametrize(("last_pass", "least_passes"), [(0, 3), (900, 2), (2000, 1)])
+def test_components_of_a_long_path_a_star_and_a_ring(small_shares, last_pass, least_passes):
     path = random.Random(4).sample(range(1000), 1000)
     edges = [*itertools.pairwise(path), *[(1000, leaf) for leaf in range(1001, 1500)]]
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000), (3001, None)]
-    labelled = connected_components(frame(small_shares, edges, "a INT, b INT"))
-    assert labelled.agg(F.max("component.level")).first()[0] > 1
+    labelled = connected_components(frame(small_shares, edges, "a INT, b INT"), last_pass)
+    assert labelled.agg(F.max("component.level")).first()[0] + 1 >= least_passes
     groups = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     expected = [(0, 999, 1000), (1000, 1499, 500), (2000, 2002, 3)]
     assert bag(groups.drop("component")) == bag(expected)
