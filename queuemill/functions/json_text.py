@@ -5,13 +5,14 @@ first value, reports syntax and type errors alike, and holds a mistyped member a
 even when a later repeat of the name replaces it. The functions here close those gaps. A good
 body still costs one parse; only those that the parser objects to get a closer look.
 
-The parser's own limits remain: a body with a number of over 1000 digits, or with over 1000 levels
-of nesting, counts as malformed.
+One limit of the parser remains: a body with over 1000 levels of nesting counts as malformed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from queuemill.functions.binding import let
 from queuemill.functions.names import quoted
 
 # Why a body is bad, in the order in which the reasons are tried.
@@ -39,16 +41,19 @@ FAULTS = (EMPTY, MALFORMED, NOT_OBJECT, WRONG_TYPE)
 
 WHITE_SPACE = " \t\r\n"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
-_LOSSLESS = {
-    "ignoreNullFields": "false",
+# Options with which Spark's text formats write times in full, and not just to the millisecond.
+LOSSLESS_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+_LOSSLESS = {"ignoreNullFields": "false", **LOSSLESS_TIMES}
+
 # Put behind a text before it is parsed. The parser finds it only if it reads the text to its end.
-_END_MARK = "queuemill_end_of_text"
+# No sender can know it, so none can make a text seem to end early.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _REJECTED = "queuemill_rejected_text"
 
 _PLAIN = r'[^"\\\x00-\x1f]*+'
@@ -56,11 +61,12 @@ _CONTENT = rf'{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+'
 # Matches a member's name with any string value behind it, or else a string on its own. Its five
 # groups hold all of the match but the contents of the values.
 _STRINGS = rf'("{_CONTENT}"\s*+:\s*+)(?:("){_CONTENT}("))?+|("){_CONTENT}(")'
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+# The parser refuses a number of over 1000 characters. This matches the next one outside a string,
+# as its second group, with all that comes before it as the first.
+_LONG_NUMBER = (
+    rf'\G((?:"{_CONTENT}"|[^"\d-]++|[\d-][\d.eE+-]{{0,998}}+(?![\d.eE+-]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
 
 
 def to_body(record: Column) -> Column:
@@ -75,6 +81,31 @@ def parse_body(body: Column, schema: StructType) -> Column:
     take any value, as its JSON text. A value of the wrong type costs only its own field; a body
     that isn't a JSON object has a null record.
     """
+    return let(_with_odd_numbers_quoted(body, schema), lambda text: _parse(text, schema))
+
+
+def _with_odd_numbers_quoted(body: Column, schema: StructType) -> Column:
+    """Make strings of the numbers whose text the parser would lose: very long ones, and -0.
+
+    No numeric field can hold the former. The latter is quoted only where a text field takes it.
+    """
+    shortened = F.regexp_replace(body, _LONG_NUMBER, '$1"$2"')
+    text = F.when(F.octet_length(body) >= 1000, shortened).otherwise(body)
+    fields = list(_all_fields(schema))
+    others = {field.name for field in fields if not isinstance(field.dataType, StringType)}
+    names = "|".join(re.escape(field.name) for field in fields if field.name not in others)
+    signed = F.regexp_replace(text, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)-0(?=[\s,}}])', '$1"-0"')
+    return F.when(body.rlike(r"-0[\s,}]"), signed).otherwise(text)
+
+
+def _all_fields(schema: StructType) -> Iterator[StructField]:
+    for field in schema:
+        yield field
+        if isinstance(field.dataType, StructType):
+            yield from _all_fields(field.dataType)
+
+
+def _parse(body: Column, schema: StructType) -> Column:
     # Trimming, and cutting by characters, would each walk through the whole of a usual body.
     trimmed = F.when(body.endswith("}"), body).otherwise(F.rtrim(body, F.lit(WHITE_SPACE)))
     unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")

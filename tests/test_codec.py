@@ -164,3 +164,22 @@ def test_flattening_refuses_names_that_would_clash(spark):
     with pytest.raises(ValueError, match="a_b"):
         flatten(rows)
     assert flatten(rows, separator="__").columns == ["a__b", "A_b"]
+
+
+def test_guessed_end_marks_and_odd_numbers(spark):
+    # Made up for the test: bodies that try the parser's limits.
+    digits = "7" * 1001
+    cases = {
+        '{"id":"a","queuemill_end_of_text":true} junk}': (None, None, "malformed"),
+        f'{{"id":"a","unknown":[-1.5,{digits},0.{digits}]}}': ("a", None, None),
+        f'{{"subject":"\\"{digits},","id":-{digits} }}': (f"-{digits}", None, None),
+        f'{{"id":"a","Transaction":{{"BaseAmount":{digits}}}}}': ("a", None, "wrong_type"),
+        f'{{"id":"a","unknown":0{digits}}}': (None, None, "malformed"),
+        f"{{{digits}:1}}": (None, None, "malformed"),
+        digits: (None, None, "not_object"),
+        '{"id":-0,"Transaction":{"BaseAmount":-0}}': ("-0", 0, None),
+        '{"id":",\\"id\\":-0,"}': (',"id":-0,', None, None),
+    }
+    decoded = decode(bodies(spark, *cases))
+    found = tuples(decoded.select("body", "record.id", "record.Transaction.BaseAmount", "fault"))
+    assert {row[0]: row[1:] for row in found} == cases
