@@ -27,11 +27,14 @@ SEGMENTS = 4
 Point = list[float]
 
 _MORNING_HOUR = 6
-_MAX_STEPS = 100
 # The centres are final once a step moves no more than this share of the customers.
 _SETTLED_SHARE = 0.005
 
 
+class UnsettledSegments(RuntimeError):
+    """The centres were still moving when the steps ran out."""
+
+
 def betting_habits(events: DataFrame) -> DataFrame:
     """Each customer's number of bets, mean stake and share of bets that arrived by night."""
     stake = F.col("Transaction.BaseAmount")
@@ -48,8 +51,11 @@ def betting_habits(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(habits: DataFrame, folder: Folder) -> Row:
-    """Store and return a model of one row: ``means``, ``scales`` and the segments' ``centres``."""
+def fit_segments(habits: DataFrame, folder: Folder, max_steps: int = 1000) -> Row:
+    """Store and return a model of one row: ``means``, ``scales`` and the segments' ``centres``.
+
+    Nothing is stored if the centres have not settled after ``max_steps``.
+    """
     spread = [F.when(F.min(x) < F.max(x), 1 / F.stddev_pop(x)).otherwise(0.0) for x in _features()]
     scaling = habits.agg(
         F.count("*").alias("customers"),
@@ -64,7 +70,7 @@ def fit_segments(habits: DataFrame, folder: Folder) -> Row:
     model = one_row(habits.sparkSession).select(
         F.lit(scaling.means).alias("means"),
         F.lit(scaling.scales).alias("scales"),
-        F.lit(_lloyd(points)).cast("array<array<double>>").alias("centres"),
+        F.lit(_lloyd(points, max_steps)).cast("array<array<double>>").alias("centres"),
     )
     return store(model, folder).first()
 
@@ -108,7 +114,7 @@ def _nearest(centres: list[Point]) -> Column:
     return F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
 
 
-def _lloyd(points: DataFrame) -> list[Point]:
+def _lloyd(points: DataFrame, max_steps: int) -> list[Point]:
     """Move the centres to the means of their customers until hardly anyone changes segment.
 
     Each step is one aggregation, which hands back one row per segment.
@@ -116,7 +122,7 @@ def _lloyd(points: DataFrame) -> list[Point]:
     mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(_features()))])
     before, segment = F.lit(-1), F.col("start")
     centres: list[Point] = []
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         assigned = points.select("point", before.alias("before"), segment.alias("segment"))
         groups = sorted(
             assigned.groupBy("segment")
@@ -131,10 +137,10 @@ def _lloyd(points: DataFrame) -> list[Point]:
         means = [group.centre for group in groups]
         refilled = _refill(points, means)
         if moved <= _SETTLED_SHARE * customers and len(refilled) == len(means):
-            break
+            return centres
         centres = refilled
         before, segment = segment, _nearest(centres)["segment"]
-    return centres
+    raise UnsettledSegments(f"customers still change segments after {max_steps} steps")
 
 
 def _refill(points: DataFrame, centres: list[Point]) -> list[Point]:

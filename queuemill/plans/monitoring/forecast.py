@@ -14,7 +14,6 @@ from queuemill.sources.tables import QUEUE_KEY, read_table
 
 HOURS_PER_WEEK = 168
 
-_WEEKS_OF_HISTORY = 8
 # An hour is a burst or a stop if it is further than this from its slot's median: a share of the
 # median for real swings in demand, and standard deviations for the noise of counting.
 _USUAL_SWING = 0.25
@@ -26,8 +25,8 @@ _PROFILE_WEIGHT = 20
 def weekly_slots(messages: DataFrame, start: datetime.datetime) -> DataFrame:
     """A row for each queue with history and each hour of the week from ``start``, its ``slot``.
 
-    ``history`` has the slot's counts in the weeks before, latest first, since the queue's first
-    week. ``actual`` is its count in the week itself.
+    ``history`` has the slot's counts in the week before and, latest first, in all earlier ones in
+    which the queue had traffic. ``actual`` is its count in the week itself.
     """
     hour = period_number("delivered_at", HOUR) - period_number(F.lit(start), HOUR)
     hours = materialize(
@@ -38,14 +37,14 @@ def weekly_slots(messages: DataFrame, start: datetime.datetime) -> DataFrame:
         ).count()
     )
     counts = (
-        hours.where(F.col("weeks_ago").between(0, _WEEKS_OF_HISTORY))
+        hours.where(F.col("weeks_ago") >= 0)
         .groupBy(*QUEUE_KEY, "slot")
         .agg(F.map_from_entries(F.collect_list(F.struct("weeks_ago", "count"))).alias("counts"))
     )
     slots = (
         hours.where(F.col("weeks_ago") > 0)
         .groupBy(*QUEUE_KEY)
-        .agg(F.least(F.max("weeks_ago"), F.lit(_WEEKS_OF_HISTORY)).alias("weeks"))
+        .agg(F.array_union(F.collect_set("weeks_ago"), F.lit([1])).alias("weeks"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOURS_PER_WEEK - 1))))
     )
 
@@ -56,7 +55,7 @@ def weekly_slots(messages: DataFrame, start: datetime.datetime) -> DataFrame:
         *QUEUE_KEY,
         "slot",
         count(F.lit(0)).alias("actual"),
-        F.transform(F.sequence(F.lit(1), "weeks"), count).alias("history"),
+        F.transform(F.sort_array("weeks"), count).alias("history"),
     )
 
 

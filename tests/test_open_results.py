@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuemill.plans.betting.reversal_risk import predict_reversals, settled_bets
+from queuemill.plans.catalog import expected_sql
 from queuemill.plans.consuming.console import consume_print_count
 from queuemill.plans.consuming.drills import recover_failed_batch
 from queuemill.plans.consuming.limits import (
@@ -25,7 +26,13 @@ from queuemill.plans.customers.activity import (
     approx_heavy_customers,
     heavy_customers,
 )
-from queuemill.plans.customers.segments import fit_segments, segment_customers, with_segment
+from queuemill.plans.customers.segments import (
+    UnsettledSegments,
+    fit_segments,
+    segment_customers,
+    with_segment,
+)
+from queuemill.plans.decoding.bodies import decode_messages
 from queuemill.plans.events import HISTORY_END
 from queuemill.plans.monitoring.delays import approx_wait_quantiles
 from queuemill.plans.monitoring.forecast import forecast_queue_traffic, weekly_slots, with_forecast
@@ -104,6 +111,8 @@ def test_the_batch_log_counts_the_backlog_down(rows, data_dirs, data):
 def test_only_the_failed_batch_is_handled_twice(rows, data_dirs, data):
     assert bag(row[:1] for row in rows) == bag(row[:1] for row in main_queue(data_dirs[data]))
     assert all(row.attempt == (2 if row.batch_id == 0 else 1) for row in rows)
+    decoded = f"SELECT delivery_id, id, type FROM ({expected_sql(decode_messages)})"
+    assert bag(row[:3] for row in rows) <= bag(query(data_dirs[data], decoded)[1])
 
 
 @all_sizes
@@ -252,6 +261,9 @@ def test_all_segments_are_used_when_most_customers_are_alike(spark, folder):
     schema = "customerid STRING, bets BIGINT, mean_stake DOUBLE, night_share DOUBLE"
     habits = frame(spark, rows, schema)
     check_segments(with_segment(habits, fit_segments(habits, folder)).toPandas())
+    with pytest.raises(UnsettledSegments):
+        fit_segments(habits, folder / "hasty", max_steps=1)
+    assert not (folder / "hasty").exists()
 
 
 @any_tables
@@ -295,6 +307,18 @@ def test_a_burst_in_history_is_not_forecast_again(spark, odd_history):
     assert all(8 < row.forecast < 11 for row in with_forecast(slots).collect())
 
 
+def test_history_of_any_age_shapes_the_forecast(spark):
+    def forecast(*weeks_and_hours: tuple[int, int]) -> dict:
+        times = [HISTORY_END + dt.timedelta(weeks=-w, hours=h) for w, h in weeks_and_hours]
+        schema = "virtual_host STRING, queue STRING, delivered_at TIMESTAMP_LTZ"
+        messages = frame(spark, [("/", "q", time) for time in times], schema)
+        slots = with_forecast(weekly_slots(messages, HISTORY_END))
+        return dict(tuples(slots.where("forecast > 0").select("slot", "forecast")))
+
+    assert forecast((1, 5)) == pytest.approx({5: 1})
+    assert forecast((1, 5), (10, 6)) == pytest.approx({5: 0.5, 6: 0.5})
+
+
 def test_the_forecast_does_not_look_ahead(spark, data_dirs):
     messages = read_table(spark, data_dirs["odd"], "queue_messages")
     history = messages.where(F.col("delivered_at") < HISTORY_END)
