@@ -22,8 +22,16 @@ from queuemill.sources.folders import Folder
 from queuemill.sources.formats import CSV, as_struct
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST, QueueStore
-from queuemill.streaming.capped import BatchCap, CappedConsumer
-from queuemill.streaming.handlers import PREVIEW_ROWS, BatchLog, fan_out, mapped, print_rows
+from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES, CappedConsumer, removing_consumer
+from queuemill.streaming.handlers import (
+    PREVIEW_ROWS,
+    Arrivals,
+    BatchCounts,
+    BatchLog,
+    fan_out,
+    mapped,
+    print_rows,
+)
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
 from queuemill.streaming.runner import Schedule
 
@@ -62,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--on-error", choices=["keep", "drop", "fail"], default="keep")
     consume.add_argument("--time-limit", help="milliseconds for which a batch collects messages")
     consume.add_argument("--max-messages", help="most messages in one slice of a batch")
+    consume.add_argument("--slices-per-batch", help="most slices in a batch")
+    consume.add_argument("--batch-messages", help="most messages in a batch; 1000 with --remove")
+    consume.add_argument("--remove", action="store_true", help="take what is done off the queue")
     consume.add_argument("--until-idle", action="store_true", help="end when the queue is drained")
     consume.set_defaults(command=_consume)
 
@@ -96,19 +107,29 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 
 def _consume(arguments: argparse.Namespace) -> None:
+    if arguments.remove and arguments.batch_messages is None:
+        arguments.batch_messages = str(DEFAULT_MAX_MESSAGES)
     options = ConsumerOptions.parse(vars(arguments))
     spark = _session(arguments)
     work, schema = Folder(spark, arguments.work), as_struct(arguments.schema or ENVELOPE)
-    queues = QueueStore(Folder(spark, arguments.queues), options.virtual_host)
-    consumer = CappedConsumer(queues.stream(options.queue), work, BatchCap(options.max_messages))
+    try:
+        CSV.check(flat_schema(schema))
+    except ValueError as error:
+        raise InvalidOptions(str(error)) from error
 
     csv = BatchTable(work / "csv", flat_schema(schema), CSV)
-    outputs = fan_out(print_rows(), mapped(flatten, csv.write))
-    handler = mapped(
+    outputs = mapped(
         lambda batch: decode_records(batch, schema, arguments.on_error),
-        BatchLog(work / "log", outputs, consumer.arrived),
+        fan_out(print_rows(), mapped(flatten, csv.write)),
     )
-    consumer.run(handler, Schedule(options.time_limit_ms, arguments.until_idle))
+    queues = QueueStore(Folder(spark, arguments.queues), options.virtual_host)
+    if arguments.remove:
+        consumer = removing_consumer(queues, options.queue, work, options.cap)
+        handler = fan_out(outputs, BatchCounts(work / "counts"))
+    else:
+        consumer = CappedConsumer(queues.stream(options.queue), work, options.cap)
+        handler = BatchLog(work / "log", outputs, Arrivals(lambda: queues.read(options.queue)))
+    consumer.run(handler, Schedule(options.time_limit_ms, drains=arguments.until_idle))
 
 
 def _run(arguments: argparse.Namespace) -> None:

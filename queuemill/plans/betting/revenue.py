@@ -155,10 +155,11 @@ def queue_to_daily_revenue(
     schedule: Schedule = BACKLOG,
     queue: str = DEFAULT_QUEUE,
     virtual_host: str = DEFAULT_VIRTUAL_HOST,
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Decode, validate and deduplicate a queue, and keep daily revenue per product up to date."""
     work = work_folder(spark, work_dir)
     revenue = DailyRevenue(work)
-    messages = stream_queue(spark, data_dir, queue, virtual_host).select("delivery_id", "body")
-    consume(messages, revenue, work / "progress", schedule)
+    messages = stream_queue(spark, data_dir, queue, virtual_host, queues_dir)
+    consume(messages.select("delivery_id", "body"), revenue, work / "progress", schedule)
     return revenue.read()

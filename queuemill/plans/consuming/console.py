@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuemill.functions.totals import total
 from queuemill.operators.codec import decode, decode_records
 from queuemill.operators.ranking import top_rows
-from queuemill.sources.folders import work_folder
+from queuemill.sources.folders import Folder, work_folder
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST
 from queuemill.sources.tables import QUEUE_KEY, read_table, stream_queue
 from queuemill.streaming.handlers import PREVIEW_ROWS, BatchCounts, fan_out, print_rows
@@ -17,6 +17,13 @@ from queuemill.streaming.runner import Schedule, consume
 _EVERY_SECOND_UNTIL_IDLE = Schedule(time_limit_ms=1000, until_idle=True)
 
 
+def print_and_count(messages: DataFrame, work: Folder, schedule: Schedule) -> DataFrame:
+    """Print the first envelopes of each batch, and return how many ``messages`` each had."""
+    counts = BatchCounts(work / "counts")
+    consume(decode_records(messages), fan_out(print_rows(), counts), work / "progress", schedule)
+    return counts.read()
+
+
 def consume_print_count(
     spark: SparkSession,
     data_dir: str,
@@ -24,15 +31,12 @@ def consume_print_count(
     schedule: Schedule = _EVERY_SECOND_UNTIL_IDLE,
     queue: str = DEFAULT_QUEUE,
     virtual_host: str = DEFAULT_VIRTUAL_HOST,
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Stream a queue's envelopes, print the top of each batch, count it, and sum up the run."""
-    work = work_folder(spark, work_dir)
-    counts = BatchCounts(work / "counts")
-    envelopes = decode_records(stream_queue(spark, data_dir, queue, virtual_host))
-    consume(envelopes, fan_out(print_rows(), counts), work / "progress", schedule)
-
+    messages = stream_queue(spark, data_dir, queue, virtual_host, queues_dir)
     size = F.col("messages")
-    return counts.read().agg(
+    return print_and_count(messages, work_folder(spark, work_dir), schedule).agg(
         F.lit(queue).alias("queue"),
         total(size).alias("messages"),
         F.count_if(size > 0).alias("batches"),

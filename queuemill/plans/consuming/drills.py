@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuemill.operators.codec import decode
+from queuemill.plans.events import RESTART_AT
 from queuemill.sources.folders import scratch_folder
 from queuemill.sources.formats import PARQUET
 from queuemill.sources.outputs import BatchTable
@@ -17,8 +18,6 @@ from queuemill.sources.tables import on_queue, read_table, stream_queue
 from queuemill.streaming.handlers import fan_out
 from queuemill.streaming.runner import consume, save_stream
 
-_STOPPED_AT = datetime.datetime(2025, 3, 17, tzinfo=datetime.UTC)
-
 
 class RehearsedFailure(RuntimeError):
     """The error that the failure drill raises on purpose."""
@@ -29,7 +28,7 @@ def resume_after_stop(
     data_dir: str,
     queue: str = DEFAULT_QUEUE,
     virtual_host: str = DEFAULT_VIRTUAL_HOST,
-    stopped_at: datetime.datetime = _STOPPED_AT,
+    stopped_at: datetime.datetime = RESTART_AT,
 ) -> DataFrame:
     """Rehearse restarts: three runs share one progress folder, and each message is stored once.
 
@@ -39,19 +38,16 @@ def resume_after_stop(
     """
     work = scratch_folder(spark)
     queues = QueueStore(work / "queues", virtual_host)
-    recorded = on_queue(read_table(spark, data_dir, "queue_messages"), queue, virtual_host)
-    messages = recorded.withColumn("headers", F.create_map(F.lit("delivery_id"), "delivery_id"))
-    envelopes = decode(queues.stream(queue)).selectExpr(
-        "CAST(headers.delivery_id AS BIGINT) AS delivery_id", "record.*"
-    )
+    messages = on_queue(read_table(spark, data_dir, "queue_messages"), queue, virtual_host)
+    envelopes = decode(queues.stream(queue)).select("delivery_id", "record.*")
 
     def run_consumer(run_no: int) -> DataFrame:
         stamped = envelopes.withColumn("run_no", F.lit(run_no))
         return save_stream(stamped, PARQUET, work / "envelopes", work / "progress")
 
-    queues.publish(messages.where(F.col("delivered_at") < stopped_at), queue)
+    queues.publish(messages.where(F.col("delivered_at") < stopped_at), queue, keep_ids=True)
     run_consumer(1)
-    queues.publish(messages.where(F.col("delivered_at") >= stopped_at), queue)
+    queues.publish(messages.where(F.col("delivered_at") >= stopped_at), queue, keep_ids=True)
     run_consumer(2)
     return run_consumer(3).select("delivery_id", "run_no", "id", "type")
 

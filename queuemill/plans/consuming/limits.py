@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST
 from queuemill.sources.tables import on_queue, read_table, stream_queue, stream_table
 from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES, BatchCap, CappedConsumer
-from queuemill.streaming.handlers import BatchLog, mapped
+from queuemill.streaming.handlers import Arrivals, BatchLog, mapped
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
 from queuemill.streaming.runner import BACKLOG, DEFAULT_TIME_LIMIT_MS, Schedule, consume
 
@@ -108,7 +109,11 @@ def log_batch_counts(
         cores = spark.sparkContext.defaultParallelism
         envelopes.write(decode_records(batch).coalesce(cores), batch_id)
 
-    log = BatchLog(work / "log", save, consumer.arrived)
+    arrivals = Arrivals(
+        partial(read_table, spark, data_dir, "queue_messages"),
+        partial(on_queue, queue=queue, virtual_host=virtual_host),
+    )
+    log = BatchLog(work / "log", save, arrivals)
     consumer.run(log, schedule)
     return log.read().select("batch_id", "messages", "duration_ms", "consumed", "backlog")
 
@@ -121,11 +126,8 @@ def drain_consumer(deliveries: DataFrame, options: ConsumerOptions, folder: Fold
         return batch.agg(F.count("*").alias("messages"), total_bytes("body").alias("body_bytes"))
 
     bodies = on_queue(deliveries, options.queue, options.virtual_host).select("body")
-    # A batch may close before its limit. Draining must not sit out a long one just to learn
-    # that nothing more has come.
-    schedule = Schedule(min(options.time_limit_ms, DEFAULT_TIME_LIMIT_MS), until_idle=True)
-    consumer = CappedConsumer(bodies, folder, BatchCap(options.max_messages))
-    consumer.run(mapped(tally, tallies.write), schedule)
+    schedule = Schedule(options.time_limit_ms, drains=True)
+    CappedConsumer(bodies, folder, options.cap).run(mapped(tally, tallies.write), schedule)
     return tallies.read().agg(
         F.lit(options.time_limit_ms).alias("time_limit_ms"),
         F.lit(options.max_messages).alias("max_messages"),

@@ -17,6 +17,7 @@ from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST, QueueStore
 from queuemill.sources.tables import stream_queue, stream_table
 from queuemill.streaming.handlers import fan_out, mapped, publish_to
+from queuemill.streaming.pruning import bucket_of
 from queuemill.streaming.runner import BACKLOG, Schedule, consume, save_stream
 from queuemill.streaming.state import KeyedTable
 
@@ -36,9 +37,10 @@ def consume_to_csv(
     schedule: Schedule = BACKLOG,
     queue: str = DEFAULT_QUEUE,
     virtual_host: str = DEFAULT_VIRTUAL_HOST,
+    queues_dir: str | None = None,
 ) -> DataFrame:
     """Save a queue's envelopes as CSV files, one row per message, and read the files back."""
-    messages = stream_queue(spark, data_dir, queue, virtual_host)
+    messages = stream_queue(spark, data_dir, queue, virtual_host, queues_dir)
     return save_as_csv(messages, work_folder(spark, work_dir), schedule)
 
 
@@ -61,10 +63,11 @@ def fan_out_batches(
     envelopes = stream_table(spark, data_dir, "bet_events").drop("received_at")
     consume(envelopes, handler, work / "progress", schedule)
 
+    summed_up = "id STRING, subject STRING, Transaction STRUCT<BaseAmount: INT>"
     contents = {
         "table": flatten(table.read()),
         "csv": csv.read(),
-        "queue": flatten(decode_records(queues.read(FOLLOW_UP_QUEUE))),
+        "queue": flatten(decode_records(queues.read(FOLLOW_UP_QUEUE), summed_up)),
     }
     figures = [
         F.count("*").alias("messages"),
@@ -77,13 +80,16 @@ def fan_out_batches(
 
 
 class RunningTotals:
-    """A handler that adds each batch to a table of totals per customer and event type."""
+    """A handler that adds each batch to a table of totals per customer and event type.
+
+    The table is sorted by a hash bucket of the customer, and a batch reads only its own buckets.
+    """
 
     def __init__(self, folder: Folder):
         schema = """
-            customerid STRING, type STRING, messages BIGINT, base_total BIGINT,
+            bucket SMALLINT, customerid STRING, type STRING, messages BIGINT, base_total BIGINT,
             customer_total BIGINT, last_received_at TIMESTAMP_LTZ"""
-        self._totals = KeyedTable(folder, schema, ["customerid", "type"])
+        self.table = KeyedTable(folder, schema, ["bucket", "customerid", "type"])
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         contributions = events.selectExpr(
@@ -93,12 +99,12 @@ class RunningTotals:
             "Transaction.BaseAmount AS base_total",
             "Transaction.CustomerAmount AS customer_total",
             "received_at AS last_received_at",
-        )
+        ).withColumn("bucket", bucket_of("customerid"))
         sums = dict.fromkeys(["messages", "base_total", "customer_total"], total)
-        self._totals.merge(contributions, batch_id, {**sums, "last_received_at": F.max})
+        self.table.merge(contributions, batch_id, {**sums, "last_received_at": F.max})
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self.table.read().drop("bucket")
 
 
 def merge_running_totals(

@@ -14,7 +14,7 @@ from queuemill.sources.outputs import BatchTable, store
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST
 from queuemill.sources.tables import QUEUE_KEY, read_table, stream_queue
 from queuemill.streaming.handlers import fan_out, mapped
-from queuemill.streaming.runner import BACKLOG, Schedule, consume
+from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume
 
 
 def with_delivery_id(schema: StructType) -> StructType:
@@ -47,16 +47,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(decoded.selectExpr("delivery_id", "record.*", "fault IS NOT NULL AS corrupt"))
 
 
-def consume_with_quarantine(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    schedule: Schedule = BACKLOG,
-    queue: str = DEFAULT_QUEUE,
-    virtual_host: str = DEFAULT_VIRTUAL_HOST,
-) -> DataFrame:
-    """Store a queue's good envelopes, quarantine the rest, and return each message's outcome."""
-    work = work_folder(spark, work_dir)
+def store_or_quarantine(
+    messages: DataFrame, work: Folder, schedule: Schedule = BACKLOG, *also: Handler
+) -> tuple[DataFrame, DataFrame]:
+    """Sort a stream into a table of good envelopes and a quarantine, and return what both hold."""
     accepted = BatchTable(work / "envelopes", with_delivery_id(ENVELOPE))
     quarantine = Quarantine(work / "quarantine")
 
@@ -64,19 +58,33 @@ def consume_with_quarantine(
         return decoded.where(F.col("fault").isNull()).select("delivery_id", "record.*")
 
     # Only a bad body is needed again, so the cached batch holds each message in one form.
-    decoded = decode(stream_queue(spark, data_dir, queue, virtual_host)).selectExpr(
+    decoded = decode(messages).selectExpr(
         "delivery_id", "record", "fault", "IF(fault IS NULL, NULL, body) AS body"
     )
-    handler = fan_out(mapped(good_envelopes, accepted.write), quarantine)
+    handler = fan_out(mapped(good_envelopes, accepted.write), quarantine, *also)
     consume(decoded, handler, work / "progress", schedule)
+    return accepted.read(), quarantine.read()
 
-    good = accepted.read().selectExpr(
+
+def consume_with_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    schedule: Schedule = BACKLOG,
+    queue: str = DEFAULT_QUEUE,
+    virtual_host: str = DEFAULT_VIRTUAL_HOST,
+    queues_dir: str | None = None,
+) -> DataFrame:
+    """Store a queue's good envelopes, quarantine the rest, and return each message's outcome."""
+    messages = stream_queue(spark, data_dir, queue, virtual_host, queues_dir)
+    accepted, quarantined = store_or_quarantine(messages, work_folder(spark, work_dir), schedule)
+    good = accepted.selectExpr(
         "delivery_id",
         "'accepted' AS outcome",
         "id",
         "Transaction.BaseAmount AS Transaction_BaseAmount",
     )
-    bad = quarantine.read().selectExpr("delivery_id", "reason AS outcome", "body")
+    bad = quarantined.selectExpr("delivery_id", "reason AS outcome", "body")
     return good.unionByName(bad, allowMissingColumns=True)
 
 

@@ -15,6 +15,14 @@ from queuemill.streaming.state import Ledger
 
 # Where history ends, by default, for the jobs that learn from it.
 HISTORY_END = datetime.datetime(2025, 3, 24, tzinfo=datetime.UTC)
+# Where recorded traffic is cut in two, by default, for the jobs that stop and come back.
+RESTART_AT = datetime.datetime(2025, 3, 17, tzinfo=datetime.UTC)
+
+
+def in_round(round_no: int, time: str, restart_at: datetime.datetime) -> Column:
+    """Round 1 has the rows from before ``restart_at``, and round 2 all others, nulls included."""
+    is_early = F.col(time) < restart_at
+    return is_early if round_no == 1 else F.isnull(time) | ~is_early
 
 
 def described(events: DataFrame) -> DataFrame:

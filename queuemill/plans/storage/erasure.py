@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from queuemill.sources.folders import materialize, work_folder
 from queuemill.sources.outputs import DailyTable
 from queuemill.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 
 def closed_customers(versions: DataFrame) -> DataFrame:
     """The ``customerid`` of each account whose latest version says that it is closed."""
@@ -26,8 +29,10 @@ def erase_customers(table: DailyTable, customers: DataFrame) -> DataFrame:
 
     A scan of one column finds the days with a match, and only those are rewritten. Returns the
     number of rows ``erased`` from each day. Days from an earlier run end up in
-    ``table.set_aside()``, and the erasure is complete once their owner has removed them.
+    ``table.set_aside()``, and the erasure is complete once their owner has removed them. Until
+    then, every run warns of them.
     """
+    table.recover()
     spellings = materialize(customers.select(_folded("customerid").alias("to_erase")).distinct())
     matches = _folded("customerid") == F.col("to_erase")
     matched_rows = F.when(F.col("to_erase").isNotNull(), F.col("count"))
@@ -48,6 +53,8 @@ def erase_customers(table: DailyTable, customers: DataFrame) -> DataFrame:
             rows.where(in_affected_day).join(spellings, matches, "left_anti"),
             emptied=[day for day, erased, stored in affected if erased == stored],
         )
+    if left := [folder.path for folder in table.set_aside()]:
+        _LOG.warning("the erasure is not complete until these are removed: %s", ", ".join(left))
     return tally.drop("stored")
 
 
@@ -61,8 +68,7 @@ def erase_closed_accounts(
     events = read_table(spark, data_dir, "bet_events")
     dated = events.withColumn("received_date", utc_date("received_at"))
     table = DailyTable(work_folder(spark, work_dir) / "events", dated.schema, "received_date")
-    if not table.folder.children():
-        table.replace_days(dated)
+    table.create(dated)
 
     closed = closed_customers(read_table(spark, data_dir, "account_versions"))
     erased = erase_customers(table, closed)

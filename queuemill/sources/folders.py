@@ -35,6 +35,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        above, slash, _ = self.path.rstrip("/").rpartition("/")
+        return Folder(self.spark, above or slash or ".")
+
     def exists(self) -> bool:
         file_system, path = self._locate()
         return file_system.exists(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from queuemill.functions.json_text import LOSSLESS_TIMES
 from queuemill.sources.folders import Folder
 
 Schema = StructType | str
@@ -43,10 +44,18 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter | DataStreamWriter:
+    def writer(
+        self, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrameWriter | DataStreamWriter:
         """The batch or stream writer for ``rows``, whichever they need."""
+        self.check(rows.drop(*partition_by).schema)
         writer = rows.writeStream if rows.isStreaming else rows.write
-        return writer.format(self.name).options(**self.write_options)
+        return writer.format(self.name).options(**self.write_options).partitionBy(*partition_by)
+
+    def check(self, schema: StructType) -> None:
+        """Refuse a schema some of whose rows would not come back."""
+        if self.name == "csv" and len(schema) == 1 and schema[0].nullable:
+            raise ValueError("CSV needs a second column: a lone null would be a blank line")
 
     def read(self, folder: Folder, schema: Schema) -> DataFrame:
         """Read a folder under a declared schema. One that was never written is empty."""
@@ -65,11 +74,13 @@ CSV = FileFormat(
     "csv",
     write_options={
         **_CSV_DIALECT,
+        **LOSSLESS_TIMES,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
     read_options={
         **_CSV_DIALECT,
+        **LOSSLESS_TIMES,
         "multiLine": "true",
         "mode": "FAILFAST",
         # The reader turns unquoted empty fields into null, and also any text that equals its

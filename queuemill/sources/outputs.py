@@ -6,7 +6,7 @@ import datetime
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from queuemill.sources.folders import Folder
@@ -36,6 +36,10 @@ class BatchTable:
         schema = StructType([*self._schema, StructField("batch_id", LongType())])
         return self._format.read(self.folder, schema)
 
+    def next_batch_id(self) -> int:
+        """The id that follows the newest stored batch."""
+        return max(_numbers(self.folder), default=-1) + 1
+
     def has_batch(self, batch_id: int) -> bool:
         return (self.folder / f"batch_id={batch_id}").exists()
 
@@ -54,9 +58,10 @@ class BatchTable:
 class DailyTable:
     """A table with one ``<day column>=<date>`` folder per day, replaced a day at a time.
 
-    A day that this object wrote is deleted when it is replaced. Files from an earlier run are
-    never deleted: they leave the table for its hidden ``_replaced`` folder, where readers don't
-    see them and their owner can dispose of them.
+    An old day is moved aside, the new one moved in, and only then is the old one disposed of, so
+    a failure at any step loses nothing. A day that this object wrote is deleted. Files from an
+    earlier run are never deleted: they leave the table for its hidden ``_replaced`` folder, where
+    readers don't see them and their owner can dispose of them.
     """
 
     def __init__(self, folder: Folder, schema: Schema, day: str, file_format: FileFormat = PARQUET):
@@ -64,33 +69,62 @@ class DailyTable:
         self.day = day
         self._schema = as_struct(schema)
         self._format = file_format
+        self._swapping = folder / "_swapping"
         self._written: dict[str, Folder] = {}
 
     def read(self) -> DataFrame:
         """All rows. A filter on the day column prunes the other days' folders."""
         return self._format.read(self.folder, self._schema).to(self._schema)
 
+    def create(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the table, all days at once, unless the table exists."""
+        table = self.folder.parent.write_once(self.folder.name, self._writer(rows).save)
+        self._written.update({day.name: day for day in table.children() if day.made_here})
+
     def replace_days(self, rows: DataFrame, emptied: Iterable[datetime.date] = ()) -> None:
         """Replace the days that occur in ``rows``, and drop the days in ``emptied``."""
+        self.recover()
         with self.folder.staging() as staged:
-            # Rebalancing gathers a small day into one file and splits a large one over tasks.
-            writer = self._format.writer(rows.hint("rebalance", self.day))
-            writer.partitionBy(self.day).save(staged.path)
+            self._writer(rows).save(staged.path)
             for new_day in staged.children():
-                self._retire(new_day.name)
-                self._written[new_day.name] = new_day.move_to(self.folder / new_day.name)
+                self._swap(new_day.name, new_day)
         for day in emptied:
-            self._retire(f"{self.day}={day.isoformat()}")
+            self._swap(f"{self.day}={day.isoformat()}", None)
+
+    def recover(self) -> None:
+        """Finish or undo a swap that a failure cut short. A writer does so before it reads."""
+        for old_day in self._swapping.children():
+            if (self.folder / old_day.name).exists():
+                self._dispose_of(old_day)
+            else:
+                old_day.move_to(self.folder / old_day.name)
 
     def set_aside(self) -> list[Folder]:
         """The replaced folders of earlier runs that still take up space."""
         return (self.folder / "_replaced").children()
 
-    def _retire(self, name: str) -> None:
-        if name in self._written:
-            self._written.pop(name).remove()
-        elif (self.folder / name).exists():
-            (self.folder / name).move_to(self.folder / "_replaced" / f"{name}-{uuid.uuid4().hex}")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gathers a small day into one file and splits a large one over tasks.
+        return self._format.writer(rows.hint("rebalance", self.day), [self.day])
+
+    def _swap(self, name: str, new_day: Folder | None) -> None:
+        place = self.folder / name
+        old_day = self._written.pop(name, place)
+        aside = old_day.move_to(self._swapping / name) if old_day.exists() else None
+        try:
+            if new_day:
+                self._written[name] = new_day.move_to(place)
+        except OSError:
+            self.recover()
+            raise
+        if aside:
+            self._dispose_of(aside)
+
+    def _dispose_of(self, old_day: Folder) -> None:
+        if old_day.made_here:
+            old_day.remove()
+        else:
+            old_day.move_to(self.folder / "_replaced" / f"{old_day.name}-{uuid.uuid4().hex}")
 
 
 def write_version(folder: Folder, write: Callable[[str], None]) -> Folder:

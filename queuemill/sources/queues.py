@@ -1,14 +1,19 @@
-"""Named queues, kept as append-only folders of Parquet files.
+"""Named queues, kept as folders of Parquet files.
 
-    <root>/host-<virtual host>/queue-<queue>/<publish id>/part-*.parquet
+    <root>/host-<virtual host>/queue-<queue>/<publish id>/<id offset>/part-*.parquet
 
 Bodies are stored as they are, so null, empty and multi-line ones survive. Reading destroys
 nothing: a consumer's checkpoint says what it has had, and consumers don't affect each other.
+
+A publication numbers its own messages, and then reserves as wide a range of the host's delivery
+ids. The start of that range names the folder that holds its files, and readers add it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +21,19 @@ from pyspark.sql import functions as F
 from queuemill.functions.names import folder_name, folder_name_column
 from queuemill.sources.folders import Folder
 from queuemill.sources.formats import file_stream, no_rows
+from queuemill.sources.markers import Marker
 
 DEFAULT_VIRTUAL_HOST = "/"
 DEFAULT_QUEUE = "message_queue"
 MAX_QUEUE_NAME_BYTES = 255
 
-MESSAGE_SCHEMA = "queue STRING, headers MAP<STRING, STRING>, body STRING"
+MESSAGE_SCHEMA = "delivery_id BIGINT, queue STRING, headers MAP<STRING, STRING>, body STRING"
 
 _QUEUE_PREFIX = "queue-"
 _UNROUTABLE = "unroutable"
+# The range in which monotonically_increasing_id numbers the rows of one task.
+_IDS_PER_TASK = 2**33
+_FILE_SYSTEM_THREADS = 16
 
 
 def is_routable(routing_key: Column) -> Column:
@@ -35,51 +44,83 @@ def is_routable(routing_key: Column) -> Column:
 class QueueStore:
     """The queues of one virtual host.
 
-    Messages are rows with a ``body`` and, optionally, a map of ``headers``. Publishing again
+    Messages are rows with a ``body`` and, optionally, a map of ``headers``. Each gets a
+    ``delivery_id`` that is unique on the host and the same for every reader. Publishing again
     under a ``publish_id`` that was used before adds nothing, which makes retries safe. Each
     producer must therefore use ids of its own, such as its name followed by the batch id.
     """
 
     def __init__(self, root: Folder, virtual_host: str = DEFAULT_VIRTUAL_HOST):
         self._host = root / f"host-{folder_name(virtual_host)}"
+        self._numbered_tasks = Marker(self._host / "_numbered_tasks", 1)
+        self._published_here: dict[Folder, Folder] = {}
 
     def declare(self, queue: str) -> Folder:
         """Create a queue unless it exists, and return its folder."""
         return self._folder(queue).create()
 
-    def publish(self, messages: DataFrame, queue: str, publish_id: str | None = None) -> None:
-        """Append messages to one queue. They become visible together."""
-        rows = _stored_form(messages, F.lit(queue))
-        self.declare(queue).write_once(_publication(publish_id), rows.write.parquet)
+    def publish(
+        self, messages: DataFrame, queue: str, publish_id: str | None = None, keep_ids: bool = False
+    ) -> None:
+        """Append messages to one queue, without a shuffle. They become visible together.
+
+        With ``keep_ids`` they bring their own ``delivery_id``, which the caller keeps unique.
+        """
+        publication = self.declare(queue) / _publication(publish_id)
+        if publication.children():
+            return
+        number = F.col("delivery_id") if keep_ids else F.monotonically_increasing_id()
+        rows = messages.select(number.alias("delivery_id"), *_content(messages, F.lit(queue)))
+        with self._host.staging() as staged:
+            rows.write.parquet(staged.path)
+            self._reveal(staged, publication, 0 if keep_ids else self._reserve_ids([staged]))
 
     def route(
         self, messages: DataFrame, routing_key: Column, publish_id: str | None = None
     ) -> None:
-        """Append each message to the queue that its key names, in one pass and without a shuffle.
+        """Append each message to the queue that its key names.
 
-        Missing queues are created. Messages whose key can't name a queue are stored apart.
+        Missing queues are created. Messages whose key can't name a queue are stored apart. A
+        rebalancing gathers a small queue's messages into one file and splits a large one's.
         """
         queue = F.col("queue")
         target = F.when(
             is_routable(queue), F.concat(F.lit(_QUEUE_PREFIX), folder_name_column(queue))
         ).otherwise(_UNROUTABLE)
-        rows = _stored_form(messages, routing_key).withColumn("target", target)
-        publication = _publication(publish_id)
+        rows = (
+            messages.select(*_content(messages, routing_key))
+            .withColumn("target", target)
+            .hint("rebalance", "target")
+            .withColumn("delivery_id", F.monotonically_increasing_id())
+        )
+        name = _publication(publish_id)
         with self._host.staging() as staged:
             rows.write.partitionBy("target").parquet(staged.path)
-            for part in staged.children():
-                destination = self._host / part.name.removeprefix("target=") / publication
-                if not destination.exists():
-                    part.move_to(destination)
+            parts = staged.children()
+            offset = self._reserve_ids(parts)
+
+            def deliver(part: Folder) -> None:
+                publication = self._host / part.name.removeprefix("target=") / name
+                if not publication.children():
+                    self._reveal(part, publication, offset)
 
-    def stream(self, queue: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read one queue as a stream. A consumer may start before the first publish."""
+            _side_by_side(deliver, parts)
+
+    def stream(
+        self, queue: str, files_per_batch: int | None = None, with_file: bool = False
+    ) -> DataFrame:
+        """Read one queue as a stream. A consumer may start before the first publish.
+
+        ``with_file`` adds the ``file`` that holds each message, as :meth:`remove` takes it.
+        """
         reader = file_stream(self._host.spark, MESSAGE_SCHEMA, files_per_batch)
-        return reader.option("recursiveFileLookup", True).parquet(self.declare(queue).path)
+        stored = reader.option("recursiveFileLookup", True).parquet(self.declare(queue).path)
+        return _with_offset(stored.withColumn("file", _path_tail(3)) if with_file else stored)
 
-    def read(self, queue: str) -> DataFrame:
-        """Everything that was published to one queue. No other queue's files are listed."""
-        return self._read([self._folder(queue)])
+    def read(self, queue: str, publish_id: str | None = None) -> DataFrame:
+        """What a queue holds, or one publication of it. No other queue's files are listed."""
+        folder = self._folder(queue)
+        return self._read([folder / _publication(publish_id) if publish_id else folder])
 
     def read_all(self) -> DataFrame:
         """The messages of every queue."""
@@ -90,27 +131,75 @@ class QueueStore:
         """The messages that reached no queue, with the offending key as their ``queue``."""
         return self._read([self._host / _UNROUTABLE])
 
+    def remove(self, queue: str, files: Iterable[str]) -> None:
+        """Take consumed files out of a queue for good. Any that are gone already are passed over.
+
+        Those that this object published are deleted. Other runs' files are never deleted: they
+        go to the folder :meth:`consumed`, which no reader sees and which their owner may empty.
+        """
+        folder = self._folder(queue)
+        named = [folder / name for name in files]
+        own_folders = filter(None, map(self._published_here.get, {file.parent for file in named}))
+        own = {file: file for published in own_folders for file in published.children()}
+
+        def take_out(file: Folder) -> None:
+            if file in own:
+                own[file].remove()
+            elif file.exists():
+                file.move_to(self.consumed() / folder.name / file.name)
+
+        _side_by_side(take_out, named)
+
+    def consumed(self) -> Folder:
+        """Where :meth:`remove` leaves the files that it may not delete."""
+        return self._host / "_consumed"
+
     def _folder(self, queue: str) -> Folder:
         if not 1 <= len(queue.encode()) <= MAX_QUEUE_NAME_BYTES:
             raise ValueError(f"a queue name has 1 to {MAX_QUEUE_NAME_BYTES} bytes: {queue!r}")
         return self._host / f"{_QUEUE_PREFIX}{folder_name(queue)}"
 
+    def _reserve_ids(self, written: list[Folder]) -> int:
+        """Reserve the ids of the tasks that wrote these folders. A file is named after its task."""
+        listings = _side_by_side(Folder.children, written)
+        tasks = [int(file.name.split("-")[1]) for files in listings for file in files]
+        return self._numbered_tasks.reserve(max(tasks, default=0) + 1) * _IDS_PER_TASK
+
+    def _reveal(self, files: Folder, publication: Folder, offset: int) -> None:
+        moved = files.move_to(publication / str(offset))
+        self._published_here[moved] = moved
+
     def _read(self, folders: list[Folder]) -> DataFrame:
         spark = self._host.spark
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return no_rows(spark, MESSAGE_SCHEMA)
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        reader = spark.read.schema(MESSAGE_SCHEMA)
+        return _with_offset(reader.parquet(*paths, recursiveFileLookup=True))
 
 
 def _publication(publish_id: str | None) -> str:
     return folder_name(publish_id) if publish_id else uuid.uuid4().hex
 
 
-def _stored_form(messages: DataFrame, queue: Column) -> DataFrame:
+def _content(messages: DataFrame, queue: Column) -> list[Column]:
     headers = F.col("headers") if "headers" in messages.columns else F.lit(None)
-    return messages.select(
+    return [
         queue.cast("string").alias("queue"),
         headers.cast("map<string, string>").alias("headers"),
         F.col("body").cast("string"),
-    )
+    ]
+
+
+def _path_tail(names: int) -> Column:
+    return F.substring_index("_metadata.file_path", "/", -names)
+
+
+def _with_offset(stored: DataFrame) -> DataFrame:
+    offset = F.substring_index(_path_tail(2), "/", 1).try_cast("long")
+    return stored.withColumn("delivery_id", F.col("delivery_id") + offset)
+
+
+def _side_by_side(call: Callable, items: Iterable) -> list:
+    with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
+        return list(pool.map(call, items))

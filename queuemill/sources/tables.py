@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from queuemill.functions.envelope import ENVELOPE
 from queuemill.sources.folders import Folder
 from queuemill.sources.formats import Schema, file_stream
-from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST
+from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST, QueueStore
 
 # The columns that name a queue in the table of deliveries.
 QUEUE_KEY = ("virtual_host", "queue")
@@ -25,8 +25,10 @@ SCHEMAS: dict[str, Schema] = {
         created_at TIMESTAMP_LTZ, booked_at TIMESTAMP_LTZ, base_amount BIGINT,
         customer_amount BIGINT""",
     "publish_log": "send_id BIGINT, sent_at TIMESTAMP_LTZ, source STRING, id STRING",
-    "csv_records": """
-        file_name STRING, record_no BIGINT, batch_id BIGINT, attempt INT, record_text STRING""",
+    **dict.fromkeys(
+        ["csv_records", "csv_retry_records"],
+        "file_name STRING, record_no BIGINT, batch_id BIGINT, attempt INT, record_text STRING",
+    ),
     "trace_spans": """
         traceid STRING, spanid STRING, parent_spanid STRING, service STRING,
         started_at TIMESTAMP_LTZ""",
@@ -66,6 +68,9 @@ def stream_queue(
     data_dir: str,
     queue: str = DEFAULT_QUEUE,
     virtual_host: str = DEFAULT_VIRTUAL_HOST,
+    queues_dir: str | None = None,
 ) -> DataFrame:
-    """Stream one queue out of the table in which the broker's deliveries land."""
+    """Stream one queue: a stored one in ``queues_dir``, or else the broker's landed deliveries."""
+    if queues_dir:
+        return QueueStore(Folder(spark, queues_dir), virtual_host).stream(queue)
     return on_queue(stream_table(spark, data_dir, "queue_messages"), queue, virtual_host)

@@ -1,69 +1,86 @@
 """Consuming in batches of a bounded number of messages.
 
-Spark's file source can limit the files of a batch but not its rows. Arriving messages are
-therefore first copied into a spool of files that each hold a known number of slices at most. A
-second stream takes a fixed number of those files per batch, and cuts each into its slices by
-the rows' positions in the file. No step sorts or numbers the stream as a whole.
+Spark's file source can limit the bytes that it takes in at a time, but not the rows. Each intake
+is therefore spooled into files of one slice each, handed over a few files at a time, and dropped
+again before the next one. Each file is read as a partition, so no message is shuffled or sorted.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from queuemill.session import overriding
 from queuemill.sources.folders import Folder
-from queuemill.sources.formats import FileFormat, file_stream, no_rows
-from queuemill.sources.outputs import BatchTable
-from queuemill.streaming.handlers import mapped
-from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume, consuming
+from queuemill.sources.markers import Marker
+from queuemill.sources.queues import QueueStore
+from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume
 
 DEFAULT_MAX_MESSAGES = 1000
 
 _SLICES_PER_CORE = 16
-_MAX_SLICES_PER_FILE = 16
-_SPOOL_POLL_MS = 200
+# No file is this large, so none is split, and opening one fills a partition, so none is shared.
+_ONE_FILE_PER_PARTITION = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
 
 
 @dataclass(frozen=True)
 class BatchCap:
     """How many messages make a slice, and how many slices a batch (by default 16 per core).
 
-    Every slice is a task, so raise ``max_messages`` along with the traffic.
+    ``batch_messages`` bounds a whole batch, however many slices it has. Every slice is a task, so
+    raise ``max_messages`` along with the traffic.
     """
 
     max_messages: int = DEFAULT_MAX_MESSAGES
     slices_per_batch: int | None = None
+    batch_messages: int | None = None
 
     def __post_init__(self):
-        limits = self.max_messages, self.slices_per_batch
+        limits = self.max_messages, self.slices_per_batch, self.batch_messages
         if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError(f"limits must be positive: {self}")
 
+    def shape(self, cores: int) -> tuple[int, int]:
+        """The messages per slice and the slices per batch that keep within all limits."""
+        size, slices = self.max_messages, self.slices_per_batch or _SLICES_PER_CORE * cores
+        if self.batch_messages is None:
+            return size, slices
+        size = min(size, self.batch_messages)
+        return size, min(slices, self.batch_messages // size)
+
 
 DEFAULT_CAP = BatchCap()
 
 
 class CappedConsumer:
-    """Hands over a stream in batches whose partitions are slices within the cap."""
+    """Hands over a stream in batches whose partitions are slices within the cap.
+
+    ``acknowledge`` gets each intake once all of its batches are recorded as done, and may get it
+    again after a failure. An intake that a failure interrupts keeps its batches, even if the cap
+    is changed, and its spool is left for the folder's owner to remove.
+    """
 
-    def __init__(self, messages: DataFrame, folder: Folder, cap: BatchCap = DEFAULT_CAP):
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: Folder,
+        cap: BatchCap = DEFAULT_CAP,
+        acknowledge: Callable[[DataFrame], None] = lambda intake: None,
+    ):
         self._messages = messages
         self._folder = folder
-        self._max_messages = cap.max_messages
-        cores = folder.spark.sparkContext.defaultParallelism
-        slices_per_batch = cap.slices_per_batch or _SLICES_PER_CORE * cores
-        self._files_per_batch = math.ceil(slices_per_batch / _MAX_SLICES_PER_FILE)
-        rows_per_file = slices_per_batch // self._files_per_batch * cap.max_messages
-        spool_files = FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)})
-        self._spool = BatchTable((folder / "spool").create(), messages.schema, spool_files)
-        self._intakes_counted = 0
-        self._arrived = 0
+        self._acknowledge = acknowledge
+        self._slice_size, self._slices = cap.shape(folder.spark.sparkContext.defaultParallelism)
+        # The intake at hand, how many of its batches are done, and the id of the next one.
+        self._position = Marker(folder / "position", 0, 0, 0)
 
     def run(self, handler: Handler, schedule: Schedule = BACKLOG) -> None:
         """Consume until the schedule ends.
@@ -71,54 +88,46 @@ class CappedConsumer:
         The time limit decides how long messages are collected. Those that exceed the cap wait
         for a later batch, which starts as soon as the one before it is done.
         """
-        intake = self._messages, self._spool.write, self._folder / "intake_progress", schedule
-        sliced_handler = mapped(self._in_slices, handler)
-        delivery = self._spooled_files(), sliced_handler, self._folder / "progress"
-        if schedule.time_limit_ms is None:
-            consume(*intake)
-            consume(*delivery, BACKLOG)
-            return
-        eager = replace(schedule, time_limit_ms=min(schedule.time_limit_ms, _SPOOL_POLL_MS))
-        with consuming(*intake) as filling, consuming(*delivery, eager) as emptying:
-            if schedule.until_idle:
-                filling.processAllAvailable()
-                emptying.processAllAvailable()
-            else:
-                while not (filling.awaitTermination(1) or emptying.awaitTermination(1)):
-                    pass
-
-    def arrived(self) -> int:
-        """How many messages have been taken in so far. Each intake is counted only once."""
-        while self._spool.has_batch(self._intakes_counted):
-            self._arrived += self._spool.read_batch(self._intakes_counted).count()
-            self._intakes_counted += 1
-        return self._arrived
-
-    def _spooled_files(self) -> DataFrame:
-        """A stream with just the file of each spooled message, which Parquet's footers give."""
-        reader = file_stream(self._folder.spark, self._messages.schema, self._files_per_batch)
-        spooled = reader.option("recursiveFileLookup", True).parquet(self._spool.folder.path)
-        return spooled.select("_metadata.file_path", "_metadata.file_name")
-
-    def _in_slices(self, batch: DataFrame) -> DataFrame:
-        """Read a batch's files into one partition per slice."""
-        spark, schema = self._folder.spark, self._messages.schema
-        # One row per file of the batch. The cap bounds their number, here and in the broadcast.
-        files = sorted(batch.groupBy("file_path", "file_name").count().collect())
-        if not files:
-            return no_rows(spark, schema)
-        paths, names, sizes = zip(*files, strict=True)
-        slices = [math.ceil(size / self._max_messages) for size in sizes]
-        *firsts, slice_count = itertools.accumulate(slices, initial=0)
-        first_slices = spark.createDataFrame(pa.table({"_file": names, "_first": firsts}))
-
-        rows = spark.read.schema(schema).parquet(*map(unquote, paths))
-        number = F.col("_first") + F.floor(F.col("_row") / self._max_messages)
-        return (
-            rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
-            .join(F.broadcast(first_slices), "_file")
-            .withColumn("_slice", number.cast("int"))
-            .drop("_file", "_row", "_first")
-            .repartitionById(slice_count, "_slice")
-            .drop("_slice")
+
+        def take_in(intake: DataFrame, intake_id: int) -> None:
+            if intake_id == 0:
+                (self._folder / "spool").claim_for_stream()
+            if self._position.read()[0] == intake_id:
+                self._deliver(intake, handler)
+            self._acknowledge(intake)
+
+        consume(self._messages, take_in, self._folder / "progress", schedule)
+
+    def _deliver(self, intake: DataFrame, handler: Handler) -> None:
+        intake_id, done, batch_id = position = self._position.read()
+        writer = intake.write.option("maxRecordsPerFile", self._slice_size)
+        spool = (self._folder / "spool").write_once(
+            f"intake-{intake_id}", lambda path: writer.parquet(f"{path}/{self._slices}")
         )
+        [slices] = spool.children()
+        reader = intake.sparkSession.read.schema(intake.schema)
+        files = [file.path for file in slices.children()]
+        # Only the first task writes a file when it has no rows.
+        if files and reader.parquet(files[0]).isEmpty():
+            del files[0]
+
+        with overriding(intake.sparkSession, _ONE_FILE_PER_PARTITION):
+            for batch in list(itertools.batched(files, int(slices.name)))[done:]:
+                handler(reader.parquet(*batch), batch_id)
+                done, batch_id = done + 1, batch_id + 1
+                position = self._position.change(position, (intake_id, done, batch_id))
+        self._position.change(position, (intake_id + 1, 0, batch_id))
+        if spool.made_here:
+            spool.remove()
+
+
+def removing_consumer(
+    queues: QueueStore, queue: str, folder: Folder, cap: BatchCap = DEFAULT_CAP
+) -> CappedConsumer:
+    """A queue's only consumer, which takes messages out of it once their batches are done."""
+
+    def remove(intake: DataFrame) -> None:
+        # One row per file of the intake.
+        queues.remove(queue, [row.file for row in intake.select("file").distinct().collect()])
+
+    return CappedConsumer(queues.stream(queue, with_file=True), folder, cap, remove)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +57,13 @@ def print_rows(limit: int = PREVIEW_ROWS) -> Handler:
     return lambda batch, batch_id: batch.show(limit, truncate=False)
 
 
-def publish_to(queues: QueueStore, destination: str | Column, label: str = "") -> Handler:
+def publish_to(
+    queues: QueueStore, destination: str | Column, label: str = "", keep_ids: bool = False
+) -> Handler:
     """Publish each batch of messages once, to a named queue or by a column of routing keys.
 
-    Handlers of one stream that publish to the same queue need different labels.
+    Handlers of one stream that publish to the same queue need different labels. ``keep_ids``
+    applies to a named queue, as in :meth:`QueueStore.publish`.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +71,7 @@ def publish_to(queues: QueueStore, destination: str | Column, label: str = "") -
         if isinstance(destination, Column):
             queues.route(batch, destination, publish_id)
         else:
-            queues.publish(batch, destination, publish_id)
+            queues.publish(batch, destination, publish_id, keep_ids)
 
     return publish
 
@@ -101,6 +105,31 @@ class BatchCounts:
         return self._table.read()
 
 
+class Arrivals:
+    """Tells how many messages have reached a growing Parquet table. It counts each file once.
+
+    ``table`` reads the table as it is now, and ``messages`` picks the rows that count.
+    """
+
+    def __init__(
+        self,
+        table: Callable[[], DataFrame],
+        messages: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._table = table
+        self._messages = messages
+        self._files: set[str] = set()
+        self._count = 0
+
+    def __call__(self) -> int:
+        table = self._table()
+        if new := set(table.inputFiles()) - self._files:
+            rows = table.sparkSession.read.schema(table.schema).parquet(*map(unquote, new))
+            self._count += self._messages(rows).count()
+            self._files |= new
+        return self._count
+
+
 class BatchLog:
     """Wraps a handler and stores one line for each batch that it finishes, even after retries.
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from queuemill.sources.queues import DEFAULT_VIRTUAL_HOST
-from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES
+from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES, BatchCap
 from queuemill.streaming.runner import DEFAULT_TIME_LIMIT_MS
 
 
@@ -23,13 +23,20 @@ class ConsumerOptions:
     virtual_host: str = DEFAULT_VIRTUAL_HOST
     time_limit_ms: int = DEFAULT_TIME_LIMIT_MS
     max_messages: int = DEFAULT_MAX_MESSAGES
+    slices_per_batch: int | None = None
+    batch_messages: int | None = None
+
+    @property
+    def cap(self) -> BatchCap:
+        return BatchCap(self.max_messages, self.slices_per_batch, self.batch_messages)
 
     @classmethod
     def parse(cls, settings: Mapping[str, str | None]) -> ConsumerOptions:
         """Validate text settings. Missing and null ones take their defaults.
 
         The names are ``queue``, ``virtual_host``, ``exchange_name``, ``time_limit`` (in
-        milliseconds) and ``max_messages`` (per slice of a batch).
+        milliseconds), ``max_messages`` (per slice of a batch), ``slices_per_batch`` and
+        ``batch_messages`` (per whole batch).
         """
         given = {name: value for name, value in settings.items() if value is not None}
         if not given.get("queue"):
@@ -41,11 +48,15 @@ class ConsumerOptions:
             virtual_host=given.get("virtual_host", DEFAULT_VIRTUAL_HOST),
             time_limit_ms=_limit(given, "time_limit", DEFAULT_TIME_LIMIT_MS),
             max_messages=_limit(given, "max_messages", DEFAULT_MAX_MESSAGES),
+            slices_per_batch=_limit(given, "slices_per_batch"),
+            batch_messages=_limit(given, "batch_messages"),
         )
 
 
-def _limit(settings: Mapping[str, str], name: str, default: int) -> int:
-    text = settings.get(name, str(default))
+def _limit(settings: Mapping[str, str], name: str, default: int | None = None) -> int | None:
+    text = settings.get(name)
+    if text is None:
+        return default
     if not re.fullmatch("[0-9]{1,9}", text) or int(text) == 0:
         raise InvalidOptions(f"{name} must be a positive number of up to nine digits: {text!r}")
     return int(text)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 _MAX_LISTED_DATES = 50_000
 _MAX_SPANS = 16
+_PREFIX_LENGTHS = (0, 1, 2, 3, 4, 5, 6, 8, 10, 12, 16)
+_BUCKETS = 2**15
+_MAX_BUCKET_SPANS = 64
 
 
 def near_dates(
@@ -34,18 +37,38 @@ def near_dates(
 
 
 def within_range(rows: DataFrame, key: str) -> Column:
-    """Keep the stored rows whose text ``key`` lies within the extremes of that of ``rows``."""
+    """Keep the stored rows whose text ``key`` lies in one of a few ranges that cover ``rows``.
+
+    Keys share a range if they share the longest prefix that leaves few enough, so a stray key
+    gets a range of its own and doesn't widen that of the others.
+    """
     text = F.col(key)
-    least, greatest, any_null = rows.agg(
-        F.min(text).cast("binary"), F.max(text).cast("binary"), F.bool_or(text.isNull())
-    ).first()
-    keep = text.between(F.lit(least).cast("string"), F.lit(greatest).cast("string"))
-    return keep | text.isNull() if any_null else keep
-
-
-def _spans(days: list[int]) -> list[tuple[int, int]]:
-    """Cover ascending days with a few spans, by leaving out only the widest gaps."""
-    gaps = [(before, after) for before, after in itertools.pairwise(days) if after - before > 1]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
-    edges = [*days[:1], *itertools.chain(*sorted(widest)), *days[-1:]]
+    prefixes = [F.substring(text, 1, length) for length in _PREFIX_LENGTHS]
+    counts = rows.agg(*[F.approx_count_distinct(prefix, 0.2) for prefix in prefixes]).first()
+    few_enough = [prefix for prefix, count in zip(prefixes, counts) if count <= _MAX_SPANS]
+    extremes = F.min(text).cast("binary"), F.max(text).cast("binary")
+    keep = F.lit(False)
+    for _, *ends in rows.groupBy(few_enough[-1].cast("binary")).agg(*extremes).collect():
+        least, greatest = (F.lit(end).cast("string") for end in ends)
+        keep |= text.isNull() if ends[0] is None else text.between(least, greatest)
+    return keep
+
+
+def bucket_of(key: Column | str) -> Column:
+    """A hash bucket, to lead a key whose own order says nothing of which rows change together."""
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("short")
+
+
+def in_buckets(rows: DataFrame, bucket: str) -> Column:
+    """Keep the stored rows whose ``bucket``, from :func:`bucket_of`, is that of one of ``rows``."""
+    buckets = sorted(number for (number,) in rows.select(bucket).distinct().collect())
+    spans = [f"{bucket} BETWEEN {a}S AND {b}S" for a, b in _spans(buckets, _MAX_BUCKET_SPANS)]
+    return F.expr(" OR ".join(spans) or "false")
+
+
+def _spans(numbers: list[int], most: int = _MAX_SPANS) -> list[tuple[int, int]]:
+    """Cover ascending numbers with a few spans, by leaving out only the widest gaps."""
+    gaps = [(before, after) for before, after in itertools.pairwise(numbers) if after - before > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1]
+    edges = [*numbers[:1], *itertools.chain(*sorted(widest)), *numbers[-1:]]
     return list(itertools.batched(edges, 2))

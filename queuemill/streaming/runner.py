@@ -5,8 +5,9 @@ from __future__ import annotations
 import itertools
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
+_POLL_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,14 @@ class Schedule:
     With a ``time_limit_ms``, a batch is whatever has arrived each time the limit passes, and the
     stream runs until it is stopped or, with ``until_idle``, until nothing has arrived. Without
     one, it works off what is waiting in back-to-back batches and ends.
+
+    A stream that ``drains`` starts under its time limit too, but never sits one out. Messages
+    that its first batch leaves waiting follow back to back, and then it ends.
     """
 
     time_limit_ms: int | None = DEFAULT_TIME_LIMIT_MS
     until_idle: bool = False
+    drains: bool = False
 
     def __post_init__(self):
         if self.time_limit_ms is not None and self.time_limit_ms < 1:
@@ -55,11 +61,18 @@ class Schedule:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.time_limit_ms} milliseconds").start()
 
-    def wait_for(self, query: StreamingQuery) -> None:
-        if self.time_limit_ms is not None and self.until_idle:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination()
+    def run(self, running: Callable[[Schedule], AbstractContextManager[StreamingQuery]]) -> None:
+        """Wait for the stream that ``running`` keeps up under a schedule, until this one ends."""
+        with running(self) as query:
+            if self.time_limit_ms is None or not (self.drains or self.until_idle):
+                query.awaitTermination()
+                return
+            if not self.drains:
+                query.processAllAvailable()
+                return
+            while not (query.awaitTermination(_POLL_SECONDS) or query.lastProgress):
+                pass
+        BACKLOG.run(running)
 
 
 BACKLOG = Schedule(time_limit_ms=None)
@@ -125,9 +138,8 @@ def consume(
             raise _EnoughBatches(f"stopping before batch {batch_id}, as asked")
         handler(batch, batch_id)
 
-    running = consuming(stream, handle, progress, schedule, output_mode)
-    with suppress(_EnoughBatches), running as query:
-        schedule.wait_for(query)
+    with suppress(_EnoughBatches):
+        schedule.run(partial(consuming, stream, handle, progress, output_mode=output_mode))
 
 
 def save_stream(
@@ -143,10 +155,15 @@ def save_stream(
     Spark's file sink logs the files of each finished batch and Spark's readers go by that log,
     so a repeated batch or task adds no row twice.
     """
-    writer = file_format.writer(stream).partitionBy(*partition_by).option("path", target.path)
-    query = schedule.start(writer, progress)
-    try:
-        schedule.wait_for(query)
-    finally:
-        query.stop()
+    writer = file_format.writer(stream, partition_by).option("path", target.path)
+
+    @contextmanager
+    def saving(schedule: Schedule) -> Iterator[StreamingQuery]:
+        query = schedule.start(writer, progress)
+        try:
+            yield query
+        finally:
+            query.stop()
+
+    schedule.run(saving)
     return file_format.read(target, stream.schema)

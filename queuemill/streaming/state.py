@@ -7,7 +7,7 @@ finds its segment and writes nothing. Every eight segments of similar span are c
 so their number grows with the logarithm of the number of batches.
 
 Files are sorted by key, so Parquet can skip by the first key column: a batch reads only the dates
-that it touches or, if that column is text, only the range of its own keys.
+or hash buckets that it touches or, if that column is text, only the ranges of its own keys.
 """
 
 from __future__ import annotations
@@ -17,13 +17,21 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from queuemill.operators.joins import join_null_safe
 from queuemill.sources.folders import Folder
 from queuemill.sources.formats import Schema, as_struct, no_rows
 from queuemill.streaming.handlers import held
-from queuemill.streaming.pruning import near_dates, within_range
+from queuemill.streaming.pruning import in_buckets, near_dates, within_range
 
 _FAN_IN_BITS = 3
 _FAN_IN = 2**_FAN_IN_BITS
@@ -104,6 +112,8 @@ class _SegmentedTable:
             return stored
         if self._schema[key].dataType == DateType():
             return stored.where(near_dates(rows, key, key, margin_days=margin_days))
+        if key == "bucket" and self._schema[key].dataType == ShortType():
+            return stored.where(in_buckets(rows, key))
         if self._schema[key].dataType == StringType():
             return stored.where(within_range(rows, key))
         return stored

@@ -2,11 +2,11 @@ from __future__ import annotations
 
 import pytest
 
-from queuemill import CSV, ENVELOPE, BatchTable
+from queuemill import CSV, ENVELOPE, BatchTable, QueueStore
 from queuemill.cli import main
 from queuemill.operators.nesting import flat_schema
 from queuemill.plans.catalog import expected_sql, jobs
-from tests.support import bag, query
+from tests.support import bag, bodies, query
 
 
 def test_published_records_are_printed_counted_and_saved(spark, data_dirs, folder, capsys):
@@ -21,6 +21,28 @@ def test_published_records_are_printed_counted_and_saved(spark, data_dirs, folde
     assert "application/json" in capsys.readouterr().out
 
 
+def consume_three(spark, folder, *options: str) -> QueueStore:
+    queues = QueueStore(folder / "queues")
+    # The last two bodies are broken on purpose.
+    queues.publish(bodies(spark, "{}", "{", "junk").coalesce(1), "message_queue")
+    places = ["--queues", f"{folder.path}/queues", "--work", folder.path]
+    main(["consume", *places, "--until-idle", *options])
+    return queues
+
+
+def test_dropped_messages_are_not_logged_as_a_backlog(spark, folder):
+    consume_three(spark, folder, *"--on-error drop --max-messages 1 --slices-per-batch 2".split())
+    log = spark.read.parquet(f"{folder.path}/log").select("messages", "consumed", "backlog")
+    assert bag(log) == bag([(2, 2, 1), (1, 3, 0)])
+
+
+def test_removed_messages_of_another_run_are_left_for_their_owner(spark, folder):
+    queues = consume_three(spark, folder, "--remove", "--batch-messages", "2")
+    assert bag(spark.read.parquet(f"{folder.path}/counts")) == bag([(2, 0), (1, 1)])
+    assert queues.read("message_queue").isEmpty()
+    assert spark.read.parquet(queues.consumed().children()[0].path).count() == 3
+
+
 def test_a_job_takes_typed_parameters(spark, data_dirs, folder):
     main(["run", "preview_queues", "rows=2", "--data", data_dirs["odd"], "--output", folder.path])
     assert {row.position for row in spark.read.parquet(folder.path).collect()} == {1, 2}

@@ -12,7 +12,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from queuemill import CSV, BatchTable, QueueStore
+from queuemill import CSV, BatchTable, Folder, QueueStore
 from queuemill.functions.envelope import TEXT_FIELDS
 from queuemill.functions.names import folder_name, folder_name_column
 from queuemill.plans.consuming.outputs import save_as_csv
@@ -115,6 +115,19 @@ def test_csv_gives_back_every_short_run_of_special_characters(spark, folder):
     assert bag(table.read_batch(0)) == bag(rows)
 
 
+def test_csv_keeps_microseconds(spark, folder):
+    instant = "'2025-03-04T05:06:07.123456"
+    rows = spark.sql(f"SELECT TIMESTAMP_LTZ{instant}Z' AS zoned, TIMESTAMP_NTZ{instant}' AS plain")
+    CSV.writer(rows).save(folder.path)
+    [(zoned, plain)] = tuples(CSV.read(folder, rows.schema))
+    assert zoned == plain == dt.datetime(2025, 3, 4, 5, 6, 7, 123456)
+
+
+def test_csv_refuses_a_lone_column_whose_nulls_would_vanish(spark):
+    with pytest.raises(ValueError, match="second column"):
+        CSV.writer(bodies(spark, "a", None, "b"))
+
+
 def test_other_programs_can_read_the_csv(spark, folder):
     rows = list(enumerate(AWKWARD_TEXTS))
     CSV.writer(frame(spark, rows, "n INT, text STRING").coalesce(1)).save(folder.path)
@@ -162,3 +175,26 @@ def test_days_of_this_run_are_replaced_and_those_of_another_set_aside(spark, fol
     assert files_in(f"{folder.path}/day={TUESDAY}") == tuesday
     [kept] = later_run.set_aside()
     assert tuples(spark.read.parquet(kept.path)) == [(3,)]
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+@pytest.mark.parametrize("renames", range(4))
+def test_a_run_that_dies_at_any_rename_loses_no_day(spark, folder, renames, same_run):
+    schema, real_move, calls = "day DATE, n INT, note STRING", Folder.move_to, itertools.count()
+    old, new = ([(day, n, None) for day in (MONDAY, TUESDAY)] for n in (1, 2))
+
+    def open_table() -> DailyTable:
+        return DailyTable(folder, schema, "day", CSV)
+
+    def move_until_death(source: Folder, target: Folder) -> Folder:
+        if next(calls) >= renames:
+            raise OSError("the file system is gone")
+        return real_move(source, target)
+
+    (table := open_table()).create(frame(spark, old, schema))
+    with mock.patch.object(Folder, "move_to", move_until_death), pytest.raises(OSError):
+        (table if same_run else open_table()).replace_days(frame(spark, new, schema))
+    (table := open_table()).recover()
+    assert bag(table.read().select("day")) == bag(zip([MONDAY, TUESDAY]))
+    table.replace_days(frame(spark, new, schema))
+    assert bag(table.read()) == bag(new)

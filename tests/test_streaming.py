@@ -7,9 +7,11 @@ import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from queuemill import (
     BatchCap,
@@ -26,10 +28,11 @@ from queuemill import (
     print_rows,
     publish_to,
 )
-from queuemill.streaming.handlers import BatchLog
+from queuemill.plans.consuming.limits import drain_consumer
+from queuemill.streaming.handlers import Arrivals, BatchLog
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
-from queuemill.streaming.pruning import near_dates
-from tests.support import bag, frame, physical_plan, tuples, wait_until
+from queuemill.streaming.pruning import near_dates, within_range
+from tests.support import bag, files_in, frame, physical_plan, tuples, wait_until
 
 
 @pytest.fixture
@@ -131,7 +134,9 @@ def slice_sizes(batch) -> list[int]:
     ("count", "cap", "expected"),
     [
         (75, BatchCap(10, 3), [[10, 10, 10], [10, 10, 10], [10, 5]]),
-        (40, BatchCap(1, 34), [[1] * 33, [1] * 7]),
+        (40, BatchCap(1, 34), [[1] * 34, [1] * 6]),
+        (45, BatchCap(10, batch_messages=25), [[10, 10], [10, 10], [5]]),
+        (9, BatchCap(batch_messages=5), [[5], [4]]),
         (2001, BatchCap(), [[1000, 1000, 1]]),
     ],
 )
@@ -144,6 +149,35 @@ def test_one_large_file_is_worked_off_within_the_cap(spark, folder, queues, coun
     assert sorted(int(body) for _, batch in seen for body in batch) == list(range(count))
 
 
+def test_a_backlog_is_spooled_an_intake_at_a_time_and_never_shuffled(spark, folder, queues):
+    for _ in range(4):
+        queues.publish(numbered(spark, 25), "q")
+    spooled, plans = [], []
+
+    def look(batch, batch_id):
+        spooled.append(len(files_in(f"{folder.path}/consumer/spool")))
+        plans.append(physical_plan(batch))
+
+    CappedConsumer(queues.stream("q"), folder / "consumer", BatchCap(10, 2)).run(look)
+    assert spooled == [3] * 8
+    assert not files_in(f"{folder.path}/consumer/spool")
+    assert not any("Exchange" in plan for plan in plans)
+
+
+def test_a_long_time_limit_is_in_force_and_a_drain_does_not_wait_for_it(spark, folder, queues):
+    for count in (1, 2, 3):
+        queues.publish(numbered(spark, count), "q")
+    deliveries = queues.stream("q").withColumn("virtual_host", F.lit("/"))
+    spy = mock.patch.object(
+        DataStreamWriter, "trigger", autospec=True, side_effect=DataStreamWriter.trigger
+    )
+    with spy as trigger:
+        for _ in range(2):
+            totals = drain_consumer(deliveries, ConsumerOptions("q", "/", 999_999_999), folder)
+    assert trigger.call_args_list[0].kwargs == {"processingTime": "999999999 milliseconds"}
+    assert tuples(totals) == [(999_999_999, 1000, 6, 6)]
+
+
 def test_a_capped_consumer_keeps_running_until_its_handler_fails(spark, folder, queues):
     seen = Recorder()
 
@@ -171,7 +205,7 @@ def test_the_log_has_one_line_per_batch_after_a_retry(spark, folder, queues):
                 raise KeyError("after the line was written")
 
         consumer = CappedConsumer(queues.stream("q"), folder / "consumer", BatchCap(5, 2))
-        log = BatchLog(folder / "log", Recorder(), consumer.arrived)
+        log = BatchLog(folder / "log", Recorder(), Arrivals(lambda: queues.read("q")))
         consumer.run(fan_out(log, fail))
         return log.read()
 
@@ -184,6 +218,8 @@ def test_the_log_has_one_line_per_batch_after_a_retry(spark, folder, queues):
 def test_options_take_defaults():
     options = ConsumerOptions.parse({"queue": "q ", "time_limit": "0500", "max_messages": None})
     assert options == ConsumerOptions("q ", "/", 500, 1000)
+    limits = {"queue": "q", "slices_per_batch": "2", "batch_messages": "1500"}
+    assert ConsumerOptions.parse(limits).cap == BatchCap(1000, 2, 1500)
 
 
 @pytest.mark.parametrize(
@@ -273,3 +309,9 @@ def test_a_lookup_by_text_reads_only_the_range_of_its_keys(spark, folder):
     found = table.lookup(frame(spark, zip("bd"), "key STRING"), before=1)
     assert "GreaterThanOrEqual(key,b)" in physical_plan(found)
     assert bag(found) == bag(zip("bd"))
+
+
+def test_a_stray_key_does_not_widen_the_range_of_the_others(spark):
+    stored = spark.range(10_000, 20_000).selectExpr("nullif(string(id), '15000') AS key")
+    batch = stored.where("key BETWEEN '19000' AND '19499' OR key = '10007' OR key IS NULL")
+    assert bag(stored.where(within_range(batch, "key"))) == bag(batch)
