@@ -49,17 +49,19 @@ def stake_profiles(stakes: DataFrame) -> DataFrame:
 class StakeScorer:
     """A handler that scores each stake once, at its earliest arrival, against stored profiles.
 
-    A copy of a stake that ``history`` holds was learned from, and isn't scored.
+    A copy of a stake that ``history`` holds was learned from, and isn't scored. Each score notes
+    how many stakes had been learned, and is worked out again if more history has landed since.
     """
 
     def __init__(self, folder: Folder, history: EventLedger, profiles: DataFrame):
         scored = """
             received_at: TIMESTAMP_LTZ, id: STRING, customerid: STRING, stake: INT,
-            usual_stake: DOUBLE, score: DOUBLE"""
+            usual_stake: DOUBLE, score: DOUBLE, learned: BIGINT"""
         schema = f"event_date DATE, fingerprint BINARY, scored STRUCT<{scored}>"
         self._scores = KeyedTable(folder, schema, ["event_date", "fingerprint"])
         self._history = history
         self._profiles = profiles
+        self._learned = F.lit(history.read().count()).cast("long")
 
     def __call__(self, stakes: DataFrame, batch_id: int) -> None:
         copy, stake = fingerprint().alias("fingerprint"), F.col("amount").alias("stake")
@@ -69,9 +71,13 @@ class StakeScorer:
 
     def read(self) -> DataFrame:
         unusual = F.coalesce(F.col("score") > UNUSUAL_SCORE, F.lit(False))
+        stored, is_current = self._scores.read(), F.col("scored.learned") == self._learned
+        outdated = stored.where(~is_current).select("event_date", "fingerprint", "scored.*")
+        scores = stored.where(is_current).select("scored")
+        if not outdated.isEmpty():
+            scores = scores.union(self._score(outdated.drop("usual_stake")).select("scored"))
         return (
-            self._scores.read()
-            .select("scored.*")
+            scores.select("scored.*")
             .select("id", "customerid", "received_at", "stake", "usual_stake", "score")
             .withColumn("unusual", unusual)
         )
@@ -83,7 +89,7 @@ class StakeScorer:
         return (
             stakes.join(learned, "fingerprint", "left_anti")
             .join(self._profiles, "customerid", "left")
-            .withColumn("scored", F.struct(*details))
+            .withColumn("scored", F.struct(*details, self._learned.alias("learned")))
         )
 
 
@@ -99,7 +105,8 @@ def score_unusual_stakes(
     in_history = F.col("received_at") < history_end
     history = EventLedger(work / "history", "customerid STRING, amount INT")
     past = positive_stakes(read_table(spark, data_dir, "bet_events").where(in_history))
-    profiles = store(stake_profiles(history.admit(past, batch_id=0)), work / "profiles")
+    history.admit(past, history.next_batch_id())
+    profiles = store(stake_profiles(history.read()), work / "profiles")
 
     scorer = StakeScorer(work / "scores", history, profiles)
     arriving = positive_stakes(stream_table(spark, data_dir, "bet_events").where(~in_history))

@@ -13,11 +13,12 @@ from queuemill.functions.envelope import ENVELOPE, envelope_schema
 from queuemill.functions.json_text import is_json_object, outline, outline_kind, outline_members
 from queuemill.operators.codec import decode
 from queuemill.plans.decoding.bodies import with_delivery_id
-from queuemill.sources.folders import Folder, work_folder
+from queuemill.sources.folders import Folder, materialized, work_folder
 from queuemill.sources.tables import read_table
 from queuemill.streaming.state import KeyedTable
 
 WIDER_ENVELOPE = envelope_schema(LongType(), more_text=("channel",), more_transaction=("Currency",))
+_WIDENED = StructType([*with_delivery_id(WIDER_ENVELOPE), StructField("changed", BooleanType())])
 _RECOVERABLE = (
     "channel",
     "Transaction.BaseAmount",
@@ -80,14 +81,27 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_table(spark, data_dir, "queue_messages"))
 
 
+def store_under_old_schema(messages: DataFrame, folder: Folder) -> None:
+    """Add the deliveries that a table of envelopes lacks, as the old schema decodes them."""
+    table = KeyedTable(folder, with_delivery_id(ENVELOPE), ["delivery_id"])
+    if not table.next_batch_id():
+        table.upsert(decode(messages).select("delivery_id", "record.*"), batch_id=0)
+        return
+    # The table may have been widened by now, and must then be written as such.
+    table = KeyedTable(folder, _WIDENED, ["delivery_id"])
+    with materialized(messages.join(table.read(), "delivery_id", "left_anti")) as missing:
+        if not missing.isEmpty():
+            envelopes = decode(missing).select("delivery_id", "record.*")
+            table.upsert(envelopes.to(_WIDENED), table.next_batch_id())
+
+
 def widen_and_backfill(messages: DataFrame, folder: Folder) -> DataFrame:
     """Open a table of envelopes under the wider schema, and merge in what that schema recovers.
 
     Parquet reads the old files under the wider types as they are, so only the rows that gain a
     value are written, marked ``changed``. A second backfill finds none.
     """
-    schema = StructType([*with_delivery_id(WIDER_ENVELOPE), StructField("changed", BooleanType())])
-    table = KeyedTable(folder, schema, ["delivery_id"])
+    table = KeyedTable(folder, _WIDENED, ["delivery_id"])
 
     gaps = F.array(*[F.col(leaf).isNull() for leaf in _RECOVERABLE])
     fills = [F.col("gaps")[n] & F.col(leaf).isNotNull() for n, leaf in enumerate(_RECOVERABLE)]
@@ -106,12 +120,11 @@ def backfill_wider_schema(
 ) -> DataFrame:
     """Store all messages under the old schema, then recover 64-bit amounts and new members.
 
-    The first step is left out if the work folder already holds the table.
+    If the work folder already holds the table, only the messages that it lacks are added.
     """
     folder = work_folder(spark, work_dir) / "envelopes"
     messages = read_table(spark, data_dir, "queue_messages")
-    old_table = KeyedTable(folder, with_delivery_id(ENVELOPE), ["delivery_id"])
-    old_table.upsert(decode(messages).select("delivery_id", "record.*"), batch_id=0)
+    store_under_old_schema(messages, folder)
     leaves = [F.col(leaf).alias(leaf.replace(".", "_")) for leaf in _RECOVERABLE]
     return widen_and_backfill(messages, folder).select("delivery_id", "id", *leaves, "changed")
 

@@ -91,10 +91,12 @@ def replay_archived_range(
     virtual_host: str = DEFAULT_VIRTUAL_HOST,
     start: datetime.datetime = _REPLAY_START,
     end: datetime.datetime = _REPLAY_END,
+    replay_no: int = 1,
 ) -> DataFrame:
     """Publish again what a queue delivered from ``start`` until before ``end``.
 
-    Queues promise no order, so each message carries its original position in a header.
+    Queues promise no order, so each message carries its original position in a header. A retry
+    publishes nothing; to replay a range once more on purpose, give another ``replay_no``.
     """
     archived = on_queue(read_table(spark, data_dir, "queue_messages"), queue, virtual_host)
     in_range = archived.where((F.col("delivered_at") >= start) & (F.col("delivered_at") < end))
@@ -102,8 +104,9 @@ def replay_archived_range(
     headers = F.create_map(F.lit("position"), "position", F.lit("delivery_id"), "delivery_id")
 
     queues = QueueStore(work_folder(spark, work_dir) / "queues", virtual_host)
-    queues.publish(numbered.select(headers.alias("headers"), "body"), REPLAY_QUEUE)
-    return queues.read(REPLAY_QUEUE).selectExpr(
+    replay = f"{replay_no} {start.timestamp()} {end.timestamp()} {queue}"
+    queues.publish(numbered.select(headers.alias("headers"), "body"), REPLAY_QUEUE, replay)
+    return queues.read(REPLAY_QUEUE, replay).selectExpr(
         "CAST(headers.position AS BIGINT) AS position",
         "CAST(headers.delivery_id AS BIGINT) AS delivery_id",
         "body",

@@ -9,7 +9,7 @@ from unittest import mock
 
 import pytest
 
-from queuemill import CSV, QueueStore
+from queuemill import CSV, Folder, QueueStore
 from queuemill.plans.catalog import expected_sql, jobs
 from queuemill.plans.decoding.repair import RETRY_QUEUE
 from queuemill.plans.storage import csv_files
@@ -92,6 +92,26 @@ def test_a_second_backfill_writes_no_row(spark, data_dirs, folder):
     assert again.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("score_unusual_stakes", "bet_events"), ("backfill_wider_schema", "queue_messages")],
+)
+def test_a_rerun_after_more_has_landed_equals_a_fresh_run(spark, tmp_path, folder, name, table):
+    rows = odd_tables(seed=1)[table]
+    for part in (rows[::2], rows[1::2]):
+        add_file(tmp_path / "data", table, part)
+        result = JOBS[name](spark, str(tmp_path / "data"), folder.path)
+    assert bag(result) == expected(name, str(tmp_path / "data"))
+
+
+def test_a_retried_replay_adds_nothing_and_a_deliberate_one_does(spark, data_dirs, folder):
+    replayed = expected("replay_archived_range", data_dirs["odd"])
+    replay = JOBS["replay_archived_range"]
+    for replay_no in (1, 1, 2):
+        assert bag(replay(spark, data_dirs["odd"], folder.path, replay_no=replay_no)) == replayed
+        assert QueueStore(folder / "queues").read("replay").count() == replay_no * replayed.total()
+
+
 def test_a_second_repair_publishes_nothing(spark, data_dirs, folder):
     for _ in range(2):
         result = JOBS["repair_dead_letters"](spark, data_dirs["odd"], folder.path)
@@ -136,6 +156,19 @@ def test_erasure_rewrites_only_affected_days_and_only_once(spark, tmp_path, fold
     assert files_in(folder.path) == files
 
 
+def test_an_erasure_that_fails_in_mid_swap_loses_no_kept_row(spark, data_dirs, folder, caplog):
+    def fail_to_move_a_day_in(source: Folder, target: Folder, move=Folder.move_to) -> Folder:
+        if target.parent.name == "events":
+            raise OSError("the file system is gone")
+        return move(source, target)
+
+    with mock.patch.object(Folder, "move_to", fail_to_move_a_day_in), pytest.raises(OSError):
+        JOBS["erase_closed_accounts"](spark, data_dirs["odd"], folder.path)
+    report = JOBS["erase_closed_accounts"](spark, data_dirs["odd"], folder.path)
+    assert bag(report) == expected("erase_closed_accounts", data_dirs["odd"])
+    assert "not complete until these are removed" in caplog.text
+
+
 def test_compaction_makes_files_by_size_and_repeats_its_content(spark, data_dirs, folder):
     records = read_table(spark, data_dirs["odd"], "csv_records")
     whole = csv_files.compact(records, folder)
