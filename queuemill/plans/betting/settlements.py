@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuemill.functions.bets import OUTCOMES, PLACED
 from queuemill.functions.times import DAY, micros_between
+from queuemill.operators.running import row_numbers
 from queuemill.plans.events import EventLedger, of_bets
-from queuemill.sources.folders import Folder, work_folder
+from queuemill.sources.folders import Folder, materialized, work_folder
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.tables import stream_table
 from queuemill.streaming.runner import BACKLOG, Schedule, consume
 
+_EVENTS_PER_BLOCK = 512
+
 
 class SettlementMatcher:
     """A handler that pairs each placed bet with its outcomes of the next 24 hours.
@@ -34,16 +40,19 @@ class SettlementMatcher:
         relevant = of_bets(events.where(F.col("type").isin(PLACED, *OUTCOMES)))
         new = self._events.admit(relevant, batch_id)
         old = self._events.read_near(new, before=batch_id, margin_days=1)
-        of_new_bets = _pairs(_placements(new), _outcomes(new.union(old)))
-        of_old_bets = _pairs(_placements(old), _outcomes(new))
-        self._pairs.write(of_new_bets.union(of_old_bets), batch_id)
+        both = new.withColumn("is_new", F.lit(True)).unionByName(
+            old.join(new, "bet", "left_semi").withColumn("is_new", F.lit(False))
+        )
+        with new_pairs(both) as pairs:
+            self._pairs.write(pairs, batch_id)
 
     def read(self) -> DataFrame:
         """A row per pair, and one without an outcome for each placed bet that has none so far."""
         pairs = self._pairs.read()
         # Spark can't split a hot key on the optional side of an outer join, so none is used.
         paired = pairs.select("placement").distinct()
-        unpaired = _placements(self._events.read()).join(paired, "placement", "left_anti")
+        placements = _placements(self._events.read())
+        unpaired = placements.join(paired, "placement", "left_anti")
         return pairs.unionByName(unpaired, allowMissingColumns=True).select(
             "bet", "placed_id", "placed_at", "stake", "outcome", "closed_at", "paid"
         )
@@ -59,29 +68,69 @@ def stream_match_settlements(
     return matcher.read()
 
 
-def _placements(events: DataFrame) -> DataFrame:
-    return events.where(F.col("type") == PLACED).selectExpr(
-        "bet",
-        "event_date",
-        "fingerprint AS placement",
-        "id AS placed_id",
-        "event_at AS placed_at",
-        "amount AS stake",
+@contextmanager
+def new_pairs(events: DataFrame, block_size: int = _EVENTS_PER_BLOCK) -> Iterator[DataFrame]:
+    """The pairs of a placement and an outcome of which at least one ``is_new``.
+
+    A bet with more than ``block_size`` events is cut, in the order of time, into blocks of that
+    size. Two blocks meet only if their times allow a pair, and such meetings are spread over all
+    tasks. The work so follows the number of pairs, and not the square of the bet's size.
+    """
+    sizes = events.groupBy("bet").count()
+    with materialized(sizes.where(F.col("count") > block_size).select("bet")) as crowded:
+        if crowded.isEmpty():
+            yield _pairs(events, ["bet"])
+            return
+        usual = _pairs(events.join(crowded, "bet", "left_anti"), ["bet"])
+        with materialized(events.join(crowded, "bet", "left_semi")) as crowd:
+            numbered = row_numbers(crowd, ["bet"], ["event_at", "fingerprint"], "number")
+            block = F.floor(F.col("number") / block_size)
+            with materialized(numbered.withColumn("block", block)) as blocks:
+                yield usual.unionByName(_pairs(_in_meetings(blocks), ["bet", "meeting"]))
+
+
+def _in_meetings(events: DataFrame) -> DataFrame:
+    """Repeat each event for every ``meeting`` of two blocks in which it could find a partner."""
+    is_placement = (F.col("type") == PLACED).alias("is_placement")
+    spans = events.groupBy("bet", "block", is_placement).agg(
+        F.min("event_at").alias("first"),
+        F.max("event_at").alias("last"),
+        F.bool_or("is_new").alias("has_new"),
+    )
+    placed = spans.where("is_placement").select("bet", F.struct("*").alias("placed"))
+    closed = spans.where("NOT is_placement").select("bet", F.struct("*").alias("closed"))
+    invitations = (
+        placed.join(closed, "bet")
+        .where("(placed.has_new OR closed.has_new) AND placed.first <= closed.last")
+        .where(micros_between("placed.last", "closed.first") <= DAY)
+        .selectExpr("array(placed.block, closed.block) AS meeting", "inline(array(placed, closed))")
+        .select("bet", "block", "is_placement", "meeting")
     )
+    # With a stated number of partitions, Spark won't merge them for being small in bytes.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    invited = events.select("*", is_placement).join(invitations, ["bet", "block", "is_placement"])
+    return invited.repartition(tasks, "bet", "meeting")
 
 
-def _outcomes(events: DataFrame) -> DataFrame:
-    return events.where(F.col("type").isin(*OUTCOMES)).selectExpr(
-        "bet", "event_date", "type AS outcome", "event_at AS closed_at", "amount AS paid"
+def _placements(events: DataFrame, *more: Column | str) -> DataFrame:
+    return events.where(F.col("type") == PLACED).select(
+        "bet",
+        F.col("fingerprint").alias("placement"),
+        F.col("id").alias("placed_id"),
+        F.col("event_at").alias("placed_at"),
+        F.col("amount").alias("stake"),
+        *more,
     )
 
 
-def _pairs(placements: DataFrame, outcomes: DataFrame) -> DataFrame:
-    # With the date in the join key, events of one bet that lie days apart are never compared.
-    either_day = F.explode(F.array("event_date", F.date_add("event_date", 1)))
+def _pairs(events: DataFrame, keys: list[str]) -> DataFrame:
+    placements = _placements(events, *keys[1:], F.col("is_new").alias("newly_placed"))
+    outcomes = events.where(F.col("type").isin(*OUTCOMES)).selectExpr(
+        *keys, "is_new", "type AS outcome", "event_at AS closed_at", "amount AS paid"
+    )
     return (
-        placements.withColumn("event_date", either_day)
-        .join(outcomes, ["bet", "event_date"])
+        placements.join(outcomes, keys)
+        .where(F.col("newly_placed") | F.col("is_new"))
         .where(micros_between("placed_at", "closed_at").between(0, DAY))
-        .drop("event_date")
+        .drop(*keys[1:], "newly_placed", "is_new")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +12,7 @@ from pyspark.sql.types import StructType
 from queuemill.functions.times import parse_instant, utc_date
 from queuemill.operators.as_of import as_of_join
 from queuemill.plans.events import timed
-from queuemill.sources.folders import materialize, work_folder
+from queuemill.sources.folders import materialize, materialized, work_folder
 from queuemill.sources.formats import as_struct
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.tables import read_table, stream_table
@@ -31,6 +34,20 @@ def with_account(rows: DataFrame, versions: DataFrame, time: str, *details: str)
     return joined.select(*rows.columns, *[f"account.{name}" for name in details])
 
 
+@contextmanager
+def versions_of(rows: DataFrame, versions: DataFrame) -> Iterator[DataFrame]:
+    """Hold the account versions of just the customers in ``rows``.
+
+    Spark knows the size of the stored list of these, so it broadcasts a short one and the
+    versions of other customers are never shuffled.
+    """
+    with (
+        materialized(rows.select("customerid").distinct()) as customers,
+        materialized(versions.join(customers, "customerid", "left_semi")) as own_versions,
+    ):
+        yield own_versions
+
+
 def stream_enrich_accounts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, schedule: Schedule = BACKLOG
 ) -> DataFrame:
@@ -43,8 +60,8 @@ def stream_enrich_accounts(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         # Read anew for each batch, so that a running stream sees accounts change.
-        versions = read_table(spark, data_dir, "account_versions")
-        with held(batch):
+        accounts = read_table(spark, data_dir, "account_versions")
+        with held(batch), versions_of(batch, accounts) as versions:
             enriched.write(with_account(batch, versions, "event_at", *details.names), batch_id)
 
     consume(events, enrich, work / "progress", schedule)

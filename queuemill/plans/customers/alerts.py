@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuemill.functions.times import utc_date, utc_midnight
 from queuemill.functions.totals import total
 from queuemill.operators.running import running_sum
-from queuemill.plans.customers.accounts import with_account
+from queuemill.plans.customers.accounts import versions_of, with_account
 from queuemill.plans.events import EventLedger, is_stake, timed
 from queuemill.sources.folders import Folder, materialized, work_folder
 from queuemill.sources.tables import read_table, stream_table
@@ -80,7 +80,8 @@ class LimitAlerts:
         days = new.select(*_CUSTOMER_DAY).distinct()
         with (
             held(days) as touched,
-            materialized(self._limits(touched, versions)) as limited_days,
+            versions_of(touched, versions) as own_versions,
+            materialized(self._limits(touched, own_versions)) as limited_days,
             materialized(self._timeline(stakes, limited_days)) as timeline,
         ):
             former = self._alerts.lookup(touched, batch_id)

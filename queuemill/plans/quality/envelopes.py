@@ -12,7 +12,6 @@ from queuemill.functions.envelope import AMOUNT_FIELDS, CONTENT_TYPE, ENVELOPE,
 from queuemill.functions.times import parse_instant
 from queuemill.functions.totals import total
 from queuemill.functions.traces import names_trace
-from queuemill.operators.joins import join_null_safe
 from queuemill.operators.nesting import flatten
 from queuemill.sources.folders import materialize, work_folder
 from queuemill.sources.outputs import store
@@ -97,15 +96,20 @@ def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(read_table(spark, data_dir, "bet_events").select(*ENVELOPE.names))
 
 
-def id_conflicts(events: DataFrame) -> DataFrame:
+def id_conflicts(events: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
     """The events whose ``source`` and ``id`` came with different contents.
 
-    Few ids repeat at all. Those are found from two columns, and only their rows are compared.
+    Both steps are partial aggregations, so one id may have any number of copies and contents.
+    Few ids repeat at all. If they are few enough to broadcast, only their rows are shuffled.
     """
     key = ["source", "id"]
     leaves = flatten(events.where(has_id()).select(*ENVELOPE.names))
-    repeated = materialize(leaves.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    versions = join_null_safe(leaves, repeated, key, "left_semi").groupBy(*leaves.columns).count()
+    uses = leaves.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    repeated = materialize(uses.where(F.col("count") > 1).select("key_hash"))
+    if repeated.count() <= broadcast_ids:
+        may_repeat = F.xxhash64(*key) == F.col("key_hash")
+        leaves = leaves.join(F.broadcast(repeated), may_repeat, "left_semi")
+    versions = leaves.groupBy(*leaves.columns).count()
 
     def name_if_differing(leaf: str) -> Column:
         partly_null = F.count(leaf).between(1, F.count("*") - 1)

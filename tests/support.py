@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -77,6 +78,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def task_loads(spark: SparkSession, run: Callable[[], object]) -> list[list[int]]:
+    """For each stage of ``run`` that reads a shuffle, how many rows each of its tasks read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+    def rows_read(stage: int) -> Iterator[int]:
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1000).iterator()
+        while tasks.hasNext():
+            yield tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead()
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    loads = [list(rows_read(stage)) for stage in sorted({s for job in jobs for s in job.stageIds})]
+    return list(filter(any, loads))
+
+
 def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
     deadline = time.monotonic() + seconds
     while not condition():

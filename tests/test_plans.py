@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from queuemill.plans.betting.settlements import new_pairs
 from queuemill.plans.catalog import jobs
+from queuemill.plans.consuming.outputs import RunningTotals
+from queuemill.plans.customers.accounts import versions_of
 from queuemill.plans.quality.envelopes import id_conflicts
 from queuemill.session import overriding
 from queuemill.sources.folders import materialize
 from queuemill.sources.tables import on_queue, read_table
-from tests.support import physical_plan
+from queuemill.streaming.pruning import bucket_of
+from tests.support import bag, frame, physical_plan, task_loads, tuples
 
 JOBS = jobs()
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.mark.parametrize(
@@ -45,17 +54,62 @@ def test_a_queue_is_selected_in_the_scan(spark, data_dirs):
     assert "EqualTo(virtual_host,/), EqualTo(queue,audit)" in plan
 
 
-def test_a_flood_of_copies_is_split_in_a_join_that_is_too_large_to_broadcast(spark, data_dirs):
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000_000])
+def test_one_dominant_id_is_spread_over_all_tasks(spark, data_dirs, broadcast_ids):
     events = read_table(spark, data_dirs["medium"], "bet_events")
-    flood = events.withColumns({"source": F.lit("/stuck"), "id": F.lit("1-1_a")})
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.files.minPartitionNum": "8",
-    }
-    with overriding(spark, as_if_large):
-        conflicts = id_conflicts(materialize(events.union(flood).repartition(8)))
-        conflicts.collect()
-    assert "skew=true" in physical_plan(conflicts)
+    contents = events.withColumns({"source": F.lit("/stuck"), "id": F.lit("1-1_a")})
+    copies = contents.limit(1).selectExpr("*", "explode(sequence(1, 20000))").drop("col")
+    flooded = materialize(events.union(contents).union(copies).repartition(8))
+    found = []
+    with overriding(spark, NO_BROADCASTS):
+        conflicts = partial(id_conflicts, flooded, broadcast_ids)
+        loads = task_loads(spark, lambda: found.extend(tuples(conflicts())))
+    assert all(max(load) < 1.5 * sum(load) / 8 for load in loads if sum(load) > 1000)
+    assert bag(row for row in found if row.source != "/stuck") == bag(id_conflicts(events))
+    assert [row.messages for row in found if row.source == "/stuck"] == [events.count() + 20_000]
+
+
+def test_one_dominant_bet_is_spread_over_all_tasks(spark):
+    # An event every two minutes, placements and outcomes in turn, of which every third is new.
+    events = spark.range(3000).selectExpr(
+        "IF(id < 2990, 'hot', 'other') AS bet",
+        "string(id) AS id",
+        "binary(string(id)) AS fingerprint",
+        "IF(id % 2 = 0, 'bet.placed', 'bet.settled') AS type",
+        "timestamp_seconds(id * 120) AS event_at",
+        "int(id) AS amount",
+        "id % 3 = 0 AS is_new",
+    )
+    found = []
+    with overriding(spark, NO_BROADCASTS), new_pairs(events, block_size=64) as pairs:
+        loads = task_loads(spark, lambda: found.extend(tuples(pairs.select("stake", "paid"))))
+    assert max(loads[-1]) < 1.5 * sum(loads[-1]) / 8
+    assert bag(found) == bag(
+        (placed, closed)
+        for placed in range(0, 3000, 2)
+        for closed in range(placed + 1, min(placed + 721, 2990 if placed < 2990 else 3000), 2)
+        if placed % 3 == 0 or closed % 3 == 0
+    )
+
+
+def test_a_batch_of_one_customer_shuffles_no_other_account(spark, data_dirs):
+    versions = read_table(spark, data_dirs["large"], "account_versions")
+    customer, found = versions.first().customerid, []
+
+    def look_up() -> None:
+        with versions_of(frame(spark, [(customer,)], "customerid STRING"), versions) as own:
+            found.extend(tuples(own))
+
+    assert sum(map(sum, task_loads(spark, look_up))) <= 1
+    assert bag(found) == bag(versions.where(F.col("customerid") == customer))
+
+
+def test_a_batch_of_one_customer_reads_one_bucket_of_totals(spark, data_dirs, folder):
+    totals = RunningTotals(folder)
+    totals(read_table(spark, data_dirs["small"], "bet_events"), 0)
+    customer = frame(spark, [("K0000417",)], "customerid STRING")
+    wanted = customer.withColumn("bucket", bucket_of("customerid"))
+    found, bucket = totals.table.lookup(wanted, before=1), wanted.first().bucket
+    only_that = f"GreaterThanOrEqual(bucket,{bucket}), LessThanOrEqual(bucket,{bucket})"
+    assert only_that in physical_plan(found)
+    assert bag(found.drop("bucket")) == bag(totals.read().join(customer, "customerid"))
