@@ -70,7 +70,7 @@ def compact(records: DataFrame, folder: Folder, file_bytes: int = _FILE_BYTES) -
     The files become the folder's next version only after they have been read back and found to
     hold as many records and bytes as went in. Returns their rows.
     """
-    kept = _with_outcome(records).where(_has_content() & F.col("succeeded"))
+    kept = with_outcome(records).where(has_content() & F.col("succeeded"))
     measures = F.count("*").alias("records"), total_bytes("record_text").alias("size")
     expected = kept.agg(*measures).first()
     files = max(1, math.ceil(expected.size / file_bytes))
@@ -106,7 +106,7 @@ def failed_attempts(records: DataFrame) -> DataFrame:
     and otherwise ``lost``. One that broke off inside its last field still has the right shape,
     so that field must be empty or a readable time.
     """
-    written = _with_outcome(records).where(_has_content())
+    written = with_outcome(records).where(has_content())
     written = written.withColumn("digest", F.unhex(F.sha2("record_text", 256)))
     leaves, fields = len(flat_schema(ENVELOPE)), F.col("fields")
     booked = fields[leaves - 1]
@@ -135,14 +135,15 @@ def audit_failed_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_attempts(read_table(spark, data_dir, "csv_records"))
 
 
-def _with_outcome(records: DataFrame) -> DataFrame:
+def with_outcome(records: DataFrame) -> DataFrame:
     """Add ``succeeded``: whether a record was written by the last attempt at its batch."""
     last = materialize(records.groupBy("batch_id").agg(F.max("attempt").alias("last_attempt")))
     succeeded = F.col("attempt") == F.col("last_attempt")
     return records.join(last, "batch_id").withColumn("succeeded", succeeded)
 
 
-def _has_content() -> Column:
+def has_content() -> Column:
+    """Whether a record is neither blank nor a header."""
     return ~_is_header() & (F.col("record_text") != "")
 
 

@@ -76,6 +76,7 @@ ARROW_SCHEMAS = {
         "props": _TEXT,
     },
 }
+ARROW_SCHEMAS["csv_retry_records"] = ARROW_SCHEMAS["csv_records"]
 
 AWKWARD_TEXTS = [None, "", " padded ", "\\N", "null", "007", "#note", 'a "b", c', "ends in \\", '"']
 AWKWARD_TEXTS += ["two\nlines", "cr\r\nlf", "é 😀", "￮", '{"k": 1}', "long " * 2000]
@@ -276,6 +277,13 @@ class _Maker(random.Random):
             for record_no in range(1, self.choice([2, 3, 15]))
         ]
 
+    def csv_retry_records(self) -> list[dict]:
+        recurring = [self.csv_record() for _ in range(60)]
+        return [
+            {**row, "record_text": self.choice([row["record_text"], self.choice(recurring)])}
+            for row in self.csv_records()
+        ]
+
     def trace_spans(self) -> list[dict]:
         def parent(span: int) -> str | None:
             chosen = span - 1 if self.random() < 0.97 else self.randrange(45)
