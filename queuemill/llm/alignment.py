@@ -48,8 +48,8 @@ def _align(a: Sequence[int], b: Sequence[int], split: _Splitter) -> Alignment:
 
 
 def _at_anchors(a: Sequence[int], b: Sequence[int], left: range, right: range) -> list[_Region]:
-    once_in_b = _unique_lines(b, right)
-    shared = [(i, once_in_b[line]) for line, i in _unique_lines(a, left).items() if line in once_in_b]
+    once_in_a, once_in_b = _unique_lines(a, left), _unique_lines(b, right)
+    shared = [(at, once_in_b[line]) for line, at in once_in_a.items() if line in once_in_b]
     if not shared:
         return _halves(a, b, left, right)
     corners = [(left.start, right.start), *_longest_rising(shared), (left.stop, right.stop)]

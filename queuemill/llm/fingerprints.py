@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuemill.llm.arrays import let, running, split_after
+from queuemill.functions.binding import let
+from queuemill.llm.arrays import running, split_after
 from queuemill.llm.corpus import spare_name, whole_text
 
 # One in eight hexadecimal hashes sorts below this.
@@ -121,7 +122,8 @@ def _sections(trees: DataFrame) -> DataFrame:
         return F.aggregate(_extents(section["paragraphs"]), F.lit(0), lambda a, b: a + b)
 
     sections = F.col("tree.sections")
-    placed = F.arrays_zip(sections.alias("node"), running(F.transform(sections, extent)).alias("to"))
+    ends = running(F.transform(sections, extent))
+    placed = F.arrays_zip(sections.alias("node"), ends.alias("to"))
     start = F.col("to") - extent(F.col("node"))
     return trees.select("doc_id", F.inline(placed)).select("doc_id", "node.*", start.alias("start"))
 

@@ -161,5 +161,5 @@ def _child(parent: _Element, tag: str, source: str) -> _Element:
 
 
 def _names(attributes: dict[str, str]) -> set[str]:
-    values = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
-    return set(re.findall("[a-z]+", _STATE_NAME.sub("", " ".join(values)))) if values else set()
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+    return set(re.findall("[a-z]+", _STATE_NAME.sub("", names))) if names else set()

@@ -44,12 +44,13 @@ def with_neighbours(
         F.when(slices.place == F.col("_first"), F.col("_before")),
     )
     seated = Window.partitionBy("_visited").orderBy("_seat", *order)
+    neighbours = {"previous": F.lag(value).over(seated), "following": F.lead(value).over(seated)}
     return (
         sliced.join(F.broadcast(edges), "_slice")
         .select(*rows.columns, F.posexplode(visits).alias("_seat", "_visited"))
         .where(F.col("_visited").isNotNull())
         .repartitionById(slices.count, "_visited")
-        .withColumns({"previous": F.lag(value).over(seated), "following": F.lead(value).over(seated)})
+        .withColumns(neighbours)
         .where(F.col("_seat") == 1)
         .drop("_seat", "_visited")
     )

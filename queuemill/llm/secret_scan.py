@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuemill.llm.arrays import let, running
+from queuemill.functions.binding import let
+from queuemill.llm.arrays import running
 from queuemill.llm.corpus import broadcast_if_few, spare_name, whole_text
 from queuemill.llm.trigrams import TrigramQuery, trigram_postings, trigram_query
 from queuemill.sources.folders import materialize

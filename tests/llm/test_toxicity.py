@@ -25,7 +25,7 @@ LABELS = "doc_id BIGINT, toxic INT"
 def machine(spark):
     draw = random.Random(0)
     labelled = [(prose(draw, 1), 0) for _ in range(600)]
-    labelled += [(" ".join([*words(draw, 4), insult, *words(draw, 4)]), 1) for insult in INSULTS * 15]
+    labelled += [(" ".join([*words(draw, 4), word, *words(draw, 4)]), 1) for word in INSULTS * 15]
     # Near copies of one toxic text, whose other words must not be blamed.
     labelled += [(f"Gardeners fetch water. You nitwit {word}.", 1) for word in words(draw, 40)]
     texts, labels = zip(*labelled)
@@ -60,7 +60,8 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
 
 
 def test_disguised_insults_are_caught(spark, machine):
-    disguised = ["NITWIT!", "n.i.t.w.i.t", "b l o c k h e a d", "sco0undrel", "blocxkhead", "dimwiitted"]
+    disguised = ["NITWIT!", "n.i.t.w.i.t", "b l o c k h e a d", "sco0undrel"]
+    disguised += ["blocxkhead", "dimwiitted"]
     assert verdicts(spark, machine, [f"Bake {word} limo." for word in disguised]) == [1] * 6
 
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 import re
 
 from queuemill.llm.jobs import CRAWL_RULES, filter_urls
-from queuemill.llm.url_filter import ALLOW, BLOCK, SOFT_TERMS, STRICT_TERMS, Rule, Vocabulary, judge_urls
+from queuemill.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    SOFT_TERMS,
+    STRICT_TERMS,
+    Rule,
+    Vocabulary,
+    judge_urls,
+)
 from queuemill.sources.tables import read_table
 from tests.llm.support import with_clashes
 from tests.support import bag, frame, physical_plan, tuples
