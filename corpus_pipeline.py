@@ -8,6 +8,8 @@ without a ``doc_id`` fare as each operator says; no stage drops a row for being
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from queuemill.llm.near_dedup import near_duplicate_groups
 from queuemill.llm.packing import pack_documents
 from queuemill.llm.secret_scan import mask_secrets
 from queuemill.llm.toxicity import score_toxicity, train_toxicity
-from queuemill.sources.folders import materialize
+from queuemill.sources.folders import materialize, materialized
 from queuemill.sources.tables import read_table
 
 
@@ -62,9 +64,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with ExitStack() as table:
+        for _, stage in cleaning:
+            # The stage's input is dropped as soon as its result is stored.
+            with table.pop_all():
+                docs = table.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last_stage(spark, docs, sf_dir))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
