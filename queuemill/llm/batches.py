@@ -49,18 +49,26 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[x, y]`` for each two neighbouring bytes x and y."""
+    return table.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+
 class SegmentMapper:
     """Maps texts to arrays of numbers segment by segment, and each distinct segment only once.
 
-    ``cuts[x, y]`` says whether a text may be cut between the bytes x and y. ``compute`` takes
-    a list of segments and gives, for each, the bytes of an array of ``dtype``. Most segments are
-    words that recur, so the results for a few megabytes of them are remembered.
+    ``cuts`` says for each two neighbouring bytes whether a text may be cut there. ``compute``
+    takes a list of segments and gives, for each, the bytes of an array of ``dtype``. Most segments
+    are words that recur, so the results for a few megabytes of them are remembered.
     """
 
     def __init__(
-        self, cuts: np.ndarray, compute: Callable[[list[str]], Iterable[bytes]], dtype: type
+        self,
+        cuts: Callable[[np.ndarray], np.ndarray],
+        compute: Callable[[list[str]], Iterable[bytes]],
+        dtype: type,
     ):
-        self._cuts = cuts.ravel()
+        self._cuts = cuts
         self._compute = compute
         self._dtype = np.dtype(dtype)
         self._known: dict[str, bytes] = {}
@@ -70,7 +78,7 @@ class SegmentMapper:
         """The numbers of all texts in a row, and the offsets between which each text's lie."""
         data, text_offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self._cuts(data)
         is_cut[text_offsets] = True
         offsets = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -85,8 +93,10 @@ class SegmentMapper:
     def _look_up(self, segments: list[str]) -> pa.Array:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        if new := [segment for segment in segments if segment not in known]:
-            known.update(zip(new, self._compute(new), strict=True))
-            self._known_bytes += sum(map(len, new))
-        return pa.array([known[segment] for segment in segments], pa.large_binary())
+        results = list(map(self._known.get, segments))
+        missing = [at for at, result in enumerate(results) if result is None]
+        new = [segments[at] for at in missing]
+        for at, segment, result in zip(missing, new, self._compute(new), strict=True):
+            results[at] = self._known[segment] = result
+        self._known_bytes += sum(map(len, new))
+        return pa.array(results, pa.large_binary())

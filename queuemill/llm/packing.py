@@ -9,11 +9,8 @@ past a segment tree that holds nothing but the open sequences. Token ids are shu
 from __future__ import annotations
 
 import itertools
-import json
 import math
-import string
 import zlib
-from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -21,13 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from queuemill.llm.batches import SegmentMapper, Step, map_batches
+from queuemill.llm.batches import Step, map_batches
 from queuemill.llm.corpus import tokenizer_file, whole_text
+from queuemill.llm.tokenizing import fast_tokenizer
 
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
-_SEGMENTS_PER_CALL = 256
 
 
 def pack_documents(
@@ -132,8 +128,7 @@ def _placer(capacity: int, shards: int) -> Step:
 
 
 def _cutter(vocabulary: str, capacity: int, end_id: int) -> Step:
-    encode = partial(_encode_segments, Tokenizer.from_str(vocabulary))
-    tokenize = SegmentMapper(_safe_cuts(json.loads(vocabulary)), encode, np.int32)
+    tokenize = fast_tokenizer(vocabulary)
 
     def cut(docs: pa.RecordBatch) -> dict:
         ids, bounds = tokenize(docs["text"])
@@ -155,32 +150,3 @@ def _cutter(vocabulary: str, capacity: int, end_id: int) -> Step:
         }
 
     return cut
-
-
-def _encode_segments(tokenizer: Tokenizer, segments: list[str]) -> Iterator[bytes]:
-    for some in itertools.batched(segments, _SEGMENTS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ids.itemsize
-        packed = ids.tobytes()
-        yield from [packed[a:b] for a, b in itertools.pairwise(edges.tolist())]
-
-
-def _safe_cuts(settings: dict) -> np.ndarray:
-    """Pairs of bytes between which the tokenizer always starts anew, whatever surrounds them.
-
-    They are known for the standard byte-level split. Any other tokenizer gets whole texts.
-    """
-    cuts = np.zeros((256, 256), bool)
-    split = settings["pre_tokenizer"] or {}
-    is_standard = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-    strips = any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-    if is_standard and not (split["add_prefix_space"] or settings["normalizer"] or strips):
-        alphanumeric = list((string.ascii_letters + string.digits).encode())
-        punctuation = list(string.punctuation.encode())
-        cuts[np.ix_(alphanumeric + punctuation, list(b" \t\r\n"))] = True
-        cuts[np.ix_(alphanumeric, punctuation)] = True
-        for token in settings["added_tokens"]:
-            for pair in itertools.pairwise(token["content"].encode()):
-                cuts[pair] = False
-    return cuts

@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuemill.llm.batches import SegmentMapper, Step, map_batches, raw_bytes
+from queuemill.llm.batches import SegmentMapper, Step, byte_pairs, map_batches, raw_bytes
 from queuemill.llm.corpus import tokenizer_file, whole_text
 
 # SentencePiece's sign for a space, its spelling of an unknown piece, and that piece's penalty.
@@ -108,7 +108,8 @@ def _encoder(model: PieceModel, decode_again: bool) -> Step:
     inside = {pair for text in model.pieces.values() for pair in itertools.pairwise(text.encode())}
     for pair in inside:
         cuts[pair] = False
-    tokenize = SegmentMapper(cuts, partial(map, _Lattice(model).best_path), np.int32)
+    best_paths = partial(map, _Lattice(model).best_path)
+    tokenize = SegmentMapper(partial(byte_pairs, cuts), best_paths, np.int32)
     spell = _Speller(model)
 
     def encode(docs: pa.RecordBatch) -> dict:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuemill.llm.batches import SegmentMapper, Step, map_batches
+from queuemill.llm.batches import SegmentMapper, Step, byte_pairs, map_batches
 from queuemill.llm.corpus import broadcast_if_few, whole_text
 from queuemill.llm.string_kernel import LONGEST_WORD, KernelMachine, SubsequenceKernel, fit_machine
 from queuemill.sources.folders import materialize, materialized
@@ -231,7 +231,7 @@ def _scorer(machine: KernelMachine) -> Step:
 
     before_space = np.zeros((256, 256), bool)
     before_space[:, list(string.whitespace.encode())] = True
-    word_margins = SegmentMapper(before_space, worst_margins, np.float32)
+    word_margins = SegmentMapper(partial(byte_pairs, before_space), worst_margins, np.float32)
 
     def score(docs: pa.RecordBatch) -> dict:
         margins, bounds = word_margins(docs["text"])

@@ -51,7 +51,7 @@ def test_the_tree_finds_the_bin_that_a_search_of_all_would(case):
 
 def test_odd_texts_get_the_tokenizers_ids(spark):
     draw = random.Random(0)
-    bits = ["a", "Z", "7", " ", " ", "\n", "\t", "'s", "'", ".", "é", "\xa0", "\x1c", "<|endoftext|>"]
+    bits = [*"aZ7  \n\n\t'.é×ж\xa0\x1c\0", "'s", "<|endoftext|>"]
     noise = ["".join(draw.choices(bits, k=30)) for _ in range(300)]
     rows = odd_rows(prose(draw, 5000), "x" * 5000, *noise)
     placed = pack_documents(documents(spark, rows), capacity=64, documents_per_shard=100)
