@@ -33,7 +33,7 @@ _SCORE_SLOPE = 4.0
 _PASSES = 4
 _LEAST_CHANCE = 0.2
 _TELLING_TEXTS = 6
-_DISGUISES_PER_WITNESS = 6
+_DISGUISES = 1000
 
 
 @dataclass(frozen=True)
@@ -170,14 +170,15 @@ def _fit(sentences: Sequence[list[str]], clean: pa.Table, training: Training) ->
     clean_costs = -training.cost * np.sqrt(clean["in_clean"].to_numpy())
     suspects = sorted({word for bag in sentences for word in bag})
 
-    witnesses = _commonest([bag[0] for bag in sentences], training.landmarks // 2)
+    worst = [bag[0] for bag in sentences]
+    witnesses = _commonest(worst, training.landmarks // 2)
     machine = KernelMachine(training.kernel, witnesses, [1.0] * len(witnesses))
     rivals = np.argsort(clean_costs, kind="stable")[: training.landmarks // 4]
     for _ in range(_PASSES):
         margins = machine.margins(clean_words, machine.weights())
         nearest = np.argsort(-margins, kind="stable")[: training.landmarks]
         rivals = np.union1d(rivals, nearest)
-        disguises = _disguises(witnesses)
+        disguises = _disguises(worst)
         costs = [training.cost] * len(witnesses) + [training.cost / 10] * len(disguises)
         machine = fit_machine(
             training.kernel,
@@ -207,10 +208,15 @@ def _commonest(words: list[str], count: int) -> list[str]:
 
 
 def _disguises(words: list[str]) -> list[str]:
-    """The words with a letter put in, so that the margin leaves room for such spellings."""
+    """Some of the words with a letter repeated or put in, for the margin to leave room for."""
     draw = random.Random(0)
-    cuts = [(word, draw.randint(1, len(word))) for word in words * _DISGUISES_PER_WITNESS]
-    return [word[:at] + draw.choice(string.ascii_lowercase) + word[at:] for word, at in cuts]
+
+    def disguised(word: str) -> str:
+        at = draw.randint(1, len(word))
+        extra = draw.choice([*draw.choices(string.ascii_lowercase, k=2), word[at - 1] * 2])
+        return word[:at] + extra + word[at:]
+
+    return sorted({disguised(word) for word in draw.choices(words, k=_DISGUISES)})
 
 
 def _scorer(machine: KernelMachine) -> Step:
