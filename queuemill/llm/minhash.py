@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,14 @@ class Similarity:
     percent: int = 80
     coordinates: int = 64
     miss_chance: float = 1e-5
+    # The match threshold: on how many coordinates two signatures must agree.
+    least_collisions: int = field(init=False)
 
-    @property
-    def least_collisions(self) -> int:
-        """The match threshold: on how many coordinates two signatures must agree."""
+    def __post_init__(self):
         n, p = self.coordinates, self.percent / 100
         chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return max(1, sum(tail <= self.miss_chance for tail in itertools.accumulate(chances)))
+        unlikely = sum(tail <= self.miss_chance for tail in itertools.accumulate(chances))
+        object.__setattr__(self, "least_collisions", max(1, unlikely))
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -64,45 +65,43 @@ def signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return least
 
 
-def join_tile(tile: pa.Table, percent: int, least_collisions: int) -> pa.Table:
-    """Link the ``probes`` of a tile to its ``indexed`` sets, as far as that joins new groups.
+def join_tile(
+    sets: pa.Table, groups: np.ndarray, probes: np.ndarray, indexed: np.ndarray, by: Similarity
+) -> np.ndarray:
+    """Join the ``probes`` with the ``indexed`` sets, and return the groups that the links leave.
 
     A probe merges only the short posting lists of its ``prefix``, which every match must be in.
     In its long lists it skips straight to those candidates by binary search (Sarawagi and Kirpal,
     "Efficient set joins on similarity predicates", 2004). Candidates with enough collisions are
-    confirmed on their full sets. Sets of one ``group`` are known to be connected already.
+    confirmed on their full sets. Sets that are in one group already are never compared.
     """
-    size = len(tile)
-    nodes, groups = tile["node"].to_pylist(), tile["group"].to_numpy().copy()
-    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-    keyed = signatures + np.arange(signatures.shape[1])
+    size, groups = len(sets), groups.copy()
+    signatures = sets["signature"].combine_chunks().flatten().to_numpy().reshape(size, -1)
+    keyed = signatures + np.arange(by.coordinates)
     lists = np.unique(keyed, return_inverse=True)[1].reshape(size, -1)
-    indexed = np.flatnonzero(tile["indexed"].to_numpy())
     postings = np.sort((lists[indexed] * size + indexed[:, None]).ravel())
     members = postings % size
     bounds = np.searchsorted(postings, np.arange(lists.max() + 2) * size).tolist()
-    sizes, bitmaps = _bitmaps([np.frombuffer(it, np.uint64) for it in tile["shingles"].to_pylist()])
+    sizes, bitmaps = _bitmaps([np.frombuffer(it, np.uint64) for it in sets["shingles"].to_pylist()])
 
-    links = []
-    for probe in np.flatnonzero(tile["probes"].to_numpy()).tolist():
-        prefix = tile["prefix"][probe].values.to_numpy()
+    prefixes = sets["prefix"].combine_chunks()
+    for probe in probes.tolist():
+        is_foreign = groups != groups[probe]
+        if not is_foreign[indexed].any():
+            continue
+        prefix = prefixes[probe].values.to_numpy()
         merged = [members[bounds[at] : bounds[at + 1]] for at in lists[probe, prefix].tolist()]
         collisions = np.bincount(np.concatenate(merged), minlength=size)
-        candidates = np.flatnonzero((collisions > 0) & (groups != groups[probe]))
-        if not len(candidates):
-            continue
+        candidates = np.flatnonzero((collisions > 0) & is_foreign)
         sought = np.delete(lists[probe], prefix)[:, None] * size + candidates
         found = postings.take(np.searchsorted(postings, sought), mode="clip") == sought
-        matches = candidates[collisions[candidates] + found.sum(axis=0) >= least_collisions]
+        matches = candidates[collisions[candidates] + found.sum(axis=0) >= by.least_collisions]
 
         common = np.bitwise_count(bitmaps[matches] & bitmaps[probe]).sum(axis=1, dtype=np.int64)
-        alike = 100 * common >= percent * (sizes[matches] + sizes[probe] - common)
-        for other in matches[alike].tolist():
-            if groups[other] != groups[probe]:
-                links.append((nodes[probe], nodes[other]))
-                groups[groups == groups[other]] = groups[probe]
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        alike = 100 * common >= by.percent * (sizes[matches] + sizes[probe] - common)
+        if alike.any():
+            groups[np.isin(groups, groups[matches[alike]])] = groups[probe]
+    return groups
 
 
 def _bitmaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

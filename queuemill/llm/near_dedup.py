@@ -5,17 +5,20 @@
    they collide in enough lists. So only a set with that many shared lists is a contender, and two
    that match meet in the prefix of both: their few rarest lists. Boilerplate, whose lists are
    long, thereby drops out.
-3. Contenders are dealt into blocks of bounded size around a hub, the most typical set in their
-   prefix lists. Joining each block with its hub connects a group of any size at linear cost.
+3. Each contender goes to a hub, the most typical set in its prefix lists. Joining the hub with
+   one bounded block of its followers after another connects a group of any size at linear cost.
 4. Where a prefix list still holds several groups, the blocks with its strays are joined with the
-   list's other blocks, pair by pair. That finds every remaining link.
+   list's other blocks, pair by pair. That finds every remaining link. A set takes no part if the
+   shingles that it alone has already rule out a link, as they do for most pages of a template.
 
 Collisions are counted, and links confirmed on full sets, within tiles of at most two blocks. A
-tile returns only links that join groups, so the pairs within a group are never listed.
+tile returns only which groups it joined, so the pairs within a group are never listed.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 
@@ -25,15 +28,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuemill.llm.batches import Step, map_batches
+from queuemill.llm.batches import Step, map_batches, raw_bytes
 from queuemill.llm.corpus import broadcast_if_few, whole_text
 from queuemill.llm.minhash import Similarity, join_tile, permutations, shingle_set, signature
 from queuemill.operators.graphs import connected_components
 from queuemill.sources.folders import materialize, materialized
 
 _LIST = ["coordinate", "value"]
-# A set takes one place in a block for every so many shingles.
-_SHINGLES_PER_PLACE = 2048
+_SET = ["signature", "prefix", "shingles"]
+_BLOCK_BYTES = 4 << 20
+
+# Writes a table that lasts until the operator is done, and reads it back.
+_Store = Callable[[DataFrame], DataFrame]
 
 
 def near_duplicate_groups(
@@ -68,13 +74,11 @@ def near_duplicate_groups(
             .agg(F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        contenders = stored(_contenders(sets, similarity))
-        contenders = stored(_with_shingles(contenders, texts, similarity))
-        groups = _connect(contenders, similarity, block_size)
+        contenders = stored(_contenders(sets, similarity, stored))
+        followers = stored(_with_hubs_and_shingles(contenders, texts, similarity, stored))
+        members = stored(_joined_with_hubs(followers, similarity, block_size))
+        linked = _smallest_ids(members, _stray_links(members, similarity, stored), stored)
 
-        groups = stored(groups.join(contenders.select("node", "first_id"), "node"))
-        smallest = stored(groups.groupBy("group").agg(F.min("first_id").alias("smallest_id")))
-        linked = groups.join(smallest, "group").select("node", "smallest_id")
         by_digest = sets.select("digest", "node", "first_id").join(linked, "node", "left")
         component_id = F.coalesce("smallest_id", "first_id", "doc_id")
         result = sketches.join(by_digest, "digest", "left").select(
@@ -103,10 +107,10 @@ def _sketcher(similarity: Similarity) -> Step:
     return sketch
 
 
-def _contenders(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _contenders(sets: DataFrame, similarity: Similarity, stored: _Store) -> DataFrame:
     """The sets that can match another, with their ``prefix`` and how ``typical`` they are."""
     postings = sets.select("node", F.posexplode("signature").alias(*_LIST))
-    shared = materialize(postings.groupBy(_LIST).count().where(F.col("count") > 1))
+    shared = stored(postings.groupBy(_LIST).count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "coordinate")))["coordinate"]
     spare = F.size("lists") - similarity.least_collisions
     return (
@@ -119,107 +123,154 @@ def _contenders(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _with_shingles(contenders: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Read the texts of the contenders alone once more, for their full sets."""
+def _with_hubs_and_shingles(
+    contenders: DataFrame, texts: DataFrame, similarity: Similarity, stored: _Store
+) -> DataFrame:
+    """Add each contender's ``hub``, its full set and how many of those shingles are ``shared``.
 
-    def shingle(docs: pa.RecordBatch) -> dict:
-        sets = [shingle_set(text, similarity.width).tobytes() for text in docs["text"].to_pylist()]
-        return {"digest": list(map(xxhash.xxh3_128_digest, sets)), "shingles": sets}
-
-    wanted = broadcast_if_few(contenders.select(F.col("first_id").alias("doc_id")))
-    chosen = texts.join(wanted, "doc_id", "left_semi")
-    full_sets = map_batches(chosen, lambda: shingle, "digest BINARY, shingles BINARY")
-    places = F.ceil(F.octet_length("shingles") / (8 * _SHINGLES_PER_PLACE))
-    return contenders.join(full_sets.distinct(), "digest").withColumn("places", places)
-
-
-def _connect(contenders: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """The ``group`` of each ``node`` that has a link."""
-    prefixes = contenders.select(
-        "node",
-        "typical",
-        F.inline(F.transform("prefix", lambda at: _posting(at, F.col("signature")[at]))),
+    Only the contenders' texts are read again.
+    """
+    postings = _prefix_postings(contenders, "node", "typical")
+    pivots = stored(postings.groupBy(_LIST).agg(F.max(F.struct("typical", "node")).alias("pivot")))
+    hubs = (
+        postings.join(pivots, _LIST)
+        .groupBy("node")
+        .agg(
+            F.max("pivot")["node"].alias("hub"),
+            F.bool_or(F.col("pivot.node") == F.col("node")).alias("may_be_hub"),
+        )
     )
-    most_typical = F.max(F.struct("typical", "node"))
-    pivots = materialize(prefixes.groupBy(_LIST).agg(most_typical.alias("pivot")))
-    postings = materialize(prefixes.join(pivots, _LIST).select(*_LIST, "node", "pivot"))
-    hubs = postings.groupBy("node").agg(F.max("pivot")["node"].alias("hub"))
-    hubs = materialize(hubs.join(contenders.select("node", "places"), "node"))
-
-    tiles = _tiles_around_hubs(_in_blocks(hubs, ["hub"], block_size))
-    links = materialize(_join_tiles(tiles, contenders, similarity))
-    groups = _groups(links)
-
-    group = F.coalesce("group", "node")
-    grouped = materialize(hubs.join(groups, "node", "left").withColumn("group", group))
-    tiles = _tiles_for_strays(grouped, postings, block_size)
-    more = materialize(_join_tiles(tiles, contenders, similarity))
-    return groups if more.isEmpty() else _groups(links.unionByName(more))
 
+    def shingle(docs: pa.RecordBatch) -> dict:
+        sets = [shingle_set(text, similarity.width) for text in docs["text"].to_pylist()]
+        digests = zip(map(xxhash.xxh3_128_digest, sets), docs["digest"].to_pylist())
+        return {
+            "node": docs["node"],
+            "shingles": [shingles.tobytes() for shingles in sets],
+            "hashes": [shingles.view(np.int64) for shingles in sets],
+            "is_it": [found == sought for found, sought in digests],
+        }
 
-def _posting(coordinate: Column, value: Column) -> Column:
-    return F.struct(coordinate.alias("coordinate"), value.alias("value"))
+    wanted = broadcast_if_few(contenders.selectExpr("first_id AS doc_id", "node", "digest"))
+    schema = "node BIGINT, shingles BINARY, hashes ARRAY<BIGINT>, is_it BOOLEAN"
+    full_sets = map_batches(texts.join(wanted, "doc_id"), lambda: shingle, schema).where("is_it")
+    full_sets = stored(full_sets.withColumn("size", F.size("hashes").cast("long")))
+    own = (
+        full_sets.select("node", F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
+        .where(F.col("node") == F.col("last_node"))
+        .groupBy("node")
+        .count()
+    )
+    return (
+        contenders.join(hubs, "node")
+        .join(full_sets.select("node", "shingles", "size").dropDuplicates(["node"]), "node")
+        .join(own, "node", "left")
+        .withColumn("shared", F.col("size") - F.zeroifnull("count"))
+        .drop("digest", "count")
+    )
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """Name each connected group after one of its nodes."""
-    labels = materialize(connected_components(links))
-    names = materialize(labels.groupBy("component").agg(F.min("node").alias("group")))
-    return labels.join(names, "component").drop("component")
+def _prefix_postings(sets: DataFrame, *columns: str) -> DataFrame:
+    def posting(at: Column) -> Column:
+        return F.struct(at.alias("coordinate"), F.col("signature")[at].alias("value"))
 
+    return sets.select(*columns, F.inline(F.transform("prefix", posting)))
 
-def _in_blocks(nodes: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    """Add ``block``: the keys, and a salt that splits their nodes into as many as they fill."""
-    needed = nodes.groupBy(keys).agg(F.ceil(F.sum("places") / block_size).alias("salts"))
-    salt = F.pmod(F.xxhash64("node"), F.coalesce("salts", F.lit(1))).alias("salt")
-    crowded = materialize(needed.where(F.col("salts") > 1))
-    return nodes.join(crowded, keys, "left").withColumn("block", F.struct(*keys, salt))
 
+def _joined_with_hubs(followers: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Add ``group``, a node that the set is connected with, and its ``block`` for the next step.
 
-def _tiles_around_hubs(blocked: DataFrame) -> DataFrame:
-    members = blocked.select(
-        F.col("block").alias("tile"), F.explode(F.array("node", "hub")).alias("node")
+    Spark may split a hub's followers over any number of tasks, since each row brings the hub along.
+    """
+    hubs = followers.where("may_be_hub").select(F.col("node").alias("hub"), F.struct(*_SET))
+    paired = followers.join(hubs.toDF("hub", "hub_set"), "hub").sortWithinPartitions("hub", "node")
+    schema = f"{followers.schema.toNullable().toDDL()}, group BIGINT, block BIGINT"
+    return map_batches(paired, partial(_hub_joiner, similarity, block_size), schema)
+
+
+def _hub_joiner(similarity: Similarity, block_size: int) -> Step:
+    # Sets that reach their hub fill blocks of their own, which so need never meet each other.
+    filling: dict[bool, tuple[int, int, int, int]] = {}
+
+    def block_for(node: int, hub: int, group: int, size: int) -> int:
+        owner, block, count, used = filling.get(group == hub, (None, 0, 0, 0))
+        if owner != hub or count == block_size or used > _BLOCK_BYTES:
+            block, count, used = node, 0, 0
+        filling[group == hub] = hub, block, count + 1, used + size
+        return block
+
+    def join(rows: pa.RecordBatch) -> dict:
+        nodes, hubs = rows["node"].to_numpy(), rows["hub"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(hubs)) + 1).tolist(), len(rows)]
+        groups = []
+        for first, end in itertools.pairwise(edges):
+            for start in range(first, end, block_size):
+                some = slice(start, min(start + block_size, end))
+                hub_set = pa.Table.from_struct_array(rows["hub_set"][start : start + 1])
+                sets = pa.concat_tables([hub_set, pa.Table.from_batches([rows[some].select(_SET)])])
+                everyone = np.arange(len(sets))
+                labels = np.append(hubs[start], nodes[some])
+                joined = join_tile(sets, labels, everyone, everyone, similarity)
+                groups += np.where(joined == joined[0], hubs[start], joined)[1:].tolist()
+        sizes = np.diff(raw_bytes(rows["shingles"])[1]).tolist()
+        blocks = list(map(block_for, nodes.tolist(), hubs.tolist(), groups, sizes))
+        return dict(zip(rows.column_names, rows.columns), group=groups, block=blocks)
+
+    return join
+
+
+def _stray_links(members: DataFrame, similarity: Similarity, stored: _Store) -> DataFrame:
+    """Links between groups. A list's strays are outside its leading group; each link has one."""
+
+    def may_link(other_size: Column) -> Column:
+        """Whether a set could be alike to one of this size that had all of its shared shingles."""
+        shared = F.col("shared")
+        return 100 * shared >= similarity.percent * (F.col("size") + other_size - shared)
+
+    hopeful = members.where(may_link(F.col("shared")))
+    postings = _prefix_postings(hopeful, "node", "typical", "group", "block", "size", "shared")
+    lists = postings.groupBy(_LIST).agg(
+        F.max_by("group", "typical").alias("leading"),
+        F.min("size").alias("least_size"),
+        (F.min("group") != F.max("group")).alias("is_mixed"),
     )
-    roles = {"group": F.col("node"), "probes": F.lit(True), "indexed": F.lit(True)}
-    return members.distinct().withColumns(roles)
-
-
-def _tiles_for_strays(grouped: DataFrame, postings: DataFrame, block_size: int) -> DataFrame:
-    """A list's strays are its sets outside its pivot's group. Any missing link has one."""
-
-    def group_of(role: str) -> DataFrame:
-        return grouped.select(F.col("node").alias(role), F.col("group").alias(f"{role}_group"))
-
-    # Sets that reached their hub get blocks of their own, which so need not meet each other.
-    reached = F.col("group") == F.col("hub_group")
-    sorted_out = grouped.join(group_of("hub"), "hub").withColumn("reached", reached)
-    blocked = _in_blocks(sorted_out, ["hub", "reached"], block_size)
-    blocked = materialize(blocked.select("node", "group", "block"))
-
-    listed = materialize(
-        postings.withColumn("pivot", F.col("pivot.node"))
-        .join(group_of("pivot"), "pivot")
-        .join(blocked, "node")
+    stray = F.when(F.col("group") != F.col("leading"), F.col("node"))
+    listed = stored(
+        postings.join(stored(lists.where("is_mixed")), _LIST)
+        .where(may_link(F.col("least_size")))
         .groupBy(*_LIST, "block")
-        .agg(F.bool_or(F.col("group") != F.col("pivot_group")).alias("has_stray"))
-    )
-    strays = listed.where("has_stray").select(*_LIST, F.col("block").alias("other"))
-    tile = F.sort_array(F.array("block", "other")).alias("tile")
-    tiles = strays.join(listed, _LIST).select(tile).distinct()
-    return (
-        tiles.select("tile", F.explode(F.array_distinct("tile")).alias("block"))
-        .join(blocked, "block")
-        .withColumn("probes", F.col("block") == F.col("tile")[0])
-        .withColumn("indexed", F.col("block") == F.col("tile")[1])
-        .drop("block")
+        .agg(F.collect_list("node").alias("nodes"), F.collect_list(stray).alias("strays"))
     )
+    strays = listed.where(F.size("strays") > 0).selectExpr(*_LIST, "block AS other", "strays")
+    ends = F.least("block", "other").alias("probing"), F.greatest("block", "other").alias("indexed")
+    # A tile takes only those sets of its two blocks that meet in a list.
+    meeting = F.array_distinct(F.flatten(F.collect_list(F.concat("strays", "nodes"))))
+    tiles = strays.join(listed.drop("strays"), _LIST).groupBy(*ends).agg(meeting.alias("nodes"))
 
+    def join(tile: pa.Table) -> pa.Table:
+        blocks, groups = tile["block"].to_numpy(), tile["group"].to_numpy()
+        sides = [np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("probing", "indexed")]
+        joined = join_tile(tile, groups, *sides, similarity)
+        a, b = np.unique([groups[joined != groups], joined[joined != groups]], axis=1)
+        return pa.table({"a": a, "b": b})
 
-def _join_tiles(members: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
-    percent, least_collisions = similarity.percent, similarity.least_collisions
+    return (
+        tiles.select("probing", "indexed", F.explode("nodes").alias("node"))
+        .join(members.select("node", "block", "group", *_SET), "node")
+        .groupBy("probing", "indexed")
+        .applyInArrow(join, "a BIGINT, b BIGINT")
+    )
 
-    def join(tile: pa.Table) -> pa.Table:
-        return join_tile(tile.sort_by("node"), percent, least_collisions)
 
-    sets = contenders.select("node", "signature", "prefix", "shingles")
-    return members.join(sets, "node").groupBy("tile").applyInArrow(join, "a BIGINT, b BIGINT")
+def _smallest_ids(members: DataFrame, links: DataFrame, stored: _Store) -> DataFrame:
+    """For each ``node``, the ``smallest_id`` of all the documents that it is connected with."""
+    hub_links = members.where("may_be_hub").selectExpr("node AS a", "group AS b")
+    components = connected_components(links.unionByName(hub_links)).toDF("group", "component")
+    lone_group = F.when(F.col("component").isNull(), F.col("group"))
+    labelled = members.join(components, "group", "left").select(
+        "node", "first_id", F.struct("component", lone_group.alias("group")).alias("label")
+    )
+    smallest = stored(labelled.groupBy("label").agg(F.min("first_id").alias("smallest_id")))
+    return labelled.join(smallest, "label").select("node", "smallest_id")
