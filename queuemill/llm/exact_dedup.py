@@ -31,6 +31,8 @@ def exact_duplicate_groups(
     time, and is kept each time if it has the largest id. A row without a ``doc_id`` is kept only
     if no row of its group has one. ``chunk_bytes``, the usual size of a chunk, and
     ``digest_bits`` affect the cost alone.
+
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     chunked = (

@@ -35,6 +35,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     equal URLs by ``page_id``. One that shares all of the page's text is a copy, such as a repeated
     row, and is passed over. A page that is alone on its host, or whose URL is null or has no
     host, is judged by its markup alone.
+
+    Pages may have any length, other columns are ignored, and an empty table gives no rows.
     """
     url = whole_text("url")
     parsed = pages.select(

@@ -57,6 +57,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Return ``doc_id`` and the ``tree`` of each row's text, without a shuffle.
 
     Repeated rows and rows without a ``doc_id`` get their tree like any other.
+
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", merkle_tree(whole_text()).alias("tree"))
 

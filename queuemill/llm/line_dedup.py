@@ -44,6 +44,8 @@ def remove_repeated_blocks(
 
     Earlier means a smaller ``doc_id``, with null first and ties settled by a hash of the text.
     Repeated rows are one document and get the same result. Null and empty texts stay as they are.
+
+    Texts may have any length, other columns any name, and an empty table gives no rows.
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("content"))
     lines = F.transform(F.split(whole_text(), "\n"), _describe)

@@ -78,6 +78,8 @@ def find_secrets(
 
     ``postings`` may be a stored index from :func:`trigram_postings`. A null or empty text has no
     secrets. Repeated rows and rows without a ``doc_id`` are scanned like any other.
+
+    Texts may have any length, other columns any name, and an empty table gives no rows.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     key, may_match = spare_name(), spare_name()

@@ -89,6 +89,8 @@ def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
 
     Every word of every text is scored, without a shuffle. A text that is null or has no letters
     scores 0. Repeated rows and rows without a ``doc_id`` are scored like any other.
+
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", _plain(whole_text()).alias("text"))
     margins = map_batches(texts, partial(_scorer, machine), "doc_id BIGINT, margin DOUBLE")

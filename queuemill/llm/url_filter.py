@@ -76,6 +76,8 @@ def judge_urls(
     vocabulary does. It is sought in the whole URL, percent-decoded and in any case, and a term
     counts only where no letter touches it, so ``sussex`` holds none. Repeated rows and rows
     without a ``page_id`` are judged like any other.
+
+    URLs may have any length, other columns are ignored, and an empty table gives no rows.
     """
     scanned = map_batches(
         pages.select("page_id", whole_text("url")),
