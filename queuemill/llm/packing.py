@@ -2,8 +2,8 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). Pieces are dealt by hash into shards, so every shard has the corpus's mix of
-lengths, whatever its sources are. Spark sorts each shard by falling length, and the pieces stream
-past a segment tree that holds nothing but the open sequences. Token ids are shuffled once.
+lengths, whatever its sources are. Spark sorts each shard by falling length, and the lengths
+stream past a segment tree that holds nothing but the open sequences. Token ids are shuffled once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 import zlib
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -52,14 +53,22 @@ def pack_documents(
     pieces = map_batches(texts, partial(_cutter, vocabulary, capacity, end_id), _PIECE + ids)
 
     shards = max(1, math.ceil(texts.count() / documents_per_shard))
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     identity = ["doc_id", "piece", "ids_crc32"]
     longest_first = (
         pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
+        .repartitionById(tasks, "shard")
         .sortWithinPartitions("shard", F.desc("length"), *identity)
     )
-    placed = f"{_PIECE}, sequence_id BIGINT, offset BIGINT{ids}"
-    return map_batches(longest_first, partial(_placer, capacity, shards), placed)
+
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _place(batches, capacity, shards)
+
+    # A piece's place depends on those before it, so Spark must neither move nor repeat this step.
+    placing = F.arrow_udf(place, "sequence_id BIGINT, offset BIGINT").asNondeterministic()
+    described = [name for name in pieces.columns if name != "ids"]
+    placed = longest_first.withColumn("place", placing("shard", "length"))
+    return placed.select(*described, "place.*", *pieces.columns[len(described) :])
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -111,20 +120,20 @@ class OpenBins:
             node //= 2
 
 
-def _placer(capacity: int, shards: int) -> Step:
-    bins: dict[int, OpenBins] = {}
-
-    def place(pieces: pa.RecordBatch) -> dict:
+def _place(
+    batches: Iterator[tuple[pa.Array, pa.Array]], capacity: int, shards: int
+) -> Iterator[pa.Array]:
+    current, bins = None, None
+    for batch in batches:
         sequences, offsets = [], []
-        for shard, length in zip(pieces["shard"].to_pylist(), pieces["length"].to_pylist()):
-            if shard not in bins:
-                bins[shard] = OpenBins(capacity)
-            number, offset = bins[shard].place(length)
+        for shard, length in zip(*(column.to_pylist() for column in batch)):
+            if shard != current:
+                current, bins = shard, OpenBins(capacity)
+            number, offset = bins.place(length)
             sequences.append(number * shards + shard)
             offsets.append(offset)
-        return dict(zip(pieces.column_names, pieces.columns), sequence_id=sequences, offset=offsets)
-
-    return place
+        columns = [pa.array(column, pa.int64()) for column in (sequences, offsets)]
+        yield pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
 
 def _cutter(vocabulary: str, capacity: int, end_id: int) -> Step:
