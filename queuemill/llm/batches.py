@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = 4 << 20
-_REMEMBERED_BYTES = 6 << 20
+_BATCH_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_REMEMBERED_BYTES = 24 << 20
 
 Step = Callable[[pa.RecordBatch], Mapping[str, Sequence]]
 
@@ -19,8 +23,11 @@ Step = Callable[[pa.RecordBatch], Mapping[str, Sequence]]
 def map_batches(rows: DataFrame, start_task: Callable[[], Step], schema: str) -> DataFrame:
     """Run ``start_task`` in each task, and the step it returns on a few megabytes at a time.
 
-    A step returns the columns of ``schema`` by name.
+    A step returns the columns of ``schema`` by name. Spark's own batches of long texts would take
+    hundreds of megabytes outside the heap, so a session that sets no size for them is given one.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -29,18 +36,27 @@ def map_batches(rows: DataFrame, start_task: Callable[[], Step], schema: str) ->
         for batch in _bounded(batches):
             step = step or start_task()
             yield pa.RecordBatch.from_pydict(dict(step(batch)), arrow_schema)
+        del step
+        _return_freed_memory()
 
     return rows.mapInArrow(run, struct)
 
 
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if batch.nbytes > _BATCH_BYTES and len(batch) > 1:
+        if batch.nbytes > 2 * _BATCH_BYTES and len(batch) > 1:
             yield from _bounded([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
         elif len(batch):
             yield batch
 
 
+def _return_freed_memory() -> None:
+    """An idle worker would otherwise keep what its largest task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between which each text lies."""
     texts = texts.cast(pa.large_binary())
@@ -71,8 +87,7 @@ class SegmentMapper:
         self._cuts = cuts
         self._compute = compute
         self._dtype = np.dtype(dtype)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts in a row, and the offsets between which each text's lie."""
@@ -85,18 +100,25 @@ class SegmentMapper:
         segments = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
         distinct = segments.dictionary_encode()
-        results = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        results = self._look_up(distinct.dictionary)
         numbers, number_offsets = raw_bytes(results.take(distinct.indices))
         bounds = number_offsets[np.searchsorted(offsets, text_offsets)] // self._dtype.itemsize
         return numbers.view(self._dtype), bounds
 
-    def _look_up(self, segments: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        results = list(map(self._known.get, segments))
-        missing = [at for at, result in enumerate(results) if result is None]
-        new = [segments[at] for at in missing]
-        for at, segment, result in zip(missing, new, self._compute(new), strict=True):
-            results[at] = self._known[segment] = result
-        self._known_bytes += sum(map(len, new))
-        return pa.array(results, pa.large_binary())
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._results = pa.array([], pa.large_binary())
+
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        if self._known.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(self._known, segments).fill_null(-1).to_numpy()
+        rows = np.full(len(segments), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = segments.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        results = list(self._compute(new.to_numpy(zero_copy_only=False).tolist()))
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, pa.array(results, pa.large_binary())])
+        return self._results.take(rows)

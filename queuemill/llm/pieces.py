@@ -165,7 +165,8 @@ class _Lattice:
         self._score_of = {text: model.scores[number] for number, text in model.pieces.items()}
         self._lengths = {number: len(text) for number, text in model.pieces.items()}
         self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        survives = partial(_survives_merging, model.pieces, self._score_of)
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(survives)
 
     def best_path(self, text: str) -> bytes:
         """The ids of the best segmentation, as 32-bit integers."""
@@ -206,16 +207,19 @@ class _Lattice:
         byte_ids = self._model.byte_ids
         return [byte_ids[byte] for byte in char.encode()] if byte_ids else [self._model.unknown_id]
 
-    def _survives_merging(self, left: int, right: int) -> bool:
-        wanted = [self._model.pieces[piece] for piece in (left, right) if piece != _NO_PIECE]
-        parts = list("".join(wanted))
-        while len(parts) > 1:
-            gains = [self._score_of.get(a + b, -math.inf) for a, b in itertools.pairwise(parts)]
-            at = gains.index(max(gains))
-            if gains[at] == -math.inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == wanted
+
+def _survives_merging(
+    pieces: Mapping[int, str], score_of: Mapping[str, float], left: int, right: int
+) -> bool:
+    wanted = [pieces[piece] for piece in (left, right) if piece != _NO_PIECE]
+    parts = list("".join(wanted))
+    while len(parts) > 1:
+        gains = [score_of.get(a + b, -math.inf) for a, b in itertools.pairwise(parts)]
+        at = gains.index(max(gains))
+        if gains[at] == -math.inf:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == wanted
 
 
 class _Speller:
