@@ -237,17 +237,18 @@ def _stray_links(members: DataFrame, similarity: Similarity, stored: _Store) ->
         (F.min("group") != F.max("group")).alias("is_mixed"),
     )
     stray = F.when(F.col("group") != F.col("leading"), F.col("node"))
+    # Grouping by the join's own key would keep its partitioning, in which no list can be split.
     listed = stored(
         postings.join(stored(lists.where("is_mixed")), _LIST)
         .where(may_link(F.col("least_size")))
-        .groupBy(*_LIST, "block")
+        .groupBy(F.struct(*_LIST).alias("list"), "block")
         .agg(F.collect_list("node").alias("nodes"), F.collect_list(stray).alias("strays"))
     )
-    strays = listed.where(F.size("strays") > 0).selectExpr(*_LIST, "block AS other", "strays")
+    strays = listed.where(F.size("strays") > 0).selectExpr("list", "block AS other", "strays")
     ends = F.least("block", "other").alias("probing"), F.greatest("block", "other").alias("indexed")
     # A tile takes only those sets of its two blocks that meet in a list.
     meeting = F.array_distinct(F.flatten(F.collect_list(F.concat("strays", "nodes"))))
-    tiles = strays.join(listed.drop("strays"), _LIST).groupBy(*ends).agg(meeting.alias("nodes"))
+    tiles = strays.join(listed.drop("strays"), "list").groupBy(*ends).agg(meeting.alias("nodes"))
 
     def join(tile: pa.Table) -> pa.Table:
         blocks, groups = tile["block"].to_numpy(), tile["group"].to_numpy()
