@@ -8,7 +8,7 @@ from queuemill.sources.folders import Folder
 from queuemill.sources.formats import CSV, PARQUET
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import QueueStore
-from queuemill.streaming.capped import BatchCap, CappedConsumer, removing_consumer
+from queuemill.streaming.capped import BatchCap, CappedConsumer, StoreBatches, removing_consumer
 from queuemill.streaming.handlers import BatchCounts, fan_out, mapped, print_rows, publish_to
 from queuemill.streaming.runner import BACKLOG, Schedule, consume, consuming, save_stream
 from queuemill.streaming.state import KeyedTable, Ledger
@@ -27,6 +27,7 @@ __all__ = [
     "Ledger",
     "QueueStore",
     "Schedule",
+    "StoreBatches",
     "build_envelope",
     "build_session",
     "consume",

@@ -25,7 +25,7 @@ from queuemill.sources.markers import Marker
 from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import DEFAULT_QUEUE, DEFAULT_VIRTUAL_HOST, QueueStore
 from queuemill.sources.tables import stream_queue, stream_table
-from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES, removing_consumer
+from queuemill.streaming.capped import DEFAULT_MAX_MESSAGES, StoreBatches, removing_consumer
 from queuemill.streaming.handlers import mapped, publish_to
 from queuemill.streaming.options import ConsumerOptions
 from queuemill.streaming.runner import BACKLOG, DEFAULT_TIME_LIMIT_MS, Schedule, consume
@@ -107,10 +107,8 @@ def consume_and_remove(
         due = deliveries.where(in_round(round_no, "delivered_at", restart_at))
         consume(due, publish_to(queues, queue, keep_ids=True), work / f"producer-{round_no}")
 
-        def save(batch: DataFrame, batch_id: int) -> None:
-            rows = batch.select("delivery_id", F.lit(round_no).alias("round_no"), "body")
-            output.write(rows, first_batch_id + batch_id)
-
+        columns = "delivery_id", F.lit(round_no).alias("round_no"), "body"
+        save = StoreBatches(output, columns, first_batch_id)
         consumer = removing_consumer(queues, queue, work / f"consumer-{consumers}", options.cap)
         consumer.run(save, Schedule(options.time_limit_ms, drains=True))
         finished.change((consumers, first_batch_id), (consumers + 1, output.next_batch_id()))

@@ -23,18 +23,24 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: Schema, file_format: FileFormat = PARQUET):
         self.folder = folder
         self._schema = as_struct(schema)
-        self._format = file_format
+        self.file_format = file_format
+
+    def write(self, rows: DataFrame | Folder, batch_id: int) -> None:
+        """Store a batch. The method can serve as a stream's handler as it is.
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. The method can serve as a stream's handler as it is."""
+        A folder whose files have the table's format and columns is moved in, without a Spark job.
+        """
         if batch_id == 0:
             self.folder.claim_for_stream()
-        self.folder.write_once(f"batch_id={batch_id}", self._format.writer(rows).save)
+        if not isinstance(rows, Folder):
+            self.folder.write_once(f"batch_id={batch_id}", self.file_format.writer(rows).save)
+        elif not self.has_batch(batch_id):
+            rows.move_to(self.folder / f"batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
         schema = StructType([*self._schema, StructField("batch_id", LongType())])
-        return self._format.read(self.folder, schema)
+        return self.file_format.read(self.folder, schema)
 
     def next_batch_id(self) -> int:
         """The id that follows the newest stored batch."""
@@ -45,7 +51,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, without listing the others."""
-        return self._format.read(self.folder / f"batch_id={batch_id}", self._schema)
+        return self.file_format.read(self.folder / f"batch_id={batch_id}", self._schema)
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the newest batch, for streams that emit their whole result each time."""

@@ -3,25 +3,35 @@
 Spark's file source can limit the bytes that it takes in at a time, but not the rows. Each intake
 is therefore spooled into files of one slice each, handed over a few files at a time, and dropped
 again before the next one. Each file is read as a partition, so no message is shuffled or sorted.
+
+A Spark job costs far more than a thousand messages do. Batches that are only to be stored are
+therefore spooled in their final form, a folder each, and storing one takes a rename and no job.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from queuemill.session import overriding
 from queuemill.sources.folders import Folder
+from queuemill.sources.formats import PARQUET, FileFormat, Schema
 from queuemill.sources.markers import Marker
+from queuemill.sources.outputs import BatchTable
 from queuemill.sources.queues import QueueStore
 from queuemill.streaming.runner import BACKLOG, Handler, Schedule, consume
 
 DEFAULT_MAX_MESSAGES = 1000
 
 _SLICES_PER_CORE = 16
+_FILE_SYSTEM_THREADS = 8
+# A spool is "<slices per batch>/<file>" or, in final form, "final-<batches>/<batch>/<file>".
+_FINAL = "final-"
 # No file is this large, so none is split, and opening one fills a partition, so none is shared.
 _ONE_FILE_PER_PARTITION = {
     "spark.sql.files.maxPartitionBytes": "1t",
@@ -60,6 +70,23 @@ class BatchCap:
 DEFAULT_CAP = BatchCap()
 
 
+@dataclass(frozen=True)
+class StoreBatches:
+    """A handler that stores ``columns`` of each message in a table, from ``first_batch_id`` on.
+
+    A column may depend only on its own message. A :class:`CappedConsumer` works them out while
+    it spools, and then hands over each batch as a folder of the table's files.
+    """
+
+    table: BatchTable
+    columns: Sequence[Column | str]
+    first_batch_id: int = 0
+
+    def __call__(self, batch: DataFrame | Folder, batch_id: int) -> None:
+        rows = batch if isinstance(batch, Folder) else batch.select(*self.columns)
+        self.table.write(rows, self.first_batch_id + batch_id)
+
+
 class CappedConsumer:
     """Hands over a stream in batches whose partitions are slices within the cap.
 
@@ -100,26 +127,59 @@ class CappedConsumer:
 
     def _deliver(self, intake: DataFrame, handler: Handler) -> None:
         intake_id, done, batch_id = position = self._position.read()
-        writer = intake.write.option("maxRecordsPerFile", self._slice_size)
         spool = (self._folder / "spool").write_once(
-            f"intake-{intake_id}", lambda path: writer.parquet(f"{path}/{self._slices}")
+            f"intake-{intake_id}", partial(self._spool, intake, handler)
         )
-        [slices] = spool.children()
-        reader = intake.sparkSession.read.schema(intake.schema)
-        files = [file.path for file in slices.children()]
-        # Only the first task writes a file when it has no rows.
-        if files and reader.parquet(files[0]).isEmpty():
-            del files[0]
+        [spooled] = spool.children()
+        if spooled.name.startswith(_FINAL) and not isinstance(handler, StoreBatches):
+            raise ValueError(f"{spool.path} holds batches that only StoreBatches can finish")
 
         with overriding(intake.sparkSession, _ONE_FILE_PER_PARTITION):
-            for batch in list(itertools.batched(files, int(slices.name)))[done:]:
-                handler(reader.parquet(*batch), batch_id)
+            for batch in _waiting_batches(spooled, intake, done):
+                handler(batch, batch_id)
                 done, batch_id = done + 1, batch_id + 1
                 position = self._position.change(position, (intake_id, done, batch_id))
         self._position.change(position, (intake_id + 1, 0, batch_id))
         if spool.made_here:
             spool.remove()
 
+    def _spool(self, intake: DataFrame, handler: Handler, path: str) -> None:
+        spool = Folder(self._folder.spark, path)
+        slices = spool / str(self._slices)
+        if not isinstance(handler, StoreBatches):
+            PARQUET.writer(intake).save(slices.path, maxRecordsPerFile=self._slice_size)
+            return
+
+        rows, file_format = intake.select(*handler.columns), handler.table.file_format
+        file_format.writer(rows).save(slices.path, maxRecordsPerFile=self._slice_size)
+        files = _filled_files(slices, file_format, rows.schema)
+        batches = list(itertools.batched(files, self._slices))
+
+        def gather(number: int) -> None:
+            for file in batches[number]:
+                file.move_to(slices / str(number) / file.name)
+
+        with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
+            list(pool.map(gather, range(len(batches))))
+        # Stored batches leave the spool, so a restart could not count them there.
+        slices.move_to(spool / f"{_FINAL}{len(batches)}")
+
+
+def _filled_files(slices: Folder, file_format: FileFormat, schema: Schema) -> list[Folder]:
+    files = slices.children()
+    # Only the first task writes a file when it has no rows.
+    return files[1:] if files and file_format.read(files[0], schema).isEmpty() else files
+
+
+def _waiting_batches(spooled: Folder, intake: DataFrame, done: int) -> Iterator[DataFrame | Folder]:
+    if spooled.name.startswith(_FINAL):
+        count = int(spooled.name.removeprefix(_FINAL))
+        return (spooled / str(number) for number in range(done, count))
+    reader = intake.sparkSession.read.schema(intake.schema)
+    paths = [file.path for file in _filled_files(spooled, PARQUET, intake.schema)]
+    batches = list(itertools.batched(paths, int(spooled.name)))
+    return (reader.parquet(*batch) for batch in batches[done:])
+
 
 def removing_consumer(
     queues: QueueStore, queue: str, folder: Folder, cap: BatchCap = DEFAULT_CAP

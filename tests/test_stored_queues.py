@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ from queuemill.plans.betting.resequencing import ORDERED_QUEUE
 from queuemill.plans.catalog import jobs
 from queuemill.sources.markers import Marker
 from queuemill.sources.queues import DEFAULT_QUEUE
+from tests.odd_tables import write_tables
 from tests.support import bag, bodies, files_in, query, tuples
 
 JOBS = jobs()
@@ -89,6 +91,25 @@ def test_consumed_messages_leave_the_queue(spark, data_dirs, folder, data):
     assert files_in(data_dirs[data]) == inputs
 
 
+def test_emptying_a_queue_takes_no_spark_job_per_batch(spark, tmp_path):
+    day = dt.datetime(2025, 3, 16, tzinfo=dt.UTC)
+    address = {"virtual_host": "/", "queue": DEFAULT_QUEUE, "redelivered": False}
+    messages = [
+        {**address, "delivery_id": n, "delivered_at": day + dt.timedelta(n % 2), "body": str(n)}
+        for n in range(24)
+    ]
+    data_dir = write_tables(tmp_path, {"queue_messages": messages})
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def spark_jobs(cap: int) -> int:
+        before = scheduler.numTotalJobs()
+        rows = tuples(JOBS["consume_and_remove"](spark, data_dir, batch_messages=cap))
+        check_removal(rows, data_dir, cap)
+        return scheduler.numTotalJobs() - before
+
+    assert spark_jobs(cap=1) == spark_jobs(cap=12)
+
+
 @pytest.mark.parametrize(("owner", "step"), [(BatchTable, "write"), (QueueStore, "remove")])
 def test_a_failure_in_the_second_round_loses_and_doubles_nothing(
     spark, data_dirs, folder, owner, step

@@ -22,13 +22,16 @@ from queuemill import (
     Ledger,
     QueueStore,
     Schedule,
+    StoreBatches,
     consume,
     consuming,
     fan_out,
     print_rows,
     publish_to,
+    removing_consumer,
 )
 from queuemill.plans.consuming.limits import drain_consumer
+from queuemill.sources.formats import CSV, PARQUET
 from queuemill.streaming.handlers import Arrivals, BatchLog
 from queuemill.streaming.options import ConsumerOptions, InvalidOptions
 from queuemill.streaming.pruning import near_dates, within_range
@@ -164,6 +167,53 @@ def test_a_backlog_is_spooled_an_intake_at_a_time_and_never_shuffled(spark, fold
     assert not any("Exchange" in plan for plan in plans)
 
 
+def failing_after_batch(last: int):
+    def write(table, rows, batch_id, real=BatchTable.write):
+        real(table, rows, batch_id)
+        if batch_id == last:
+            raise KeyError("stored, but not recorded as done")
+
+    return mock.patch.object(BatchTable, "write", write)
+
+
+@pytest.mark.parametrize(("last", "file_format"), [(0, PARQUET), (1, CSV), (2, PARQUET)])
+def test_batches_stored_as_files_survive_a_restart(spark, folder, queues, last, file_format):
+    table = BatchTable(folder / "100% stored", "number INT, body STRING", file_format)
+    save = StoreBatches(table, [F.col("body").cast("int").alias("number"), "body"])
+    queues.publish(numbered(spark, 25), "q")
+    with failing_after_batch(last), pytest.raises(KeyError):
+        removing_consumer(queues, "q", folder / "consumer", BatchCap(5, 2)).run(save)
+    assert table.next_batch_id() == last + 1
+    assert queues.read("q").count() == 25
+
+    for count in (0, 4):
+        queues.publish(numbered(spark, count), "q")
+    removing_consumer(queues, "q", folder / "consumer", BatchCap(3, 1)).run(save)
+    interrupted = [(n, str(n), n // 10) for n in range(25)]
+    assert bag(table.read()) == bag(interrupted + [(n, str(n), 3 + n // 3) for n in range(4)])
+    assert queues.read("q").isEmpty()
+
+
+def test_an_intake_that_another_handler_began_is_stored_once(spark, folder, queues):
+    queues.publish(numbered(spark, 25), "q")
+    table = BatchTable(folder / "table", "body STRING")
+    consumer = CappedConsumer(queues.stream("q"), folder / "consumer", BatchCap(5, 2))
+    with failing_after_batch(1), pytest.raises(KeyError):
+        consumer.run(table.write)
+    consumer.run(StoreBatches(table, ["body"]))
+    assert bag(table.read()) == bag((str(n), n // 10) for n in range(25))
+
+
+def test_batches_spooled_for_a_table_reach_no_other_handler(spark, folder, queues):
+    queues.publish(numbered(spark, 25), "q")
+    table = BatchTable(folder / "table", "body STRING")
+    consumer = CappedConsumer(queues.stream("q"), folder / "consumer", BatchCap(5, 2))
+    with failing_after_batch(1), pytest.raises(KeyError):
+        consumer.run(StoreBatches(table, ["body"]))
+    with pytest.raises(ValueError, match="only StoreBatches"):
+        consumer.run(Recorder())
+
+
 def test_a_long_time_limit_is_in_force_and_a_drain_does_not_wait_for_it(spark, folder, queues):
     for count in (1, 2, 3):
         queues.publish(numbered(spark, count), "q")
