@@ -45,7 +45,7 @@ def versions_of(rows: DataFrame, versions: DataFrame) -> Iterator[DataFrame]:
         materialized(rows.select("customerid").distinct()) as customers,
         materialized(versions.join(customers, "customerid", "left_semi")) as own_versions,
     ):
-        yield own_versions
+        yield own_versions.select(*versions.columns)
 
 
 def stream_enrich_accounts(
